@@ -33,14 +33,18 @@ def in_force(history: DataFrame, time: datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= moment(time)) & still_open)
 
 
-def live_source(source: Source) -> Source:
-    """A source as it is now: the current rows of its history tables, and its other tables whole."""
+def is_history(table: DataFrame) -> bool:
+    return set(VALIDITY) <= set(table.columns)
+
 
-    def read(name: str) -> DataFrame:
-        table = source(name)
-        return current(table) if "valid_to" in table.columns else table
+def live_rows(table: DataFrame) -> DataFrame:
+    """A table as it is now: the current rows of a history table, or all rows of any other."""
+    return current(table) if is_history(table) else table
 
-    return read
+
+def live_source(source: Source) -> Source:
+    """The ``live_rows`` of every table of a source."""
+    return lambda name: live_rows(source(name))
 
 
 def live_or_retired(history: DataFrame, keys: Sequence[str], *columns: ColumnOrName) -> DataFrame:

@@ -1,5 +1,7 @@
 """A data folder holds one Parquet file or folder per table, named ``<table>.parquet``."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewatch.sources import Source, UnknownTableError
@@ -12,13 +14,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LAYOUTS[name]).parquet(child_path(data_dir, f"{name}.parquet"))
 
 
-def folder_source(spark: SparkSession, data_dir: str) -> Source:
-    """Any table of the folder with the columns its files have, for jobs that take names from configuration."""
+def folder_source(spark: SparkSession, data_dir: str, tables: Collection[str] | None = None) -> Source:
+    """The folder's tables, or only the given ones, with the columns that their files have.
+
+    This is for jobs that take table names from configuration and must not lose a column that was added.
+    """
     files = FileSystem(spark, data_dir)
 
     def read(name: str) -> DataFrame:
         path = child_path(data_dir, f"{name}.parquet")
-        if not files.exists(f"{name}.parquet"):
+        if (tables is not None and name not in tables) or not files.exists(f"{name}.parquet"):
             raise UnknownTableError(f"the source has no table {name!r}")
         return spark.read.parquet(path)
 

@@ -128,12 +128,18 @@ class Version:
 
 
 class StoredTable:
-    """A table with one writer at a time, each of whose writes takes effect wholly or not at all."""
+    """A table with one writer at a time, each of whose writes takes effect wholly or not at all.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    ``initial`` is what it holds until its first write. That takes over an existing table without a copy.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, *, initial: DataFrame | None = None, partition_by: str | None = None
+    ):
         self.spark = spark
         self.path = path
-        self.partition_by = partition_by
+        self._initial = initial
+        self._partition_by = partition_by
         self._versions = VersionFiles(spark, path)
 
     def version(self) -> Version:
@@ -144,14 +150,16 @@ class StoredTable:
         return Version(number, FileSet.from_json(self.path, state), state["notes"])
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._initial is not None or self.version().number > 0
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, of all or the named partitions. Later writes do not change the frame."""
         version = self.version()
-        if not version.number:
+        if version.number:
+            return version.files.only(partitions).read(self.spark)
+        if self._initial is None:
             raise UnknownTableError(f"no table is stored at {self.path}")
-        return version.files.only(partitions).read(self.spark)
+        return self._initial if partitions is None else self._initial.where(F.col(self._partition_by).isin(*partitions))
 
     def create(self, schema: StructType) -> None:
         """Start again as an empty, readable table."""
@@ -162,10 +170,18 @@ class StoredTable:
         base = replace(self.version(), notes={})
         return self.publish(base, self.stage(rows)).read(self.spark)
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
-        """Add rows without touching the stored ones, and return the added rows as stored."""
+    def append(
+        self, rows: DataFrame, *, notes: Mapping | None = None, verify: Callable[[], None] | None = None
+    ) -> DataFrame:
+        """Add rows without touching the stored ones, and return the added rows as stored.
+
+        ``verify`` runs once they are written. If it raises, they never become part of the table.
+        """
         base, added = self.version(), self.stage(rows)
-        self.publish(base, base.files.plus(added), notes)
+        if verify:
+            verify()
+        held = base.files if base.number or self._initial is None else self.stage(self._initial)
+        self.publish(base, held.plus(added), notes)
         return added.read(self.spark)
 
     def rewrite(
@@ -179,9 +195,12 @@ class StoredTable:
         """Replace the files that hold ``affected`` rows with ``change`` of those files' rows.
 
         ``affected`` filters the table, and only the columns it tests are read. All other files stay as
-        they are, so the work written follows the size of the change and not that of the table.
+        they are, so what is shuffled and written follows the reach of the change, not the table's size.
         """
         base = self.version()
+        if not base.number:
+            self.publish(base, self.stage(change(self.read())), notes)
+            return
         searched = base.files.only(partitions)
         touched, spared = self._split(searched, affected)
         written = self.stage(change(touched.read(self.spark)))
@@ -189,7 +208,7 @@ class StoredTable:
 
     def stage(self, rows: DataFrame) -> FileSet:
         """Write rows that no reader sees until they are published."""
-        return FileSet.write(rows, self.path, self.partition_by)
+        return FileSet.write(rows, self.path, self._partition_by)
 
     def publish(self, base: Version, files: FileSet, notes: Mapping | None = None) -> FileSet:
         """Make ``files`` the table, provided that it is still at ``base``."""
