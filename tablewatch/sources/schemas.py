@@ -40,6 +40,17 @@ HISTORY_TABLES = {
         to_be_invoiced int, origin_code int, origin_label string, {_VERSIONING}""",
 }
 
+# The tables that the source system is expected to deliver. One that is missing fails its checks.
+ERP_TABLES = (*HISTORY_TABLES, "budget_lines")
+
+# The money and quantity columns whose totals prove a copy.
+AMOUNT_COLUMNS = {
+    "ledger_lines": ("amount", "currency_amount"),
+    "tax_records": ("base_amount", "tax_value", "tax_amount", "tax_in_cost"),
+    "hour_trans": ("qty",),
+    "hour_details": ("price",),
+}
+
 LAYOUTS = HISTORY_TABLES | {
     "ledger_export": f"row_version bigint, {_POSTING_LINE}, modified_at timestamp_ntz, is_deleted boolean",
     "table_config": """
