@@ -1,8 +1,12 @@
-"""How a failure of one table is described in the logs while the run goes on with the others."""
+"""Failures: how they reach the caller, and how they are described in the logs."""
 
 ERROR_LENGTH = 4000
 
 
+class JobFailed(RuntimeError):
+    """A job ran as it should and found that the run has failed, as when a gate does not pass."""
+
+
 def error_text(error: BaseException) -> str:
     """The kind and message of an error, cut to the length that the logs and the registry keep."""
     return f"{type(error).__name__}: {error}"[:ERROR_LENGTH]

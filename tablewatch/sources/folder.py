@@ -9,9 +9,13 @@ from tablewatch.sources.filesystem import FileSystem, child_path
 from tablewatch.sources.schemas import LAYOUTS
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return child_path(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the platform's tables in its declared layout, which spares Spark a job to infer it."""
-    return spark.read.schema(LAYOUTS[name]).parquet(child_path(data_dir, f"{name}.parquet"))
+    return spark.read.schema(LAYOUTS[name]).parquet(table_path(data_dir, name))
 
 
 def folder_source(spark: SparkSession, data_dir: str, tables: Collection[str] | None = None) -> Source:
@@ -22,7 +26,7 @@ def folder_source(spark: SparkSession, data_dir: str, tables: Collection[str] |
     files = FileSystem(spark, data_dir)
 
     def read(name: str) -> DataFrame:
-        path = child_path(data_dir, f"{name}.parquet")
+        path = table_path(data_dir, name)
         if (tables is not None and name not in tables) or not files.exists(f"{name}.parquet"):
             raise UnknownTableError(f"the source has no table {name!r}")
         return spark.read.parquet(path)

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewatch.sources.filesystem import child_path
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -15,7 +19,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not runs_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablewatch-"))
         root = spark.sparkContext.getCheckpointDir()

@@ -1,7 +1,6 @@
 """Helpers for building small frames and for comparing results with SQL run on DuckDB."""
 
 import math
-from importlib import resources
 from pathlib import Path
 
 import duckdb
@@ -28,12 +27,6 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(map(tuple, (result.select(*columns) if columns else result).collect()))
 
 
-def sql_beside(job) -> str | None:
-    """The SQL that states what a job returns, from the ``sql`` folder of the job's package."""
-    path = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.is_file() else None
-
-
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a data folder."""
     with duckdb.connect() as database:
