@@ -58,4 +58,11 @@ def bronze_backfill(
     bronze = BronzeStore(Warehouse(spark, warehouse_dir))
     days = [snapshot_day(text, AS_OF) for text in snapshot_dates]
     copying.backfill(folder_source(spark, data_dir), bronze, tables, days)
-    return bronze.inventory()
+    return bronze.take_inventory()
+
+
+def bronze_inventory(spark: SparkSession, warehouse_dir: str, *, by_file: bool = False) -> DataFrame:
+    """List the rows, files and bytes of a warehouse's bronze layer per date and table, or per file."""
+    bronze = BronzeStore(Warehouse(spark, warehouse_dir))
+    inventory = bronze.take_inventory()
+    return bronze.file_list.read() if by_file else inventory

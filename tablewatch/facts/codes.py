@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewatch.functions.keys import UNKNOWN_MEMBER
+from tablewatch.functions.keys import unknown_member_key
 
 # Only this company's departments are part of the reporting hierarchy.
 HIERARCHY_COMPANY = "1000"
@@ -48,9 +48,10 @@ def flag_label(flag: str, yes: str = "Ja", no: str = "Nej") -> Column:
     return F.when(F.col(flag) == 1, yes).otherwise(no)
 
 
-def hierarchy_department() -> Column:
-    """A row's ``department`` within the reporting hierarchy, to which other companies are unknown."""
-    return F.when(F.col("company") != HIERARCHY_COMPANY, UNKNOWN_MEMBER).otherwise(F.col("department"))
+def hierarchy_key() -> Column:
+    """A row's ``department_key`` within the reporting hierarchy, to which other companies are unknown."""
+    outside = F.when(F.col("company") != HIERARCHY_COMPANY, unknown_member_key())
+    return outside.otherwise(F.col("department_key")).alias("hierarchy_key")
 
 
 def is_project_work() -> Column:

@@ -12,7 +12,7 @@ from tablewatch.facts import codes
 from tablewatch.facts.invoicing import invoice_statuses
 from tablewatch.functions import ColumnOrName
 from tablewatch.functions.clock import BEGINNING, local_day, real_date
-from tablewatch.functions.keys import UNKNOWN_MEMBER, or_unknown, surrogate_key
+from tablewatch.functions.keys import keys_of, surrogate_key, unknown_member_key
 from tablewatch.operators.history import current
 from tablewatch.operators.joins import fan_out, lookup, measured, validity_join
 from tablewatch.sources import Source
@@ -101,7 +101,7 @@ def hours_fact(source: Source) -> DataFrame:
     hours = with_worker(with_share_and_rate(hours, master), master)
     hours = lookup(hours, _dimensions(master, "department"), ["dimension_id"])
     hours = lookup(hours, current(master, "origin").select("origin_code", "origin_label"), ["origin_code"])
-    return hours.select(*_fact_columns())
+    return hours.select("*", *keys_of("project_id", "department", "worker_department")).select(*_fact_columns())
 
 
 def _workers(master_data: DataFrame) -> DataFrame:
@@ -128,25 +128,24 @@ def _fact_columns() -> list[ColumnOrName]:
     shown_status = F.when(codes.is_chargeable() | (status == codes.ADJUSTED), status)
     sales_amount = F.when(codes.is_chargeable(), F.col("sales_price") * F.col("qty"))
     return [
-        surrogate_key("project_id").alias("project_id_key"),
-        surrogate_key(or_unknown(F.when(F.col("in_portfolio"), F.col("project_id")))).alias("portfolio_key"),
+        "project_id_key",
+        F.when(F.col("in_portfolio"), F.col("project_id_key")).otherwise(unknown_member_key()).alias("portfolio_key"),
         surrogate_key("category", "company").alias("category_key"),
-        surrogate_key("activity").alias("activity_key"),
-        surrogate_key(codes.hierarchy_department()).alias("hierarchy_key"),
-        surrogate_key("department").alias("department_key"),
-        surrogate_key("worker_department").alias("worker_hierarchy_key"),
-        surrogate_key("worker_department").alias("worker_department_key"),
-        surrogate_key("tax_group").alias("tax_group_key"),
-        surrogate_key("item_group").alias("item_group_key"),
-        surrogate_key(F.lit(UNKNOWN_MEMBER)).alias("tax_direction_key"),
-        surrogate_key(F.lit(UNKNOWN_MEMBER)).alias("tax_code_key"),
+        *keys_of("activity"),
+        codes.hierarchy_key(),
+        "department_key",
+        F.col("worker_department_key").alias("worker_hierarchy_key"),
+        "worker_department_key",
+        *keys_of("tax_group", "item_group"),
+        unknown_member_key().alias("tax_direction_key"),
+        unknown_member_key().alias("tax_code_key"),
         "trans_date",
         F.coalesce("ledger_date", "sale_date").alias("finance_date"),
         "share_key",
         "rate_key",
-        surrogate_key("main_account").alias("main_account_key"),
+        *keys_of("main_account"),
         surrogate_key(F.lit(codes.HOUR_TRANS_TYPE)).alias("trans_type_key"),
-        surrogate_key("personnel_number").alias("personnel_number_key"),
+        *keys_of("personnel_number"),
         "personnel_number",
         "rec_id",
         "project_id",

@@ -27,8 +27,8 @@ def current_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the current posting lines with their entry and dimension, without those tied to deleted ones."""
     table = partial(read_table, spark, data_dir)
     entries = postings.entry_versions(table("journal_entries"))
-    lines = postings.with_entry_and_dimension(current(table("ledger_lines")), entries, table("master_data"))
-    return lines.select(
+    dimensions = postings.dimension_versions(table("master_data"))
+    return postings.with_entry_and_dimension(current(table("ledger_lines")), entries, dimensions).select(
         "rec_id",
         "main_account",
         "amount",

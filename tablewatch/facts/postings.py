@@ -1,16 +1,18 @@
 """The ledger posting fact.
 
 Posting lines are by far the largest table, so vendors are settled on the entries and tax on the tax records
-first. The lines are then shuffled only to meet those two, and the wide hashed keys are added last.
+first, and the lines are shuffled only to meet those two. For the same reason, keys that depend only on an
+entry or a dimension are hashed there, once, and not for each of its lines.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.facts import codes
 from tablewatch.facts.tax import tax_per_line
 from tablewatch.facts.vendors import with_vendor_voucher
-from tablewatch.functions.keys import or_unknown, surrogate_key
+from tablewatch.functions import ColumnOrName
+from tablewatch.functions.keys import keys_of, or_unknown, surrogate_key
 from tablewatch.operators.history import current, drop_retired, join_versions, live_or_retired, of_type
 from tablewatch.operators.joins import flag_matches, lookup
 from tablewatch.sources import Source
@@ -43,20 +45,19 @@ def entry_versions(journal_entries: DataFrame) -> DataFrame:
     )
 
 
-def with_entry_and_dimension(lines: DataFrame, entries: DataFrame, master_data: DataFrame) -> DataFrame:
-    """Add the columns of ``entry_versions`` and the dimension's department, cost centre and project.
+def dimension_versions(master_data: DataFrame) -> DataFrame:
+    """The dimensions' department, cost centre and project, ready for ``join_versions``."""
+    dimensions = of_type(master_data, "dimension").withColumn("dimension_id", F.col("rec_id"))
+    return live_or_retired(dimensions, ["dimension_id"], "department", "cost_center", "project_id")
+
+
+def with_entry_and_dimension(lines: DataFrame, entries: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """Add the columns of ``entry_versions`` and ``dimension_versions``, and the codes for "none".
 
     A line that points at no entry or dimension stays; one whose entry or dimension was deleted does not.
     """
-    dimensions = live_or_retired(
-        of_type(master_data, "dimension").withColumn("dimension_id", F.col("rec_id")),
-        ["dimension_id"],
-        "department",
-        "cost_center",
-        "project_id",
-    )
-    lines = drop_retired(join_versions(lines, entries, ["entry_id"]))
-    return drop_retired(join_versions(lines, dimensions, ["dimension_id"])).withColumns(
+    lines = join_versions(join_versions(lines, entries, ["entry_id"]), dimensions, ["dimension_id"])
+    return drop_retired(lines).withColumns(
         {
             "fin_tag": F.when(F.col("fin_tag").isin(*codes.UNTAGGED), _NO_TAG).otherwise(F.col("fin_tag")),
             "department": or_unknown("department"),
@@ -69,16 +70,46 @@ def posting_fact(source: Source) -> DataFrame:
     """Current lines with entry, dimension, original vendor voucher, tax totals and hashed dimension keys."""
     master = source("master_data")
     entries = with_vendor_voucher(entry_versions(source("journal_entries")), source("vendor_vouchers"))
+    entry_keys = {
+        "journal_category_key": surrogate_key("journal_category"),
+        "period_type_key": surrogate_key("period_type"),
+        "company_key": surrogate_key("company"),
+        "vendor_key": surrogate_key(or_unknown("vendor_voucher"), "vendor_company"),
+    }
+    dimensions = flag_matches(dimension_versions(master), current(master, "project"), ["project_id"], "is_project")
+    dimension_keys = {
+        "department_key": surrogate_key(or_unknown("department")),
+        "cost_center_key": surrogate_key(or_unknown("cost_center")),
+        "project_key": surrogate_key(F.when(F.col("is_project"), F.col("project_id"))),
+    }
     base_tax = (
         tax_per_line(source("tax_records"))
         .where(F.col("relationship") == codes.TAX_BASE_RELATIONSHIP)
         .select(F.col("line_id").alias("rec_id"), *_TAX_CODES, *_TAX_VALUES)
     )
+
     lines = lookup(current(source("ledger_lines")), base_tax, ["rec_id"])
-    lines = with_entry_and_dimension(lines, entries, master)
-    lines = flag_matches(lines, current(master, "project"), ["project_id"], "is_project")
-    return lines.select(
-        *_dimension_keys(),
+    lines = with_entry_and_dimension(lines, entries.withColumns(entry_keys), dimensions.withColumns(dimension_keys))
+    # Lines that matched no entry or dimension still need the keys of its missing values.
+    lines = lines.withColumns({name: F.coalesce(name, key) for name, key in (entry_keys | dimension_keys).items()})
+    return lines.select(*_fact_columns())
+
+
+def _fact_columns() -> list[ColumnOrName]:
+    untagged = F.when(F.col("fin_tag") == _NO_TAG, surrogate_key(F.lit(_NO_TAG), F.lit(None)))
+    return [
+        untagged.otherwise(surrogate_key("fin_tag", "company")).alias("fin_tag_key"),
+        *keys_of("main_account", "currency", "posting_type"),
+        "journal_category_key",
+        "period_type_key",
+        "department_key",
+        "cost_center_key",
+        "project_key",
+        "company_key",
+        *keys_of(*_TAX_CODES),
+        codes.hierarchy_key(),
+        surrogate_key("main_account").alias("sum_account_key"),
+        "vendor_key",
         "accounting_date",
         "rec_id",
         "ledger_account",
@@ -98,24 +129,4 @@ def posting_fact(source: Source) -> DataFrame:
         *_TAX_VALUES,
         "posting_date",
         "document_date",
-    )
-
-
-def _dimension_keys() -> list[Column]:
-    members = {
-        "fin_tag": ["fin_tag", F.when(~F.col("fin_tag").eqNullSafe(_NO_TAG), F.col("company"))],
-        "main_account": ["main_account"],
-        "currency": ["currency"],
-        "posting_type": ["posting_type"],
-        "journal_category": ["journal_category"],
-        "period_type": ["period_type"],
-        "department": ["department"],
-        "cost_center": ["cost_center"],
-        "project": [F.when(F.col("is_project"), F.col("project_id"))],
-        "company": ["company"],
-        **{name: [name] for name in _TAX_CODES},
-        "hierarchy": [codes.hierarchy_department()],
-        "sum_account": ["main_account"],
-        "vendor": [or_unknown("vendor_voucher"), "vendor_company"],
-    }
-    return [surrogate_key(*values).alias(f"{name}_key") for name, values in members.items()]
+    ]

@@ -17,8 +17,20 @@ UNKNOWN_MEMBER = "-1"
 
 def surrogate_key(*values: ColumnOrName) -> Column:
     """MD5 of the values joined by ``-``. Facts and dimensions compute it apart and need no key lookup."""
-    texts = [F.coalesce(as_column(value).cast("string"), F.lit(NULL_TEXT)) for value in values]
-    return F.md5(F.concat_ws("-", *texts))
+    texts = [as_column(value).cast("string") for value in values]
+    if len(texts) == 1:
+        # The same key, but the hash of null becomes a constant. Hashing is the main cost of a fact.
+        return F.coalesce(F.md5(texts[0]), F.md5(F.lit(NULL_TEXT)))
+    return F.md5(F.concat_ws("-", *[F.coalesce(text, F.lit(NULL_TEXT)) for text in texts]))
+
+
+def keys_of(*columns: str) -> list[Column]:
+    """For each column, its ``surrogate_key`` named ``<column>_key``."""
+    return [surrogate_key(name).alias(f"{name}_key") for name in columns]
+
+
+def unknown_member_key() -> Column:
+    return surrogate_key(F.lit(UNKNOWN_MEMBER))
 
 
 def or_unknown(code: ColumnOrName) -> Column:

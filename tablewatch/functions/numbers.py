@@ -12,9 +12,8 @@ _BIGINT_DIGITS = 19
 
 
 def exact_total(amount: ColumnOrName, scale: int = 2) -> Column:
-    """Aggregate: the decimal sum, which no row order can change; 0 without a value."""
-    exact = f"decimal(38,{scale})"
-    return F.coalesce(F.sum(as_column(amount).cast(exact)), F.lit(0).cast(exact))
+    """Aggregate: the sum of a decimal column, which no row order can change; 0 without a value."""
+    return F.zeroifnull(F.sum(amount)).cast(f"decimal(38,{scale})")
 
 
 def count_equal(column: ColumnOrName, value: object) -> Column:

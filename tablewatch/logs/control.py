@@ -22,6 +22,7 @@ _CHECK_COLUMNS = {
     CHECKSUM: (*_CHECK, "column_name", "source_sum", "bronze_sum", "difference", "is_match"),
     MEDALLION: (*_CHECK, "bronze_rows", "silver_rows", "gold_rows", "bronze_silver_match", "silver_gold_match"),
 }
+CONTROL_TABLES = (COPY_ACTIVITY, *_CHECK_COLUMNS)
 
 
 class MissingValueError(ValueError):

@@ -1,5 +1,6 @@
 """Jobs that set up, fill and prune the logs, over a data folder."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -13,9 +14,6 @@ from tablewatch.settings import AS_OF
 from tablewatch.sources.folder import read_table
 from tablewatch.sources.warehouse import Warehouse
 
-# Log -> its id column and the column that gives a row's age.
-_RETAINED = {"copy_log": ("log_id", "created_at"), "validation_log": ("check_id", "checked_at")}
-
 
 def control_tables_setup(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Create the four control tables, load the existing log history into them and report what they hold."""
@@ -30,15 +28,28 @@ def log_copy_metrics(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
 
 
 def log_retention(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, as_of: datetime = AS_OF, days: int = 90
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    logs: Sequence[str] = ("copy_log", "validation_log"),
+    as_of: datetime = AS_OF,
+    days: int = 90,
 ) -> DataFrame:
-    """Archive the log rows older than the retention period, and list where every row then is."""
+    """Archive the log rows older than the retention period, and list where every row then is.
+
+    ``logs`` may name the data folder's two logs, which the warehouse takes over, and its own control tables.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
 
     def retain(name: str) -> DataFrame:
-        active = warehouse.table("logs", name, initial=read_table(spark, data_dir, name))
-        retained = RetainedLog(warehouse, name, active, *_RETAINED[name])
+        if name in control.CONTROL_TABLES:
+            active = control.ControlLog(warehouse, name).table
+        else:
+            active = warehouse.table("logs", name, initial=read_table(spark, data_dir, name))
+        columns = ("log_id", "created_at") if "log_id" in active.read().columns else ("check_id", "checked_at")
+        retained = RetainedLog(warehouse, name, active, *columns)
         retained.retain(as_of, days)
         return retained.whereabouts()
 
-    return stack(in_parallel(spark, retain, _RETAINED))
+    return stack(in_parallel(spark, retain, logs))

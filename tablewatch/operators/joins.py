@@ -54,18 +54,17 @@ def lookup(
     """
     if _fits_broadcast(right):
         return _join(left, F.broadcast(right), on, how, where, nulls_match)
-    left, right = (side.withColumn(_LANE, has_key(on)) for side in (left, right))
-    return _join(left, right, [*on, _LANE], how, where, nulls_match).drop(_LANE)
+    return _shuffled_join(left, right, on, how, where, nulls_match)
 
 
 def matching(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The left rows whose key occurs on the right."""
-    return lookup(left, right.select(*on).distinct(), on, "left_semi")
+    return _filter_by_keys(left, right.select(*on), "left_semi")
 
 
 def missing_from(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The left rows whose key does not occur on the right, those with a null in it included."""
-    return lookup(left, right.select(*on).distinct(), on, "left_anti")
+    return _filter_by_keys(left, right.select(*on), "left_anti")
 
 
 def flag_matches(left: DataFrame, right: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
@@ -114,6 +113,26 @@ def _crowded_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     return None if crowded.isEmpty() else crowded
 
 
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    if _fits_broadcast(keys):
+        return _join(rows, F.broadcast(keys), keys.columns, how)
+    return _shuffled_join(rows, keys.distinct(), keys.columns, how)
+
+
+def _shuffled_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    where: Column | None = None,
+    nulls_match: bool = False,
+) -> DataFrame:
+    # One lane for all. As a literal 0, the optimizer would take it out of the join keys.
+    lane = F.pmod(F.hash(on[0]), F.lit(1))
+    left, right = left.withColumn(_LANE, lane), right.withColumn(_LANE, lane)
+    return _join(left, right, [*on, _LANE], how, where, nulls_match).drop(_LANE)
+
+
 def _join(
     left: DataFrame,
     right: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewatch.functions import ColumnOrName
 from tablewatch.functions.keys import has_key
 from tablewatch.functions.numbers import is_true
-from tablewatch.operators.joins import lookup, missing_from
+from tablewatch.operators.joins import fan_out, matching, missing_from
 
 ACTION = "merge_action"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -47,14 +47,10 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     """Merge ``changes``, which are unique by key, into ``target``; ``merge_action`` says what befell a row.
 
     A change overwrites every target row with its key and is inserted if there is none. A key with a null
-    in it matches nothing. Updates and inserts are separate joins, because Spark can neither broadcast a
-    full outer join nor split a hot key in it.
+    in it matches nothing. Each side meets only the keys of the other, so the target is not shuffled while
+    the changed keys fit a broadcast. A full outer join could neither be broadcast nor split on a hot key.
     """
-    changes = changes.select(*target.columns)
-    paired = lookup(target, changes.select(*keys, F.struct(*target.columns).alias("_change")), keys)
-    change = F.col("_change")
-    existing = paired.select(
-        *[F.when(change.isNull(), F.col(name)).otherwise(change[name]).alias(name) for name in target.columns],
-        F.when(change.isNull(), KEPT).otherwise(UPDATED).alias(ACTION),
-    )
-    return existing.unionByName(missing_from(changes, target, keys).withColumn(ACTION, F.lit(INSERTED)))
+    kept = missing_from(target, changes, keys).withColumn(ACTION, F.lit(KEPT))
+    overwritten = matching(target.select(*keys, F.lit(UPDATED).alias(ACTION)), changes, keys)
+    applied = fan_out(changes.select(*target.columns), overwritten, keys).fillna({ACTION: INSERTED})
+    return kept.unionByName(applied)

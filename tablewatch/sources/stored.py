@@ -16,7 +16,7 @@ from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,6 +80,10 @@ class FileSet:
             return local_frame(spark, [], self.schema.toNullable())
         return spark.read.schema(self.schema).parquet(*self.locations)
 
+    def size(self, spark: SparkSession) -> int:
+        """The stored bytes."""
+        return sum(map(FileSystem(spark, self.root).size, self.paths))
+
     def only(self, partitions: Collection[str] | None) -> FileSet:
         """The files of these partitions; all files for ``None``."""
         if partitions is None:
@@ -206,6 +210,22 @@ class StoredTable:
         written = self.stage(change(touched.read(self.spark)))
         self.publish(base, base.files.minus(searched).plus(spared).plus(written), notes)
 
+    def replace_where(self, condition: Column, rows: DataFrame | None = None) -> None:
+        """Take out the rows that meet ``condition``, and put ``rows`` in if any are given."""
+
+        def change(held: DataFrame) -> DataFrame:
+            others = held.where(~condition.eqNullSafe(True))
+            return others if rows is None else others.unionByName(rows)
+
+        if self.exists():
+            self.rewrite(lambda held: held.where(condition), change)
+        elif rows is not None:
+            self.replace(rows)
+
+    def compact(self) -> None:
+        """Rewrite the same rows as fewer and larger files, after many small appends or merges."""
+        self.publish(self.version(), self.stage(self.read()))
+
     def stage(self, rows: DataFrame) -> FileSet:
         """Write rows that no reader sees until they are published."""
         return FileSet.write(rows, self.path, self._partition_by)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewatch.functions import ColumnOrName
 from tablewatch.sources.frames import local_frame
 from tablewatch.sources.schemas import LAYOUTS
 from tablewatch.sources.stored import StoredTable
@@ -45,7 +46,7 @@ class DailyLog:
     Months are folders, and within a month Parquet's statistics skip the other days.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, like: DataFrame, time: str):
+    def __init__(self, warehouse: Warehouse, name: str, like: DataFrame, time: ColumnOrName):
         self._time = time
         self.table = warehouse.table("streams", name, partition_by=_MONTH)
         if not self.table.exists():

@@ -16,7 +16,7 @@ from tablewatch.streaming.base import DailyLog, StreamJob, holds_batch, no_rows
 
 # A check belongs to a copy if it ran within this time after it.
 _CHECK_WINDOW = timedelta(hours=1)
-_SLOT = ("run_id", "table_name", "copy_hour")
+_SUBJECT = ("run_id", "table_name")
 
 
 class CopyMetrics(StreamJob):
@@ -48,8 +48,7 @@ class CopyValidation(StreamJob):
     """Match successful copies with the row-count checks of their run and table in the hour after them.
 
     One log holds three kinds of row: copies, stored as ``unvalidated``; checks, which have no ``log_id``;
-    and matches, which supersede their copy's row. A batch adds all three in one step. The hour is part of
-    the join key, so a run that copies and checks a table all day is never paired in full.
+    and matches, which supersede their copy's row. A batch adds all three in one step.
     """
 
     name = "copy_validation"
@@ -57,40 +56,23 @@ class CopyValidation(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         nothing = self.prepare(no_rows(warehouse.spark, "copy_log"), no_rows(warehouse.spark, "validation_log"))
-        self.log = DailyLog(warehouse, self.name, nothing, "copy_hour")
+        self.log = DailyLog(warehouse, self.name, nothing, F.coalesce("copied_at", "checked_at"))
 
     def prepare(self, copy_log: DataFrame, validation_log: DataFrame) -> DataFrame:
         copies = successful(copy_log).select(
-            "log_id",
-            "run_id",
-            "table_name",
-            hour_start("created_at").alias("copy_hour"),
-            F.col("created_at").alias("copied_at"),
-            F.lit("unvalidated").alias("outcome"),
+            "log_id", *_SUBJECT, F.col("created_at").alias("copied_at"), F.lit("unvalidated").alias("outcome")
         )
-        hour = hour_start("checked_at")
-        checks = validation_log.where(F.col("check_type") == ROWCOUNT).select(
-            "check_id",
-            "run_id",
-            "table_name",
-            F.explode(F.array(hour, hour - _CHECK_WINDOW)).alias("copy_hour"),
-            "checked_at",
-            F.when(F.col("status") == PASS, "passed").otherwise("failed").alias("outcome"),
-        )
-        return stack([copies, checks])
+        outcome = F.when(F.col("status") == PASS, "passed").otherwise("failed").alias("outcome")
+        checks = validation_log.where(F.col("check_type") == ROWCOUNT)
+        return stack([copies, checks.select("check_id", *_SUBJECT, "checked_at", outcome)])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if holds_batch(self.log.table, batch_id):
             return
-        earlier = self.log.read(self.log.days_of(batch))
+        nearby_days = {day + timedelta(days=shift) for day in self.log.days_of(batch) for shift in (-1, 0, 1)}
+        earlier = self.log.read(nearby_days)
         known = stack([earlier.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True))])
-        copies = known.where(F.col("check_id").isNull()).select(*_SLOT, "log_id", "copied_at", "is_new")
-        checks = known.where(F.col("log_id").isNull()).select(
-            *_SLOT, "check_id", "checked_at", "outcome", F.col("is_new").alias("is_new_check")
-        )
-        in_time = F.col("checked_at").between(F.col("copied_at"), F.col("copied_at") + _CHECK_WINDOW)
-        matches = lookup(copies, checks, _SLOT, "inner", where=in_time & (F.col("is_new") | F.col("is_new_check")))
-        self.log.append(matches.select(*batch.columns).unionByName(batch), batch_id)
+        self.log.append(_new_matches(known).select(*batch.columns).unionByName(batch), batch_id)
 
     def result(self) -> DataFrame:
         rows = self.log.read().where(F.col("log_id").isNotNull())
@@ -99,3 +81,26 @@ class CopyValidation(StreamJob):
         return matches.unionByName(waiting).select(
             "log_id", "check_id", "run_id", "table_name", "copied_at", "checked_at", "outcome"
         )
+
+
+def _new_matches(known: DataFrame) -> DataFrame:
+    """The matches of which the copy or the check ``is_new``.
+
+    The copy's clock hour is part of the join key, so a run that copies and checks one table all day long is
+    never paired in full.
+    """
+    copies = known.where(F.col("check_id").isNull()).select(
+        *_SUBJECT, hour_start("copied_at").alias("copy_hour"), "log_id", "copied_at", "is_new"
+    )
+    hour = hour_start("checked_at")
+    checks = known.where(F.col("log_id").isNull()).select(
+        *_SUBJECT,
+        F.explode(F.array(hour, hour - _CHECK_WINDOW)).alias("copy_hour"),
+        "check_id",
+        "checked_at",
+        "outcome",
+        F.col("is_new").alias("is_new_check"),
+    )
+    in_time = F.col("checked_at").between(F.col("copied_at"), F.col("copied_at") + _CHECK_WINDOW)
+    is_new = F.col("is_new") | F.col("is_new_check")
+    return lookup(copies, checks, [*_SUBJECT, "copy_hour"], "inner", where=in_time & is_new)

@@ -71,8 +71,7 @@ class ArrivalLag(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self.seen.days_of(batch)
         _append_first_deliveries(self.seen, batch, days, batch_id)
-        other_days = self.table.read().where(~F.to_date("window_start").isin(*days))
-        self.table.replace(other_days.unionByName(hourly_lag(self.seen.read(days))))
+        self.table.replace_where(F.to_date("window_start").isin(*days), hourly_lag(self.seen.read(days)))
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -28,7 +28,7 @@ def missed_deletes_and_inserts(export: DataFrame, target: DataFrame, watermark:
         .groupBy(KEY)
         .agg(
             F.count_if(F.col(VERSION).isNull()).alias("target_rows"),
-            F.sum(F.col("amount").cast("decimal(38,2)")).alias("target_amount"),
+            F.sum("amount").cast("decimal(38,2)").alias("target_amount"),
             F.max(VERSION).isNotNull().alias("in_source"),
             is_true(F.max_by(DELETED, VERSION)).alias(DELETED),
             F.max_by(CHANGED_AT, VERSION).alias("source_modified_at"),

@@ -34,13 +34,25 @@ def large_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
-def data_dir(request, spark, tmp_path_factory):
+@pytest.fixture(scope="session")
+def medium_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return awkward.write_tables(tmp_path_factory.mktemp("awkward"), seed=1, size=200)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return awkward.write_tables(tmp_path_factory.mktemp("empty"), seed=1, size=0)
+
+
+@pytest.fixture(params=["medium", "awkward", "empty"])
+def data_dir(request):
     """Realistic tables, tables full of nulls, repeats and ties, and tables without rows."""
-    if request.param == "sample":
-        return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
-    size = 200 if request.param == "awkward" else 0
-    return awkward.write_tables(tmp_path_factory.mktemp(request.param), seed=1, size=size)
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture

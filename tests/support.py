@@ -1,10 +1,13 @@
 """Helpers for building small frames and for comparing results with SQL run on DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewatch.sources.frames import local_frame
@@ -22,6 +25,18 @@ def table(spark, name: str, *rows: dict) -> DataFrame:
     return local_frame(spark, rows, LAYOUTS[name])
 
 
+def failing(rows: DataFrame, where: Column | None = None) -> DataFrame:
+    """The rows, made to fail for the test once a task reaches one of them, or one that meets ``where``."""
+    reached = F.spark_partition_id() >= 0 if where is None else where
+    return rows.where(F.assert_true(~reached, "made to fail").isNull())
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, as sorted tuples with nulls first."""
     return _sorted(map(tuple, (result.select(*columns) if columns else result).collect()))
