@@ -87,6 +87,7 @@ def hours_fact(source: Source) -> DataFrame:
     """Project hours with prices, amounts, share, rate, worker, account, invoice status and hashed keys.
 
     The joins that shuffle come first, while rows are narrow; master data is added by broadcast afterwards.
+    Details join the hours and never each other, so a crowd of them under an unbooked id is not multiplied.
     """
     hour_trans, details, master = source("hour_trans"), source("hour_details"), source("master_data")
     costs = current(details, "cost").select(*TRANSACTION, F.col("price").alias("cost_price"))
@@ -95,8 +96,9 @@ def hours_fact(source: Source) -> DataFrame:
     )
     statuses = invoice_statuses(details, hour_trans, master).drop("rec_id")
 
-    hours = fan_out(project_hours(hour_trans), costs, TRANSACTION)
-    hours = fan_out(hours, fan_out(sales, statuses, TRANSACTION), TRANSACTION)
+    hours = project_hours(hour_trans)
+    for rows in (costs, sales, statuses):
+        hours = fan_out(hours, rows, TRANSACTION)
     hours = with_ledger_account(hours, details, master)
     hours = with_worker(with_share_and_rate(hours, master), master)
     hours = lookup(hours, _dimensions(master, "department"), ["dimension_id"])

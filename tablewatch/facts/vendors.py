@@ -32,15 +32,11 @@ def with_vendor_voucher(entries: DataFrame, vendor_vouchers: DataFrame) -> DataF
     """
     links = of_type(vendor_vouchers, "link").where(F.col("voucher").startswith(codes.VENDOR_VOUCHER_PREFIX))
     originals = links.where(F.col("rec_version") == codes.ORIGINAL_VOUCHER_VERSION)
-    traced = join_versions(
-        live_or_retired(links, _VOUCHER, "voucher_group"),
-        live_or_retired(originals, _GROUP, F.col("voucher").alias("original")),
-        _GROUP,
-    )
-    linked = join_versions(entries, traced.drop("voucher_group"), _VOUCHER)
-    flagged = flag_matches(linked, current(vendor_vouchers, "trans"), _VOUCHER, "has_trans")
+    entries = flag_matches(entries, current(vendor_vouchers, "trans"), _VOUCHER, "has_trans")
+    entries = join_versions(entries, live_or_retired(links, _VOUCHER, "voucher_group"), _VOUCHER)
+    entries = join_versions(entries, live_or_retired(originals, _GROUP, F.col("voucher").alias("original")), _GROUP)
     direct, grouped = F.col("has_trans"), F.col("original").isNotNull()
-    return flagged.withColumns(
+    return entries.withColumns(
         {
             "vendor_voucher": F.when(direct, F.col("voucher")).otherwise(or_unknown("original")),
             "vendor_company": F.when(direct | grouped, F.col("company")),

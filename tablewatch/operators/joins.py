@@ -27,7 +27,7 @@ _LANE, _LANES, _MATCHED = "_lane", "_lanes", "_matched"
 _SAMPLED_PER_TASK = 100
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
 
 
@@ -36,7 +36,7 @@ def measured(rows: DataFrame) -> DataFrame:
 
     The planner assumes the worst of joins and groups, and would shuffle a large table to meet them.
     """
-    return rows if _fits_broadcast(rows) else materialize(rows, "lookup")
+    return rows if fits_broadcast(rows) else materialize(rows, "lookup")
 
 
 def lookup(
@@ -52,7 +52,7 @@ def lookup(
 
     Any key may be hot on the left. For a left join whose right side may have one too, use ``fan_out``.
     """
-    if _fits_broadcast(right):
+    if fits_broadcast(right):
         return _join(left, F.broadcast(right), on, how, where, nulls_match)
     return _shuffled_join(left, right, on, how, where, nulls_match)
 
@@ -114,7 +114,7 @@ def _crowded_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    if _fits_broadcast(keys):
+    if fits_broadcast(keys):
         return _join(rows, F.broadcast(keys), keys.columns, how)
     return _shuffled_join(rows, keys.distinct(), keys.columns, how)
 
