@@ -42,4 +42,4 @@ def with_vendor_voucher(entries: DataFrame, vendor_vouchers: DataFrame) -> DataF
             "vendor_company": F.when(direct | grouped, F.col("company")),
             "found_by": F.when(direct, "trans").when(grouped, "group").otherwise("none"),
         }
-    ).drop("has_trans", "original")
+    ).drop("has_trans", "voucher_group", "original")

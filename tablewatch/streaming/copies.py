@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tablewatch.functions.clock import hour_start
 from tablewatch.logs.statuses import PASS, ROWCOUNT
@@ -11,9 +12,12 @@ from tablewatch.monitoring.copies import copy_count, means, outcomes, successful
 from tablewatch.operators.joins import lookup, missing_from
 from tablewatch.operators.merge import latest_per_key
 from tablewatch.operators.stacking import stack
+from tablewatch.session import overridden
 from tablewatch.sources.warehouse import Warehouse
 from tablewatch.streaming.base import DailyLog, StreamJob, holds_batch, no_rows
 
+_STATE_PARTITIONS = 4
+
 # A check belongs to a copy if it ran within this time after it.
 _CHECK_WINDOW = timedelta(hours=1)
 _SUBJECT = ("run_id", "table_name")
@@ -36,6 +40,11 @@ class CopyMetrics(StreamJob):
         hours = stream.groupBy(hour_start("created_at").alias("window_start"), "job_name")
         return hours.agg(copy_count(), *outcomes(), *volume(), *means("avg_throughput"))
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Spark keeps a state store per shuffle partition, of which a cluster has far too many for this state."""
+        with overridden(self.warehouse.spark, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+            return super().start(*streams, every=every)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Totals only grow, so the one that covers more copies is the newer."""
         self.table.replace(latest_per_key(self.table.read().unionByName(batch), ["window_start", "job_name"], "copies"))

@@ -2,6 +2,7 @@
 
 import io
 import math
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tablewatch.sources.frames import local_frame
 from tablewatch.sources.schemas import LAYOUTS
+from tablewatch.statements import sql_beside
 
 
 def frame(spark, schema: str, *rows: tuple) -> DataFrame:
@@ -51,10 +53,10 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the rows of the SQL, in all the columns that the SQL states."""
-    columns, expected = run_sql(sql, data_dir)
-    assert [name for name in result.columns if name in columns] == columns
+def assert_matches_sql(job: Callable, result: DataFrame, data_dir: str) -> None:
+    """A job's result has the columns and rows of its SQL. Only partial SQL may leave columns out."""
+    columns, expected = run_sql(sql_beside(job, partial=True), data_dir)
+    assert [name for name in result.columns if name in columns or sql_beside(job)] == columns
     assert_same_rows(rows_of(result, *columns), expected)
 
 
