@@ -5,7 +5,7 @@ Every step is a left join: no match leaves nulls and several matches multiply th
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablewatch.facts import codes
@@ -38,6 +38,11 @@ def cost_postings(hour_details: DataFrame) -> DataFrame:
     )
 
 
+def price_details(hour_details: DataFrame) -> GroupedData:
+    """The current cost and sale rows, grouped by the transaction they price."""
+    return current(hour_details).where(F.col("record_type").isin("cost", "sale")).groupBy(*TRANSACTION)
+
+
 def worker_links(master_data: DataFrame) -> DataFrame:
     """The ``personnel_number`` behind each ``resource_id`` that is a person."""
     people = (

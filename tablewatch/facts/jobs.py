@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.facts import hours, invoicing, postings, summaries, tax, vendors
+from tablewatch.facts import audits, hours, invoicing, postings, summaries, tax, vendors
 from tablewatch.operators.history import current, drop_retired
 from tablewatch.sources.folder import read_table
 from tablewatch.sources.warehouse import Warehouse
@@ -92,7 +92,12 @@ def hour_ledger_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hour_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the bookings that the hours fact counts more than once."""
     table = partial(read_table, spark, data_dir)
-    return summaries.multiplied_hours(table("hour_trans"), table("hour_details"))
+    return audits.multiplied_hours(table("hour_trans"), table("hour_details"))
+
+
+def posting_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the gap between the ledger and the posting fact, by the lines that the fact drops or multiplies."""
+    return audits.miscounted_lines(partial(read_table, spark, data_dir))
 
 
 def ledger_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,13 @@
-"""Monthly totals of postings and hours, and an audit of the hours that the fact would count twice."""
-
-from collections.abc import Sequence
+"""Monthly totals of postings and hours."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch.facts import codes
-from tablewatch.facts.hours import TRANSACTION, cost_postings, project_hours
+from tablewatch.facts.hours import TRANSACTION, price_details, project_hours
 from tablewatch.facts.postings import booked_lines
 from tablewatch.functions.clock import month_start
-from tablewatch.functions.numbers import count_equal, exact_total
+from tablewatch.functions.numbers import exact_total
 from tablewatch.operators.history import current
 from tablewatch.operators.joins import lookup
 
@@ -41,8 +39,8 @@ def monthly_project_hours(hour_trans: DataFrame, hour_details: DataFrame) -> Dat
     def latest_price(record_type: str) -> Column:
         return F.max(F.when(F.col("record_type") == record_type, F.struct("rec_id", "price")))["price"]
 
-    prices = _per_transaction(
-        hour_details, [latest_price("cost").alias("cost_price"), latest_price("sale").alias("sales_price")]
+    prices = price_details(hour_details).agg(
+        latest_price("cost").alias("cost_price"), latest_price("sale").alias("sales_price")
     )
     chargeable_hours = F.when(codes.is_chargeable(), F.col("qty"))
     return (
@@ -56,29 +54,3 @@ def monthly_project_hours(hour_trans: DataFrame, hour_details: DataFrame) -> Dat
             exact_total(F.col("sales_price") * chargeable_hours, scale=4).alias("sales_amount"),
         )
     )
-
-
-def multiplied_hours(hour_trans: DataFrame, hour_details: DataFrame) -> DataFrame:
-    """The bookings with several cost, sale or posting rows, and the hours too many that they give the fact.
-
-    The factor is a product of counts; the combinations themselves are never formed.
-    """
-    prices = _per_transaction(
-        hour_details, [count_equal("record_type", kind).alias(f"{kind}_rows") for kind in ("cost", "sale")]
-    )
-    posted = [*TRANSACTION, "voucher"]
-    postings = cost_postings(hour_details).groupBy(*posted).agg(F.count("*").alias("posting_rows"))
-    counts = ["cost_rows", "sale_rows", "posting_rows"]
-    costs, sales, accounts = (F.greatest(name, F.lit(1)) for name in counts)
-    return (
-        lookup(lookup(project_hours(hour_trans), prices, TRANSACTION), postings, posted)
-        .fillna(0, counts)
-        .select("rec_id", *TRANSACTION, "project_id", "qty", *counts, (costs * sales * accounts).alias("factor"))
-        .where(F.col("factor") > 1)
-        .withColumn("excess_hours", (F.col("qty") * (F.col("factor") - 1)).cast("decimal(38,2)"))
-    )
-
-
-def _per_transaction(hour_details: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-    prices = current(hour_details).where(F.col("record_type").isin("cost", "sale"))
-    return prices.groupBy(*TRANSACTION).agg(*aggregates)

@@ -22,7 +22,7 @@ from tablewatch.loads.target import RepeatedKeyError, Repeats, Target
 from tablewatch.operators.history import VALIDITY, current, in_force, live_source
 from tablewatch.operators.merge import ACTION, KEPT, surviving_records
 from tablewatch.settings import AS_OF, LEDGER_WATERMARK
-from tablewatch.sources.folder import folder_source, read_table
+from tablewatch.sources.folder import folder_source, has_table, read_table
 from tablewatch.sources.schemas import HISTORY_TABLES
 from tablewatch.sources.warehouse import Warehouse
 
@@ -41,7 +41,7 @@ def master_incremental_load(
 ) -> DataFrame:
     """Load every active registered table by watermark and key, and record each outcome in the registry."""
     warehouse = Warehouse(spark, warehouse_dir)
-    registry = Registry(warehouse, read_table(spark, data_dir, "table_config"))
+    registry = _registry(warehouse, data_dir)
     source = folder_source(spark, data_dir, HISTORY_TABLES)
     return incremental.load_registered(warehouse, registry, source, source_schema, as_of)
 
@@ -56,7 +56,7 @@ def initial_full_load(
 ) -> DataFrame:
     """Replace each registered table's target with its whole source, and start its watermark there."""
     warehouse = Warehouse(spark, warehouse_dir)
-    registry = Registry(warehouse, read_table(spark, data_dir, "table_config"))
+    registry = _registry(warehouse, data_dir)
     entries = registry.entries((F.col("source_schema") == source_schema) & F.col("source_table").isin(*HISTORY_TABLES))
     return full.load_in_full(warehouse, registry, live_source(folder_source(spark, data_dir)), entries, as_of)
 
@@ -65,7 +65,7 @@ def watermark_check_and_repair(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Compare each watermark with its source, and set those that ran ahead of the data back by a week."""
-    registry = Registry(Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "table_config"))
+    registry = _registry(Warehouse(spark, warehouse_dir), data_dir)
     entries = registry.entries(F.col("source_table").isin(*HISTORY_TABLES, "ledger_export"))
     return watermarks.check_and_repair(spark, registry, live_source(folder_source(spark, data_dir)), entries, as_of)
 
@@ -74,18 +74,54 @@ def tables_due(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """List the active registered tables in load order, and say which are due for a load."""
-    registry = Registry(Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "table_config"))
+    registry = _registry(Warehouse(spark, warehouse_dir), data_dir)
     return load_queue(registry.rows(), as_of)
 
 
+def register_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str,
+    table: str,
+    source_schema: str = "erp",
+    key_columns: str = "rec_id",
+    watermark_column: str = "modified_at",
+    priority: int = 100,
+    active: bool = True,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Add a table to the registry, or give a registered one these settings and keep its watermark."""
+    registry = _registry(Warehouse(spark, warehouse_dir), data_dir)
+    entry = registry.register((source_schema, table), (f"dw_{source_schema}", table), as_of)
+    columns = {"key_columns": key_columns, "watermark_column": watermark_column}
+    registry.update({entry.table_id: columns | {"load_priority": priority, "is_active": active}}, as_of)
+    return registry.rows().where(F.col("table_id") == entry.table_id)
+
+
+def reset_watermarks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str,
+    tables: Sequence[str],
+    to: datetime = BEGINNING,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Set the watermarks of registered tables back, so that their next loads read everything after that again."""
+    registry, chosen = _registry(Warehouse(spark, warehouse_dir), data_dir), F.col("source_table").isin(*tables)
+    registry.reset(registry.entries(chosen), as_of, to)
+    return registry.rows().where(chosen)
+
+
 def ledger_incremental_load(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Merge the ledger export's changes since its watermark into the ledger, setting repeated keys aside."""
     warehouse = Warehouse(spark, warehouse_dir)
-    registry = Registry(warehouse, read_table(spark, data_dir, "table_config"))
+    registry = _registry(warehouse, data_dir)
     entry = _ledger_entry(registry, as_of)
-    target = Target(warehouse, entry.target_name, entry.keys, _ledger(spark, data_dir))
+    target = _ledger_target(warehouse, data_dir, entry)
     export = read_table(spark, data_dir, "ledger_export")
     incremental.load_and_record(registry, entry, export, target, as_of, Repeats(set_aside=True))
     return target.rows_with_actions()
@@ -96,14 +132,28 @@ def reset_full_reload(
 ) -> DataFrame:
     """Reset the ledger's watermark and merge its whole export again, to heal changes that arrived too late."""
     warehouse = Warehouse(spark, warehouse_dir)
-    registry = Registry(warehouse)
+    registry = _registry(warehouse, data_dir)
     (entry,) = registry.reset([_ledger_entry(registry, as_of)], as_of)
-    target = Target(warehouse, entry.target_name, entry.keys, _ledger(spark, data_dir))
+    target = _ledger_target(warehouse, data_dir, entry)
     export = read_table(spark, data_dir, "ledger_export")
     incremental.load_and_record(registry, entry, export, target, as_of, _LATEST_VERSION)
     return target.rows_with_actions()
 
 
+def deleted_rows_purge(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Take the lines that the source has deleted, hard or soft, out of the loaded ledger, and list them.
+
+    Watermark loads never see a deletion, so this is meant to run now and then after a full export.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    entry = _ledger_entry(_registry(warehouse, data_dir), as_of)
+    versions = read_table(spark, data_dir, "ledger_export").select(*entry.keys, "row_version", "is_deleted")
+    live = surviving_records(versions, entry.keys, "row_version", "is_deleted")
+    return _ledger_target(warehouse, data_dir, entry).remove_all_but(live)
+
+
 def soft_delete_load(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, watermark: datetime = LEDGER_WATERMARK
 ) -> DataFrame:
@@ -152,7 +202,8 @@ def snapshot_history_merge(
     """Fold the full ledger export into the versioned ledger: close changed and deleted lines, open new ones."""
     lines, export = (read_table(spark, data_dir, name) for name in ("ledger_lines", "ledger_export"))
     history = Warehouse(spark, warehouse_dir).table("history", "ledger_lines", initial=lines)
-    versioning.fold_snapshot(history, surviving_records(export, ["rec_id"], "row_version", "is_deleted"), "rec_id", as_of)
+    records = surviving_records(export, ["rec_id"], "row_version", "is_deleted")
+    versioning.fold_snapshot(history, records, "rec_id", as_of)
     return history.read()
 
 
@@ -173,6 +224,17 @@ def upsert_counts(
     return previews.merge_counts(_ledger(spark, data_dir), export, ["rec_id"], "modified_at", marks)
 
 
+def _registry(warehouse: Warehouse, data_dir: str) -> Registry:
+    """The warehouse's registry, which starts from the data folder's if that has one."""
+    if not has_table(warehouse.spark, data_dir, "table_config"):
+        return Registry(warehouse)
+    return Registry(warehouse, read_table(warehouse.spark, data_dir, "table_config"))
+
+
+def _ledger_target(warehouse: Warehouse, data_dir: str, entry: Entry) -> Target:
+    return Target(warehouse, entry.target_name, entry.keys, _ledger(warehouse.spark, data_dir))
+
+
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return current(read_table(spark, data_dir, "ledger_lines")).drop(*VALIDITY)
 

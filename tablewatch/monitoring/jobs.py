@@ -1,4 +1,7 @@
-"""Monitoring reports over a data folder. Periods such as "the last week" end at ``as_of``."""
+"""Monitoring reports over a data folder, or over a warehouse folder for the logs of this library's own runs.
+
+Periods such as "the last week" end at ``as_of``.
+"""
 
 from datetime import datetime
 from functools import partial
@@ -6,195 +9,195 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewatch.monitoring import anomalies, baselines, checks, copies, forecast, lineage, overview, registry, trends
+from tablewatch.monitoring.inputs import read_monitored
 from tablewatch.settings import AS_OF
-from tablewatch.sources.folder import read_table
 
 
 def monitoring_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the latest run: its totals, its copies, and its row-count and checksum results."""
-    table = partial(read_table, spark, data_dir)
+    table = partial(read_monitored, spark, data_dir)
     return overview.latest_run(table("copy_log"), table("validation_log"))
 
 
 def daily_alert_digest(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Gather the last day's failed copies, checks and loads into rows to alert on."""
-    table = partial(read_table, spark, data_dir)
+    table = partial(read_monitored, spark, data_dir)
     return overview.alert_digest(table("copy_log"), table("validation_log"), table("table_config"), as_of)
 
 
 def copy_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the copies logged at the very latest log time."""
-    return copies.latest_batch(read_table(spark, data_dir, "copy_log"))
+    return copies.latest_batch(read_monitored(spark, data_dir, "copy_log"))
 
 
 def copy_history_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the whole copy log newest first, numbered for paging."""
-    return copies.history(read_table(spark, data_dir, "copy_log"))
+    return copies.history(read_monitored(spark, data_dir, "copy_log"))
 
 
 def copy_daily_performance(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Report runs, volume, speed and success rate per day for the last 30 days."""
-    return copies.daily_performance(read_table(spark, data_dir, "copy_log"), as_of)
+    return copies.daily_performance(read_monitored(spark, data_dir, "copy_log"), as_of)
 
 
 def copy_table_performance(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Report the size and speed of each table's successful copies in the last week."""
-    return copies.table_performance(read_table(spark, data_dir, "copy_log"), as_of)
+    return copies.table_performance(read_monitored(spark, data_dir, "copy_log"), as_of)
 
 
 def copy_failures(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """List all failed copies with their errors and age."""
-    return copies.failures(read_table(spark, data_dir, "copy_log"), as_of)
+    return copies.failures(read_monitored(spark, data_dir, "copy_log"), as_of)
 
 
 def copy_slowest_tables(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Name the ten tables whose copies took longest on average in the last week."""
-    return copies.slowest_tables(read_table(spark, data_dir, "copy_log"), as_of)
+    return copies.slowest_tables(read_monitored(spark, data_dir, "copy_log"), as_of)
 
 
 def copy_volume_by_day(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Track each table's mean copied rows and size per day for the last 30 days."""
-    return copies.volume_by_day(read_table(spark, data_dir, "copy_log"), as_of)
+    return copies.volume_by_day(read_monitored(spark, data_dir, "copy_log"), as_of)
 
 
 def copy_hourly_pattern(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Show at which hours of the day last week's copies ran, and how fast."""
-    return copies.hourly_pattern(read_table(spark, data_dir, "copy_log"), as_of)
+    return copies.hourly_pattern(read_monitored(spark, data_dir, "copy_log"), as_of)
 
 
 def copy_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every run as the section, metric and value lines of a printed report."""
-    return copies.run_summaries(read_table(spark, data_dir, "copy_log"))
+    return copies.run_summaries(read_monitored(spark, data_dir, "copy_log"))
 
 
 def throughput_degradation(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Flag the tables whose throughput fell below 80 percent of its earlier level."""
-    return trends.degraded_tables(read_table(spark, data_dir, "copy_log"), as_of)
+    return trends.degraded_tables(read_monitored(spark, data_dir, "copy_log"), as_of)
 
 
 def throughput_moving_average(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Show daily mean throughput with its seven-day moving average."""
-    return trends.moving_throughput(read_table(spark, data_dir, "copy_log"), as_of)
+    return trends.moving_throughput(read_monitored(spark, data_dir, "copy_log"), as_of)
 
 
 def volume_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each table's copied volume month over month."""
-    return trends.monthly_growth(read_table(spark, data_dir, "copy_log"))
+    return trends.monthly_growth(read_monitored(spark, data_dir, "copy_log"))
 
 
 def load_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each table's incremental loads on each weekday with its usual size."""
-    return trends.weekday_seasonality(read_table(spark, data_dir, "copy_log"))
+    return trends.weekday_seasonality(read_monitored(spark, data_dir, "copy_log"))
 
 
 def incremental_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what each table's incremental loads save over its full loads."""
-    return trends.incremental_savings(read_table(spark, data_dir, "copy_log"))
+    return trends.incremental_savings(read_monitored(spark, data_dir, "copy_log"))
 
 
 def copy_cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the capacity units that copying each table costs per day."""
-    return trends.daily_cost(read_table(spark, data_dir, "copy_log"))
+    return trends.daily_cost(read_monitored(spark, data_dir, "copy_log"))
 
 
 def copy_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each table's typical and worst-case duration and throughput, as baselines for alerts."""
-    return baselines.percentiles(read_table(spark, data_dir, "copy_log"))
+    return baselines.percentiles(read_monitored(spark, data_dir, "copy_log"))
 
 
 def metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag copies whose rows, throughput or duration lie far from what is usual for their table."""
-    return baselines.outliers(read_table(spark, data_dir, "copy_log"))
+    return baselines.outliers(read_monitored(spark, data_dir, "copy_log"))
 
 
 def copy_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what normal copies look like, without labels, and flag the most unusual tenth."""
-    return anomalies.unusual_copies(read_table(spark, data_dir, "copy_log"))
+    return anomalies.unusual_copies(read_monitored(spark, data_dir, "copy_log"))
 
 
 def expected_row_count_model(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Learn from earlier copies how many rows each of the last week's should have brought."""
-    return forecast.expected_rows(read_table(spark, data_dir, "copy_log"), as_of)
+    return forecast.expected_rows(read_monitored(spark, data_dir, "copy_log"), as_of)
 
 
 def validation_latest_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the most recent row-count, checksum and cross-layer checks with their pass marks."""
-    return checks.latest_checks(read_table(spark, data_dir, "validation_log"))
+    return checks.latest_checks(read_monitored(spark, data_dir, "validation_log"))
 
 
 def validation_last_day(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """List the last day's row-count checks, newest first."""
-    return checks.recent_listing(read_table(spark, data_dir, "validation_log"), as_of)
+    return checks.recent_listing(read_monitored(spark, data_dir, "validation_log"), as_of)
 
 
 def validation_failures(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """List the last week's row-count checks that failed or could not run."""
-    return checks.failed_counts(read_table(spark, data_dir, "validation_log"), as_of)
+    return checks.failed_counts(read_monitored(spark, data_dir, "validation_log"), as_of)
 
 
 def checksum_failures(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """List the last week's failed checksums with their relative size and age."""
-    return checks.failed_checksums(read_table(spark, data_dir, "validation_log"), as_of)
+    return checks.failed_checksums(read_monitored(spark, data_dir, "validation_log"), as_of)
 
 
 def validation_success_rate(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Track the daily pass rate of row-count checks for the last 30 days."""
-    return checks.daily_pass_rate(read_table(spark, data_dir, "validation_log"), as_of)
+    return checks.daily_pass_rate(read_monitored(spark, data_dir, "validation_log"), as_of)
 
 
 def validation_persistent_issues(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Find the tables that keep failing their row-count checks."""
-    return checks.persistent_issues(read_table(spark, data_dir, "validation_log"), as_of)
+    return checks.persistent_issues(read_monitored(spark, data_dir, "validation_log"), as_of)
 
 
 def validation_completeness(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Report how often and how closely each table's bronze count matched in the last 30 days."""
-    return checks.completeness(read_table(spark, data_dir, "validation_log"), as_of)
+    return checks.completeness(read_monitored(spark, data_dir, "validation_log"), as_of)
 
 
 def validation_gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each past run whether it passed its row-count gate and its checksum gate."""
-    return checks.gate_summaries(read_table(spark, data_dir, "validation_log"))
+    return checks.gate_summaries(read_monitored(spark, data_dir, "validation_log"))
 
 
 def validation_lag(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Measure how long after each copy its row-count check ran."""
-    table = partial(read_table, spark, data_dir)
+    table = partial(read_monitored, spark, data_dir)
     return checks.check_lag(table("validation_log"), table("copy_log"), as_of)
 
 
 def validation_coverage(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Check that every recently copied table has been validated since its last copy."""
-    table = partial(read_table, spark, data_dir)
+    table = partial(read_monitored, spark, data_dir)
     return checks.coverage(table("validation_log"), table("copy_log"), as_of)
 
 
 def validation_scorecard(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Grade each table on its recent row-count checks, its checksums and the time since the last check."""
-    return checks.scorecard(read_table(spark, data_dir, "validation_log"), as_of)
+    return checks.scorecard(read_monitored(spark, data_dir, "validation_log"), as_of)
 
 
 def registry_status(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Show every registered table's load state, time since its last load and freshness class."""
-    return registry.load_states(read_table(spark, data_dir, "table_config"), as_of)
+    return registry.load_states(read_monitored(spark, data_dir, "table_config"), as_of)
 
 
 def registry_attention(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """List the registered tables whose load failed, is stale or is overdue."""
-    return registry.needing_attention(read_table(spark, data_dir, "table_config"), as_of)
+    return registry.needing_attention(read_monitored(spark, data_dir, "table_config"), as_of)
 
 
 def registry_stats(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Total the registry for all tables, the active ones and those loaded in the last day."""
-    return registry.totals(read_table(spark, data_dir, "table_config"), as_of)
+    return registry.totals(read_monitored(spark, data_dir, "table_config"), as_of)
 
 
 def run_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll copy metrics up through parent and child runs, to any depth."""
-    table = partial(read_table, spark, data_dir)
+    table = partial(read_monitored, spark, data_dir)
     return lineage.run_totals(table("activity_events"), table("copy_log"))
 
 
 def lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every table that depends on each table, directly or through others."""
-    return lineage.table_dependencies(read_table(spark, data_dir, "activity_events"))
+    return lineage.table_dependencies(read_monitored(spark, data_dir, "activity_events"))

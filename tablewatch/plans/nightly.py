@@ -114,8 +114,8 @@ class NightlyRun:
     def _load(self) -> list[dict]:
         """The facts do not read the targets, so a table that fails to load is reported and stops nothing."""
         registry = Registry(self._warehouse, self._source("table_config"))
-        loads = load_registered(self._warehouse, registry, self._history_table, "erp", self._as_of)
-        return [_item(load.source_table, load.outcome, load.target_rows, load.error_message) for load in loads.collect()]
+        loads = load_registered(self._warehouse, registry, self._history_table, "erp", self._as_of).collect()
+        return [_item(load.source_table, load.outcome, load.target_rows, load.error_message) for load in loads]
 
     def _snapshot(self) -> list[dict]:
         tables, day = list(HISTORY_TABLES), self._as_of.date()

@@ -179,7 +179,8 @@ class Dataset:
 
     def _out_of_date(self, fact: PartitionedFact, rows: FileSet, totals: FileSet, names: set[str] | None) -> set[str]:
         """The partitions whose fresh rows, stored rows and stored totals do not all stem from the same rows."""
-        sides = [fact.totals_of(fact.rows), fact.totals_of(rows.only(names).read(self._spark)), totals.read(self._spark)]
+        stored = rows.only(names).read(self._spark)
+        sides = [fact.totals_of(fact.rows), fact.totals_of(stored), totals.read(self._spark)]
         prints = stack(side.select(PARTITION, _FINGERPRINT) for side in sides)
         if names is not None:
             prints = prints.where(F.col(PARTITION).isin(*names))

@@ -16,8 +16,8 @@ MEGABYTE = 1024 * 1024
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest stored size of a relation that is sent to every executor."""
-    return int(spark.conf.get("spark.tablewatch.broadcastBytes", str(10 * MEGABYTE)))
+    """The session's ``spark.sql.autoBroadcastJoinThreshold``: the most that is sent to every executor."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def task_bytes(spark: SparkSession) -> int:

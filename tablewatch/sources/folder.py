@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewatch.sources import Source, UnknownTableError
 from tablewatch.sources.filesystem import FileSystem, child_path
+from tablewatch.sources.frames import local_frame
 from tablewatch.sources.schemas import LAYOUTS
 
 
@@ -13,21 +14,29 @@ def table_path(data_dir: str, name: str) -> str:
     return child_path(data_dir, f"{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return FileSystem(spark, data_dir).exists(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the platform's tables in its declared layout, which spares Spark a job to infer it."""
     return spark.read.schema(LAYOUTS[name]).parquet(table_path(data_dir, name))
 
 
+def no_rows(spark: SparkSession, name: str) -> DataFrame:
+    """An empty frame in the layout of one of the platform's tables."""
+    return local_frame(spark, [], LAYOUTS[name])
+
+
 def folder_source(spark: SparkSession, data_dir: str, tables: Collection[str] | None = None) -> Source:
     """The folder's tables, or only the given ones, with the columns that their files have.
 
     This is for jobs that take table names from configuration and must not lose a column that was added.
     """
-    files = FileSystem(spark, data_dir)
 
     def read(name: str) -> DataFrame:
         path = table_path(data_dir, name)
-        if (tables is not None and name not in tables) or not files.exists(f"{name}.parquet"):
+        if (tables is not None and name not in tables) or not has_table(spark, data_dir, name):
             raise UnknownTableError(f"the source has no table {name!r}")
         return spark.read.parquet(path)
 

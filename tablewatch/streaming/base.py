@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewatch.functions import ColumnOrName
-from tablewatch.sources.frames import local_frame
 from tablewatch.sources.schemas import LAYOUTS
 from tablewatch.sources.stored import StoredTable
 from tablewatch.sources.warehouse import Warehouse
@@ -26,10 +25,6 @@ def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.parquet(folder)
 
 
-def no_rows(spark: SparkSession, table: str) -> DataFrame:
-    return local_frame(spark, [], LAYOUTS[table])
-
-
 def holds_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether a batch was appended already. Spark replays the last one if it stopped before its checkpoint."""
     return table.version().notes.get(_BATCH_NOTE, -1) >= batch_id

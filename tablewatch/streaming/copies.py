@@ -13,8 +13,9 @@ from tablewatch.operators.joins import lookup, missing_from
 from tablewatch.operators.merge import latest_per_key
 from tablewatch.operators.stacking import stack
 from tablewatch.session import overridden
+from tablewatch.sources.folder import no_rows
 from tablewatch.sources.warehouse import Warehouse
-from tablewatch.streaming.base import DailyLog, StreamJob, holds_batch, no_rows
+from tablewatch.streaming.base import DailyLog, StreamJob, holds_batch
 
 _STATE_PARTITIONS = 4
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.clock import hour_start, seconds_between
 from tablewatch.operators.joins import missing_from
+from tablewatch.sources.folder import no_rows
 from tablewatch.sources.warehouse import Warehouse
-from tablewatch.streaming.base import DailyLog, StreamJob, holds_batch, no_rows
+from tablewatch.streaming.base import DailyLog, StreamJob, holds_batch
 
 LATE_SECONDS = 3600
 

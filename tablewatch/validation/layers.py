@@ -67,4 +67,5 @@ def log_layer_counts(warehouse: Warehouse, counts: DataFrame, run_id: str, as_of
         "silver_gold_match": F.col("silver_rows") == F.col("gold_rows"),
     }
     results = counts.withColumns(matches | {"run_id": F.lit(run_id), "checked_at": moment(as_of)})
-    return ControlLog(warehouse, MEDALLION).append_checks(results).select("table_name", *_COUNTS, *matches, "checked_at")
+    logged = ControlLog(warehouse, MEDALLION).append_checks(results)
+    return logged.select("table_name", *_COUNTS, *matches, "checked_at")

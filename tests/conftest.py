@@ -84,7 +84,6 @@ def as_if_large(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.tablewatch.broadcastBytes": "-1",
             "spark.tablewatch.taskBytes": "-1",
             "spark.tablewatch.taskRows": "2",
         }

@@ -102,7 +102,8 @@ def test_a_strict_ingest_raises_only_after_everything_is_logged(spark, sample_di
 def test_gates_pass_on_an_up_to_date_snapshot_and_fail_on_an_old_one(spark, sample_dir, warehouse):
     dates = ["20250101", "20300101"]
     jobs.bronze_backfill(spark, sample_dir, warehouse_dir=warehouse.root, tables=["hour_trans"], snapshot_dates=dates)
-    for gate, scope in [(row_count_gate, {"tables": ["hour_trans"]}), (checksum_gate, {"columns": {"hour_trans": ["qty"]}})]:
+    scopes = {row_count_gate: {"tables": ["hour_trans"]}, checksum_gate: {"columns": {"hour_trans": ["qty"]}}}
+    for gate, scope in scopes.items():
         gate(spark, sample_dir, warehouse_dir=warehouse.root, snapshot_date=dates[1], **scope)
         with pytest.raises(GateError):
             gate(spark, sample_dir, warehouse_dir=warehouse.root, snapshot_date=dates[0], **scope)

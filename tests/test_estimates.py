@@ -39,7 +39,8 @@ def copies(spark, *metrics):
 def test_percentiles_lie_close_to_their_true_rank(spark, data_dir):
     _, groups = run_sql(
         """SELECT table_name, metric, list(value)
-           FROM (FROM copy_log WHERE status = 'Success') UNPIVOT (value FOR metric IN (duration_seconds, throughput_mbps))
+           FROM (FROM copy_log WHERE status = 'Success')
+           UNPIVOT (value FOR metric IN (duration_seconds, throughput_mbps))
            GROUP BY ALL""",
         data_dir,
     )
@@ -107,13 +108,15 @@ def test_the_extremes_of_every_metric_are_flagged_whatever_the_row_order(spark,
 def test_ordinary_metrics_that_do_not_fit_together_are_unusual(spark):
     chance = random.Random(5)
     usual = [(chance.uniform(1, 100), chance.randrange(1, 100)) for _ in range(500)]
-    log = copies(spark, (500_000, 80.0, 80), *[(int(speed * seconds * 1000), speed, seconds) for speed, seconds in usual])
+    fitting = [(int(speed * seconds * 1000), speed, seconds) for speed, seconds in usual]
+    log = copies(spark, (500_000, 80.0, 80), *fitting)
     assert unusual_copies(log).where(F.col("log_id") == "0000").first().is_anomaly
 
 
 def test_unseen_and_impossible_values_get_a_high_finite_score(spark):
     model = TailModel.fit(copies(spark, *[(size, 1.0, size) for size in range(1, 50)]))
-    scores = rows_of(model.score(copies(spark, (25, 1.0, 25), (-5, math.nan, 25), (25, math.inf, 0))), "log_id", "anomaly_score")
+    later = copies(spark, (25, 1.0, 25), (-5, math.nan, 25), (25, math.inf, 0))
+    scores = rows_of(model.score(later), "log_id", "anomaly_score")
     assert all(scores[0][1] < score < math.inf for _, score in scores[1:])
 
 
@@ -134,9 +137,10 @@ def test_expected_rows_beat_each_tables_mean_on_the_held_out_week(spark, request
 
 def test_predictions_depend_neither_on_the_held_out_metrics_nor_on_row_order(spark, medium_dir):
     log = read_table(spark, medium_dir, "copy_log")
-    altered = log.withColumn("rows_copied", F.when(F.col("created_at") < moment(WEEK_AGO), 1).otherwise(9) * F.col("rows_copied"))
-    predictions = [rows_of(expected_rows(rows, AS_OF), "log_id", "expected_rows") for rows in (log, altered.repartition(5))]
-    assert predictions[0] == predictions[1]
+    factor = F.when(F.col("created_at") < moment(WEEK_AGO), 1).otherwise(9)
+    altered = log.withColumn("rows_copied", factor * F.col("rows_copied")).repartition(5)
+    first, second = (rows_of(expected_rows(rows, AS_OF), "log_id", "expected_rows") for rows in (log, altered))
+    assert first == second
 
 
 def test_there_is_a_prediction_for_new_tables_new_load_types_and_no_history(spark):
@@ -145,6 +149,7 @@ def test_there_is_a_prediction_for_new_tables_new_load_types_and_no_history(spar
         return values | {"status": "Success", "created_at": AS_OF - timedelta(days=days_ago)}
 
     latest = [copy("t", "Full", 0, 1), copy("new", "Full", 0, 1), copy("t", None, 0, 1)]
-    trained = expected_rows(table(spark, "copy_log", copy("t", "Full", 1000, 30), copy("t", "Full", -1, 30), *latest), AS_OF)
+    earlier = [copy("t", "Full", 1000, 30), copy("t", "Full", -1, 30)]
+    trained = expected_rows(table(spark, "copy_log", *earlier, *latest), AS_OF)
     assert [rows for (rows,) in rows_of(trained, "expected_rows")] == pytest.approx([1000] * 3, rel=0.01)
     assert rows_of(expected_rows(table(spark, "copy_log", *latest), AS_OF), "expected_rows") == [(0.0,)] * 3

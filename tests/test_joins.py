@@ -95,9 +95,9 @@ def test_a_hot_right_key_is_salted(spark, small_tasks):
 
 
 def test_a_side_is_broadcast_only_while_its_measured_size_allows(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.tablewatch.broadcastBytes": "20000"})
-    left, many = spark.range(10), spark.range(ROWS)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    many = spark.range(ROWS)
     few = many.join(many, "id").where(F.col("id") < 5)
-    assert "Broadcast" not in plan_of(lookup(left, few, ["id"]))
-    assert "Broadcast" in plan_of(lookup(left, measured(few), ["id"]))
-    assert "Broadcast" not in plan_of(lookup(left, measured(many), ["id"]))
+    assert "Broadcast" not in plan_of(lookup(many, few, ["id"]))
+    assert "Broadcast" in plan_of(lookup(many, measured(few), ["id"]))
+    assert "Broadcast" not in plan_of(lookup(many, measured(many), ["id"]))

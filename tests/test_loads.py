@@ -203,3 +203,25 @@ def test_running_all_registered_loads_again_leaves_every_target_alone(spark, sam
     assert rows_of(second, "target_rows") == first
     assert ("loaded",) not in rows_of(second, "outcome")
     assert set(Path(warehouse.path("targets")).rglob("*")) == files
+
+
+def test_registry_jobs_change_one_registration_and_keep_the_rest(spark, sample_dir, warehouse):
+    stored = {"warehouse_dir": warehouse.root}
+    before = jobs.tables_due(spark, sample_dir, **stored).count()
+    jobs.register_table(spark, sample_dir, table="orders", priority=-1, **stored)
+    paused = jobs.register_table(spark, sample_dir, table="ledger_lines", active=False, **stored).first()
+    assert paused.watermark_value > BEGINNING
+    jobs.reset_watermarks(spark, sample_dir, tables=["orders"], to=day(9), **stored)
+    queue = rows_of(jobs.tables_due(spark, sample_dir, **stored), "load_order", "source_table", "watermark_value")
+    assert (len(queue), queue[0]) == (before, (1, "orders", day(9)))
+
+
+def test_a_purge_takes_out_exactly_the_rows_it_lists(spark, awkward_dir, warehouse):
+    def ledger():
+        return jobs.ledger_incremental_load(spark, awkward_dir, warehouse_dir=warehouse.root).drop("merge_action")
+
+    before = ledger()
+    purged = jobs.deleted_rows_purge(spark, awkward_dir, warehouse_dir=warehouse.root)
+    assert not purged.isEmpty()
+    assert rows_of(ledger().unionByName(purged)) == rows_of(before)
+    assert jobs.deleted_rows_purge(spark, awkward_dir, warehouse_dir=warehouse.root).isEmpty()

@@ -48,10 +48,10 @@ def test_reported_copies_are_logged_once_beside_what_the_log_holds(spark, awkwar
 
 
 def test_sizes_take_halves_to_even_and_throughput_uses_the_exact_size(spark):
-    metrics = {"a": (MEGABYTE // 8, 1), "b": (3 * MEGABYTE // 8, 3), "c": (MEGABYTE, 40), "d": (-5, 1), "e": (MEGABYTE, -1)}
+    metrics = [(MEGABYTE // 8, 1), (3 * MEGABYTE // 8, 3), (MEGABYTE, 40), (-5, 1), (MEGABYTE, -1)]
     events = [
         {"event_id": name, "activity_type": "Copy", "data_written": str(size), "copy_duration": str(seconds)}
-        for name, (size, seconds) in metrics.items()
+        for name, (size, seconds) in zip("abcde", metrics)
     ]
     rows = copy_log_rows(reported_copies(table(spark, "activity_events", *events)))
     assert rows_of(rows, "log_id", "data_written_mb", "throughput_mbps") == [

@@ -49,7 +49,8 @@ def test_ways_to_make_changes_unique(spark):
         (None, 8, False),
     )
     assert rows_of(repeated_keys(changes, ["id"])) == [(1,)]
-    assert rows_of(latest_changes(changes, ["id"], "version"), "id", "version") == [(None, 7), (None, 8), (1, 5), (2, 3)]
+    latest = latest_changes(changes, ["id"], "version")
+    assert rows_of(latest, "id", "version") == [(None, 7), (None, 8), (1, 5), (2, 3)]
     assert rows_of(surviving_records(changes, ["id"], "version", "deleted")) == [(1,)]
 
 
@@ -62,8 +63,10 @@ def test_numbering_runs_on_across_ranges_and_through_a_crowded_value(spark, many
 
 
 def test_predecessors_stay_within_their_key_across_ranges(spark, many_ranges):
-    rows = [(key, step, f"{key}-{step}") for key, steps in [("hot", 300), (None, 3), ("one", 1)] for step in range(steps)]
-    result = with_predecessor(frame(spark, "key string, step int, text string", *rows), ["key"], ["step"], "text", "last")
+    steps = {"hot": 300, None: 3, "one": 1}
+    rows = [(key, step, f"{key}-{step}") for key in steps for step in range(steps[key])]
+    table = frame(spark, "key string, step int, text string", *rows)
+    result = with_predecessor(table, ["key"], ["step"], "text", "earlier")
     assert_same_rows(rows_of(result), [(key, step, text, f"{key}-{step - 1}") for key, step, text in rows if step])
 
 

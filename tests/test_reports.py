@@ -3,16 +3,23 @@
 import json
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablewatch.bronze.jobs import bronze_snapshot_ingest
+from tablewatch.facts.audits import miscounted_lines
 from tablewatch.facts.invoicing import invoice_statuses
+from tablewatch.facts.postings import posting_fact
 from tablewatch.facts.tax import tax_per_line
 from tablewatch.facts.vendors import with_vendor_voucher
 from tablewatch.monitoring.checks import scorecard
 from tablewatch.monitoring.copies import run_summaries
-from tablewatch.operators.history import drop_retired
+from tablewatch.monitoring.jobs import daily_alert_digest, monitoring_dashboard
+from tablewatch.operators.history import current, drop_retired
 from tablewatch.settings import AS_OF
+from tablewatch.sources.folder import read_table
 from tablewatch.validation import rules
 from tablewatch.validation.jobs import schema_drift
 from tests.support import frame, rows_of, table
@@ -35,9 +42,8 @@ def test_invoice_statuses(spark):
     ]
     hours = [{"trans_id": name, "company": name, "line_property": "FAK"} for name in ("own", "foreign")]
     invoiced = {"record_type": "line_property", "line_property": "FAK", "company": "own", "to_be_invoiced": 1}
-    statuses = invoice_statuses(
-        table(spark, "hour_details", *details), table(spark, "hour_trans", *hours), table(spark, "master_data", invoiced)
-    )
+    master = table(spark, "master_data", invoiced)
+    statuses = invoice_statuses(table(spark, "hour_details", *details), table(spark, "hour_trans", *hours), master)
     assert rows_of(statuses, "rec_id", "invoice_status") == [
         (1, "Fuldt ud faktureret"),
         (2, "PartiallyInvoiced"),
@@ -61,7 +67,8 @@ def test_a_renumbered_voucher_leads_back_to_its_original(spark):
         link("K-6", 2, 2),
         {"record_type": "trans", "voucher": "K-3", "company": "1000"},
     )
-    entries = frame(spark, "voucher string, company string", *[(name, "1000") for name in "K-2 K-3 k-4 K-5 K-6".split()])
+    booked = ["K-2", "K-3", "k-4", "K-5", "K-6"]
+    entries = frame(spark, "voucher string, company string", *[(voucher, "1000") for voucher in booked])
     assert rows_of(drop_retired(with_vendor_voucher(entries, vouchers)), "voucher", "vendor_voucher", "found_by") == [
         ("K-2", "K-1", "group"),
         ("K-3", "K-3", "trans"),
@@ -77,6 +84,20 @@ def test_a_tax_total_too_large_for_its_type_is_null_and_repeated_links_count_onc
     assert rows_of(totals, "base_amount", "tax_amount") == [(None, Decimal("0.5"))]
 
 
+def test_the_posting_audit_explains_the_whole_gap_between_ledger_and_fact(spark, awkward_dir):
+    source = partial(read_table, spark, awkward_dir)
+    (ledger,) = current(source("ledger_lines")).agg(F.sum("amount")).first()
+    (fact,) = posting_fact(source).agg(F.sum("amount")).first()
+    assert miscounted_lines(source).agg(F.sum("excess_amount")).first()[0] == fact - ledger != 0
+
+
+def test_reports_can_read_the_logs_of_a_warehouse(spark, sample_dir, warehouse):
+    bronze_snapshot_ingest(spark, sample_dir, warehouse_dir=warehouse.root, tables=["budget_lines"], run_id="mine")
+    dashboard = monitoring_dashboard(spark, warehouse.root)
+    assert rows_of(dashboard, "panel", "run_id") == [("copy", "mine"), ("rowcount", "mine"), ("run", "mine")]
+    assert rows_of(daily_alert_digest(spark, warehouse.root), "alert_type") == [("copy_failed",), ("rowcount_failed",)]
+
+
 def test_run_summary_texts(spark):
     started = datetime(2025, 12, 1, 2, 3, 4, 999_999)
     log = table(

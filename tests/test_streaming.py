@@ -51,7 +51,8 @@ def event(event_id, event_at=NIGHT, lag_seconds=0.0):
 
 
 def copy(log_id, created_at=NIGHT, **values):
-    return {"log_id": log_id, "run_id": log_id, "table_name": "t", "status": "Success", "created_at": created_at} | values
+    labels = {"log_id": log_id, "run_id": log_id, "table_name": "t", "status": "Success"}
+    return labels | {"created_at": created_at} | values
 
 
 def check(check_id, run_id, checked_at, status="Pass"):
