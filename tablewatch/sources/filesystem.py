@@ -59,5 +59,8 @@ class FileSystem:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._files.rename(draft, self._path(path)):
+        if not self.exists(path) and self._files.rename(draft, self._path(path)):
+            return
+        if self.exists(path):
             raise FileExistsError(f"{self._root}/{path} was written by another job in the meantime")
+        raise OSError(f"{self._root}/{path} could not be created")

@@ -3,10 +3,13 @@
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewatch.settings import task_bytes
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str) -> DataFrame:
     """A frame of a few rows, such as one outcome per table. Fields that a row lacks are null.
@@ -27,3 +30,15 @@ def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that a result is computed from."""
     scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return max(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+
+
+def is_large_file_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files, of which there is enough to make skipping some worthwhile."""
+    plan = rows._jdf.queryExecution().analyzed()
+    from_files = plan.collectLeaves().size() == 1 and plan.getMetadataAttributeByNameOpt("_metadata").isDefined()
+    return from_files and input_bytes(rows) > task_bytes(rows.sparkSession)
+
+
+def source_file() -> Column:
+    """The file that a row was read from. Spark applies a filter on it before it opens any file."""
+    return F.col("_metadata.file_path")

@@ -11,8 +11,10 @@ up the table. Until that file appears, readers get the previous rows. Nothing is
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Collection, Iterable, Mapping
+from contextlib import suppress
+from dataclasses import dataclass, field
+from types import MappingProxyType
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -20,14 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewatch.settings import task_bytes
 from tablewatch.sources import UnknownTableError
 from tablewatch.sources.filesystem import FileSystem
-from tablewatch.sources.frames import input_bytes, local_frame
+from tablewatch.sources.frames import is_large_file_scan, local_frame, source_file
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _PARTITION = "_partition"
+_NO_NOTES = MappingProxyType({})
 
 
 def _partition_of(path: str) -> str:
@@ -84,15 +86,16 @@ class FileSet:
         """The stored bytes."""
         return sum(map(FileSystem(spark, self.root).size, self.paths))
 
+    def with_paths(self, paths: Iterable[str]) -> FileSet:
+        return FileSet(self.root, self.schema, tuple(paths))
+
     def only(self, partitions: Collection[str] | None) -> FileSet:
         """The files of these partitions; all files for ``None``."""
-        if partitions is None:
-            return self
-        return replace(self, paths=tuple(path for path in self.paths if _partition_of(path) in partitions))
+        return self.with_paths(path for path in self.paths if partitions is None or _partition_of(path) in partitions)
 
     def minus(self, other: FileSet) -> FileSet:
         dropped = set(other.paths)
-        return replace(self, paths=tuple(path for path in self.paths if path not in dropped))
+        return self.with_paths(path for path in self.paths if path not in dropped)
 
     def plus(self, other: FileSet) -> FileSet:
         """Both sets of files under the columns of both. A column may be added, but not change its type."""
@@ -132,9 +135,10 @@ class Version:
 
 
 class StoredTable:
-    """A table with one writer at a time, each of whose writes takes effect wholly or not at all.
+    """A table each of whose writes takes effect wholly or not at all.
 
-    ``initial`` is what it holds until its first write. That takes over an existing table without a copy.
+    Any number of jobs may append to it. Every other write is refused if the table changed in the meantime.
+    ``initial`` is what it holds until its first write, which takes over an existing table without a copy.
     """
 
     def __init__(
@@ -156,59 +160,58 @@ class StoredTable:
     def exists(self) -> bool:
         return self._initial is not None or self.version().number > 0
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as they are now, of all or the named partitions. Later writes do not change the frame."""
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later writes do not change the frame."""
         version = self.version()
         if version.number:
-            return version.files.only(partitions).read(self.spark)
+            return version.files.read(self.spark)
         if self._initial is None:
             raise UnknownTableError(f"no table is stored at {self.path}")
-        return self._initial if partitions is None else self._initial.where(F.col(self._partition_by).isin(*partitions))
+        return self._initial
 
     def create(self, schema: StructType) -> None:
         """Start again as an empty, readable table."""
-        self.publish(replace(self.version(), notes={}), FileSet(self.path, schema))
+        self._publish(self.version(), FileSet(self.path, schema), {})
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of everything stored, and return them as stored."""
-        base = replace(self.version(), notes={})
-        return self.publish(base, self.stage(rows)).read(self.spark)
+        base, written = self.version(), self._write(rows)
+        self._publish(base, written, {})
+        return written.read(self.spark)
 
     def append(
-        self, rows: DataFrame, *, notes: Mapping | None = None, verify: Callable[[], None] | None = None
+        self, rows: DataFrame, *, notes: Mapping = _NO_NOTES, verify: Callable[[], None] | None = None
     ) -> DataFrame:
         """Add rows without touching the stored ones, and return the added rows as stored.
 
         ``verify`` runs once they are written. If it raises, they never become part of the table.
         """
-        base, added = self.version(), self.stage(rows)
+        added = self._write(rows)
         if verify:
             verify()
-        held = base.files if base.number or self._initial is None else self.stage(self._initial)
-        self.publish(base, held.plus(added), notes)
-        return added.read(self.spark)
-
-    def rewrite(
-        self,
-        affected: Transform,
-        change: Transform,
-        *,
-        partitions: Collection[str] | None = None,
-        notes: Mapping | None = None,
-    ) -> None:
+        while True:
+            base = self.version()
+            held = base.files if base.number or self._initial is None else self._write(self._initial)
+            # If another job's rows got in first, these go on top of them.
+            with suppress(FileExistsError):
+                self._publish(base, held.plus(added), {**base.notes, **notes})
+                return added.read(self.spark)
+
+    def rewrite(self, affected: Transform, change: Transform, *, notes: Mapping = _NO_NOTES) -> None:
         """Replace the files that hold ``affected`` rows with ``change`` of those files' rows.
 
         ``affected`` filters the table, and only the columns it tests are read. All other files stay as
         they are, so what is shuffled and written follows the reach of the change, not the table's size.
         """
         base = self.version()
-        if not base.number:
-            self.publish(base, self.stage(change(self.read())), notes)
-            return
-        searched = base.files.only(partitions)
-        touched, spared = self._split(searched, affected)
-        written = self.stage(change(touched.read(self.spark)))
-        self.publish(base, base.files.minus(searched).plus(spared).plus(written), notes)
+        rows, spared = self.read(), base.files.with_paths(())
+        # Rewriting a small table whole is cheaper than searching it, and gathers its small files on the way.
+        if base.files.paths and is_large_file_scan(rows):
+            holders = affected(rows.withColumn("_file", source_file())).select("_file").distinct()
+            touched = base.files.with_paths(_relative(uri) for (uri,) in holders.collect())
+            spared = base.files.with_paths(map(_relative, rows.inputFiles())).minus(touched)
+            rows = touched.read(self.spark)
+        self._publish(base, spared.plus(self._write(change(rows))), {**base.notes, **notes})
 
     def replace_where(self, condition: Column, rows: DataFrame | None = None) -> None:
         """Take out the rows that meet ``condition``, and put ``rows`` in if any are given."""
@@ -224,23 +227,11 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the same rows as fewer and larger files, after many small appends or merges."""
-        self.publish(self.version(), self.stage(self.read()))
+        base = self.version()
+        self._publish(base, self._write(self.read()), base.notes)
 
-    def stage(self, rows: DataFrame) -> FileSet:
-        """Write rows that no reader sees until they are published."""
+    def _write(self, rows: DataFrame) -> FileSet:
         return FileSet.write(rows, self.path, self._partition_by)
 
-    def publish(self, base: Version, files: FileSet, notes: Mapping | None = None) -> FileSet:
-        """Make ``files`` the table, provided that it is still at ``base``."""
-        self._versions.publish(base.number + 1, files.to_json() | {"notes": base.notes | dict(notes or {})})
-        return files
-
-    def _split(self, files: FileSet, affected: Transform) -> tuple[FileSet, FileSet]:
-        rows = files.read(self.spark)
-        if not files.paths or input_bytes(rows) <= task_bytes(self.spark):
-            # Rewriting so little is cheaper than searching it, and gathers small files on the way.
-            return files, replace(files, paths=())
-        holders = affected(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
-        touched = replace(files, paths=tuple(_relative(uri) for (uri,) in holders.collect()))
-        everything = replace(files, paths=tuple(_relative(uri) for uri in rows.inputFiles()))
-        return touched, everything.minus(touched)
+    def _publish(self, base: Version, files: FileSet, notes: dict) -> None:
+        self._versions.publish(base.number + 1, files.to_json() | {"notes": notes})

@@ -54,7 +54,8 @@ class DailyLog:
         if days is None:
             return self.table.read().drop(_DAY, _MONTH)
         months = {day.replace(day=1).isoformat() for day in days}
-        return self.table.read(months).where(F.col(_DAY).isin(*days)).drop(_DAY, _MONTH)
+        rows = self.table.version().files.only(months).read(self.table.spark)
+        return rows.where(F.col(_DAY).isin(*days)).drop(_DAY, _MONTH)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         append_batch(self.table, self._dated(rows), batch_id)

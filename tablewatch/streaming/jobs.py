@@ -7,7 +7,7 @@ keep a stream running, use the job classes' ``start`` with an interval.
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewatch.operators.history import VALIDITY, current
-from tablewatch.sources.folder import read_table, table_path
+from tablewatch.sources.folder import read_table
 from tablewatch.sources.warehouse import Warehouse
 from tablewatch.streaming.base import arrivals
 from tablewatch.streaming.changes import LedgerChanges
@@ -59,4 +59,5 @@ def follow_copy_validation(
 
 
 def _streams(spark: SparkSession, data_dir: str, files_per_batch: int, *tables: str) -> list[DataFrame]:
-    return [arrivals(spark, table_path(data_dir, table), table, files_per_batch) for table in tables]
+    # The braces make the path a pattern, and only then does Spark also stream a table that is a single file.
+    return [arrivals(spark, f"{data_dir}/{{{table}}}.parquet", table, files_per_batch) for table in tables]

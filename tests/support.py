@@ -2,17 +2,20 @@
 
 import io
 import math
-from collections.abc import Callable
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewatch.sources.frames import local_frame
 from tablewatch.sources.schemas import LAYOUTS
+from tablewatch.sources.stored import StoredTable
 from tablewatch.statements import sql_beside
 
 
@@ -33,6 +36,13 @@ def failing(rows: DataFrame, where: Column | None = None) -> DataFrame:
     return rows.where(F.assert_true(~reached, "made to fail").isNull())
 
 
+@contextmanager
+def stopped_before_publishing(stored: StoredTable) -> Iterator[None]:
+    """Stop the block as a crash would, when the table's new files are written but not yet its own."""
+    with patch.object(stored, "_publish", side_effect=ConnectionError), pytest.raises(ConnectionError):
+        yield
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")

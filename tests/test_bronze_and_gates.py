@@ -13,7 +13,7 @@ from tablewatch.settings import AS_OF
 from tablewatch.validation import layers
 from tablewatch.validation.gates import GateError, check_row_counts, check_sums
 from tablewatch.validation.jobs import checksum_gate, row_count_gate
-from tests.support import failing, frame, rows_of
+from tests.support import failing, frame, rows_of, stopped_before_publishing
 
 DAY = AS_OF.date()
 
@@ -47,7 +47,9 @@ def test_the_inventory_lists_the_data_files_of_complete_snapshots_only(spark, wa
     bronze.snapshot(DAY, "a b+c").replace(spark.range(99))
     bronze.snapshot(DAY, "a b+c").replace(spark.range(10, numPartitions=2))
     bronze.snapshot(date(2025, 1, 1), "empty").replace(spark.range(0))
-    bronze.snapshot(DAY, "unfinished").stage(spark.range(1))
+    unfinished = bronze.snapshot(DAY, "unfinished")
+    with stopped_before_publishing(unfinished):
+        unfinished.replace(spark.range(1))
 
     (folder,) = bronze.snapshot(DAY, "a b+c").version().files.locations
     files = sorted(Path(folder).glob("*.parquet"))

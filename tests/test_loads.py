@@ -1,5 +1,6 @@
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,13 +8,13 @@ from pyspark.sql import functions as F
 from tablewatch.functions.clock import BEGINNING
 from tablewatch.loads import jobs
 from tablewatch.loads.full import load_in_full
-from tablewatch.loads.incremental import load_and_record, load_registered, load_table
+from tablewatch.loads.incremental import load_and_record, load_registered, load_table, pending_slice
 from tablewatch.loads.registry import Registry
 from tablewatch.loads.sequence import load_new_ids
 from tablewatch.loads.target import RepeatedKeyError, Repeats, Target
 from tablewatch.loads.watermarks import check_and_repair
 from tablewatch.settings import AS_OF
-from tests.support import failing, frame, rows_of
+from tests.support import failing, frame, rows_of, stopped_before_publishing
 
 SCHEMA = "rec_id bigint, value string, modified_at timestamp_ntz"
 
@@ -50,6 +51,19 @@ def test_a_load_takes_only_rows_after_the_watermark_and_then_moves_it(spark, reg
     assert state(registry, "watermark_value", "load_status", "rows_loaded") == [(day(3), "Success", 2)]
 
 
+def test_a_slice_of_a_large_source_opens_only_the_files_with_changes(spark, warehouse, as_if_large):
+    source = warehouse.table("source")
+    (unchanged,) = source.append(frame(spark, SCHEMA, (1, "a", day(1)), (2, "b", None)).coalesce(1)).inputFiles()
+    source.append(frame(spark, SCHEMA, (3, "c", day(1)), (4, "d", day(5))).coalesce(1))
+    nothing, same = pending_slice(source.read(), "modified_at", day(9))
+    assert (rows_of(nothing), same) == ([], day(9))
+
+    changes, new = pending_slice(source.read().where("rec_id > 0").drop("value"), "modified_at", day(1))
+    # Spoilt on purpose: the slice can only be read if this file is not opened.
+    Path(unquote(urlparse(unchanged).path)).write_bytes(b"spoilt")
+    assert (rows_of(changes), new) == ([(4, day(5))], day(5))
+
+
 def test_nothing_is_written_when_the_source_has_not_advanced(spark, warehouse, registry, entry, target):
     registration = entry()
     before = set(Path(warehouse.root).rglob("*"))
@@ -78,12 +92,10 @@ def test_a_repeated_key_refuses_the_merge_and_holds_the_watermark(spark, registr
     assert state(registry, "watermark_value", "load_status", "last_load_at") == [(day(1), "Failed", AS_OF)]
 
 
-def test_repeated_keys_can_be_set_aside_and_a_second_try_does_not_double_them(spark, target, monkeypatch):
+def test_repeated_keys_can_be_set_aside_and_a_second_try_does_not_double_them(spark, target):
     target.stage(frame(spark, SCHEMA, (1, "a", day(2)), (1, "a", day(2)), (3, "fine", day(3))))
-    with monkeypatch.context() as broken:
-        broken.setattr(target.table, "publish", None)
-        with pytest.raises(TypeError):
-            target.merge_staged(Repeats(set_aside=True))
+    with stopped_before_publishing(target.table):
+        target.merge_staged(Repeats(set_aside=True))
     target.merge_staged(Repeats(set_aside=True))
     assert rows_of(target.rows(), "value") == [("fine",), ("old",)]
     assert rows_of(target.rejects.read(), "value") == [("a",), ("a",)]

@@ -7,7 +7,7 @@ from tablewatch.logs.control import CONTROL_TABLES, ControlLog, MissingValueErro
 from tablewatch.logs.copy_metrics import copy_log_rows, reported_copies
 from tablewatch.logs.retention import RetainedLog
 from tablewatch.settings import AS_OF, MEGABYTE
-from tests.support import rows_of, table
+from tests.support import rows_of, stopped_before_publishing, table
 
 
 def copy(log_id, days_old=0, **values):
@@ -63,13 +63,11 @@ def test_sizes_take_halves_to_even_and_throughput_uses_the_exact_size(spark):
     ]
 
 
-def test_retention_that_stops_halfway_neither_loses_nor_doubles_rows(spark, warehouse, monkeypatch):
+def test_retention_that_stops_halfway_neither_loses_nor_doubles_rows(spark, warehouse):
     rows = table(spark, "copy_log", copy("old", 91), copy("at the limit", 90), copy("new", 1))
     retained = RetainedLog(warehouse, "copies", warehouse.table("copies", initial=rows), "log_id", "created_at")
-    with monkeypatch.context() as broken:
-        broken.setattr(retained.active, "publish", None)
-        with pytest.raises(TypeError):
-            retained.retain(AS_OF, 90)
+    with stopped_before_publishing(retained.active):
+        retained.retain(AS_OF, 90)
     assert retained.active.read().count() == 3
 
     for _ in range(2):

@@ -33,11 +33,21 @@ def test_a_reader_keeps_its_version_while_the_table_changes(spark, warehouse):
     assert (rows_of(before), rows_of(table.read())) == ([(0,), (1,)], [(10,), (11,)])
 
 
-def test_the_second_of_two_simultaneous_writers_is_refused(spark, warehouse):
-    first, second = warehouse.table("t"), warehouse.table("t")
+def test_a_rewrite_is_refused_if_the_table_changed_under_it(spark, warehouse):
+    table, other_job = warehouse.table("t"), warehouse.table("t")
+    table.replace(spark.range(1))
     with pytest.raises(FileExistsError):
-        second.append(spark.range(5, 6), verify=lambda: first.append(spark.range(1)))
-    assert rows_of(second.read()) == [(0,)]
+        table.rewrite(lambda rows: rows, lambda rows: other_job.append(spark.range(1, 2)))
+    assert rows_of(table.read()) == [(0,), (1,)]
+
+
+def test_an_append_that_loses_the_race_lands_on_top_of_the_winner(spark, warehouse, monkeypatch):
+    table, other_job = warehouse.table("t"), warehouse.table("t")
+    seen = [table.version()]
+    other_job.append(spark.range(1))
+    monkeypatch.setattr(table, "version", lambda: seen.pop() if seen else other_job.version())
+    table.append(spark.range(1, 2))
+    assert rows_of(table.read()) == [(0,), (1,)]
 
 
 def test_initial_rows_are_read_in_place_and_kept_by_the_first_append(spark, warehouse):
@@ -67,7 +77,7 @@ def test_a_rewrite_touches_only_the_files_that_hold_affected_rows(spark, warehou
     assert len(before & set(table.read().inputFiles())) == 2
     table.replace_where(F.col("id") == 3)
     assert len(before & set(table.read().inputFiles())) == 1
-    stored = table.read(["a b%/æ+"] if partition_by else None)
+    stored = table.version().files.only(["a b%/æ+"] if partition_by else None).read(spark)
     assert rows_of(stored, "id") == [(number,) for number in range(30) if number not in (3, 12)]
 
 
