@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tablewatch.facts.postings import booked_lines
 from tablewatch.functions.clock import UNDATED, month_label, quarter_label
 from tablewatch.functions.numbers import exact_total
+from tablewatch.operators.history import current
 from tablewatch.operators.stacking import stack
 from tablewatch.refresh.dataset import PARTITION, PartitionedFact
+from tablewatch.sources import Source, UnknownTableError
 
 DATASET, POSTINGS, HOURS = "finance", "postings", "hours"
 
@@ -33,6 +35,15 @@ def hours_by_quarter(hours: DataFrame) -> PartitionedFact:
     return PartitionedFact(hours.select(quarter_label("trans_date").alias(PARTITION), "*"), totals, _QUARTER_NAMES)
 
 
+def fresh_fact(source: Source, table: str) -> PartitionedFact:
+    """One of the dataset's tables, as the current rows of the history tables give it."""
+    if table == POSTINGS:
+        return postings_by_month(report_postings(current(source("ledger_lines")), source("journal_entries")))
+    if table == HOURS:
+        return hours_by_quarter(current(source("hour_trans")))
+    raise UnknownTableError(f"the {DATASET} dataset has the tables {POSTINGS!r} and {HOURS!r}, not {table!r}")
+
+
 def side_by_side(*totals: DataFrame) -> DataFrame:
     """Differently named totals as one row per partition, with 0 where one of them lacks the partition."""
     stacked = stack(totals)

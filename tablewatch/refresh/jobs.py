@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.errors import JobFailed
-from tablewatch.operators.history import current
 from tablewatch.refresh import finance, status
 from tablewatch.refresh.dataset import FULL, PARTITION, TRANSACTIONAL, Dataset, Request
 from tablewatch.sources.folder import read_table
@@ -36,7 +35,8 @@ def refresh_partitions(
 ) -> DataFrame:
     """Refresh the named partitions of a finance table, or all of it, and show its totals before and after."""
     request = Request({table: partitions}, refresh_type, commit_mode)
-    dataset = _finance_dataset(spark, data_dir, warehouse_dir)
+    fact = finance.fresh_fact(partial(read_table, spark, data_dir), table)
+    dataset = Dataset(Warehouse(spark, warehouse_dir), finance.DATASET, {table: fact})
     before = dataset.totals(table)
     if check_status:
         result = dataset.refresh_if_idle(request, read_table(spark, data_dir, "activity_events"))
@@ -49,15 +49,5 @@ def refresh_partitions(
     return compared.select(PARTITION, refreshed, *compared.columns[1:])
 
 
-def _finance_dataset(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Dataset:
-    table = partial(read_table, spark, data_dir)
-    postings = finance.report_postings(current(table("ledger_lines")), table("journal_entries"))
-    facts = {
-        finance.POSTINGS: finance.postings_by_month(postings),
-        finance.HOURS: finance.hours_by_quarter(current(table("hour_trans"))),
-    }
-    return Dataset(Warehouse(spark, warehouse_dir), finance.DATASET, facts)
-
-
 def _suffixed(totals: DataFrame, suffix: str) -> DataFrame:
     return totals.withColumnsRenamed({name: f"{name}_{suffix}" for name in totals.columns if name != PARTITION})
