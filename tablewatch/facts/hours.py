@@ -85,7 +85,7 @@ def with_ledger_account(hours: DataFrame, hour_details: DataFrame, master_data:
     """Add the ``posting_type``, ``ledger_date`` and ``main_account`` of the hours' cost postings."""
     postings = lookup(cost_postings(hour_details), _dimensions(master_data, "main_account"), ["dimension_id"])
     postings = postings.withColumn("ledger_date", real_date("ledger_date")).drop("dimension_id")
-    return fan_out(hours, postings, [*TRANSACTION, "voucher"])
+    return fan_out(hours, postings, [*TRANSACTION, "voucher"], right_origin=current(hour_details, "posting"))
 
 
 def hours_fact(source: Source) -> DataFrame:
@@ -101,10 +101,11 @@ def hours_fact(source: Source) -> DataFrame:
     )
     statuses = invoice_statuses(details, hour_trans, master).drop("rec_id")
 
-    hours = project_hours(hour_trans)
-    for rows in (costs, sales, statuses):
-        hours = fan_out(hours, rows, TRANSACTION)
-    hours = with_ledger_account(hours, details, master)
+    booked = project_hours(hour_trans)
+    hours = with_ledger_account(booked, details, master)
+    hours = fan_out(hours, costs, TRANSACTION, left_origin=booked)
+    hours = fan_out(hours, sales, TRANSACTION, left_origin=booked)
+    hours = fan_out(hours, statuses, TRANSACTION, left_origin=booked, right_origin=sales)
     hours = with_worker(with_share_and_rate(hours, master), master)
     hours = lookup(hours, _dimensions(master, "department"), ["dimension_id"])
     hours = lookup(hours, current(master, "origin").select("origin_code", "origin_label"), ["origin_code"])

@@ -41,7 +41,7 @@ def invoice_statuses(hour_details: DataFrame, hour_trans: DataFrame, master_data
         F.when(_has("own", _State.ADJUSTED), codes.ADJUSTED),
     )
     return (
-        lookup(sales, records, ["rec_id"], nulls_match=True)
+        lookup(sales, records, ["rec_id"])
         .select(*_SALE, F.explode(labels).alias("invoice_status"))
         .where(F.col("invoice_status").isNotNull())
     )

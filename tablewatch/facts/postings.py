@@ -14,7 +14,7 @@ from tablewatch.facts.vendors import with_vendor_voucher
 from tablewatch.functions import ColumnOrName
 from tablewatch.functions.keys import keys_of, or_unknown, surrogate_key
 from tablewatch.operators.history import current, drop_retired, join_versions, live_or_retired, of_type
-from tablewatch.operators.joins import flag_matches, lookup
+from tablewatch.operators.joins import fan_out, flag_matches, lookup
 from tablewatch.sources import Source
 
 _NO_TAG = -1
@@ -25,7 +25,7 @@ _TAX_VALUES = ("tax_amount", "tax_in_cost", "tax_value", "tax_currency")
 def booked_lines(lines: DataFrame, journal_entries: DataFrame) -> DataFrame:
     """Each line with the company and accounting date of its current entry; lines without one are left out."""
     entries = current(journal_entries).select(F.col("rec_id").alias("entry_id"), "company", "accounting_date")
-    return lookup(lines, entries, ["entry_id"], "inner")
+    return fan_out(lines, entries, ["entry_id"], "inner")
 
 
 def entry_versions(journal_entries: DataFrame) -> DataFrame:

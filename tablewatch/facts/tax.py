@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.facts import codes
 from tablewatch.operators.history import current
-from tablewatch.operators.joins import lookup
+from tablewatch.operators.joins import fan_out
 
 _ATTRIBUTES = ("voucher", "trans_date", "tax_code", "tax_direction", "tax_group", "item_group", "tax_currency")
 _AMOUNTS = ("base_amount", "tax_value", "tax_amount", "tax_in_cost")
@@ -16,14 +16,14 @@ def tax_per_line(tax_records: DataFrame) -> DataFrame:
 
     The source stores the same link under several ids, so links are made distinct before they count.
     """
-    links = current(tax_records, "link").select("line_id", "relationship", "company", "tax_id").distinct()
+    links = current(tax_records, "link").select("line_id", "relationship", "company", "tax_id")
     taxed = (
         current(tax_records, "trans")
         .where(F.col("tax_code") != codes.UNTAXED_CODE)
         .select(F.col("rec_id").alias("tax_id"), "company", *_ATTRIBUTES, *_AMOUNTS)
     )
     return (
-        lookup(links, taxed, ["tax_id", "company"], "inner")
+        fan_out(links.distinct(), taxed, ["tax_id", "company"], "inner", left_origin=links)
         .groupBy("line_id")
         .agg(
             *[F.max(name).alias(name) for name in ("relationship", "company", *_ATTRIBUTES)],

@@ -9,6 +9,7 @@ from tablewatch.functions.clock import boundaries_between, moment, timeliness, w
 from tablewatch.functions.numbers import count_equal, count_percent, percent
 from tablewatch.logs.statuses import CHECKSUM, ERROR, FAIL, MEDALLION, PASS, ROWCOUNT
 from tablewatch.monitoring import copies
+from tablewatch.operators.joins import fan_out
 from tablewatch.operators.ordering import numbered
 
 # Scorecard weights in percent, and the least overall score of each grade.
@@ -174,7 +175,7 @@ def check_lag(validation_log: DataFrame, copy_log: DataFrame, as_of: datetime, d
     on = ["run_id", "table_name"]
     checks = _recent_counts(validation_log, as_of, days).withColumnRenamed("status", "validation_status")
     copied = copy_log.select(*on, "log_id", "rows_copied", F.col("created_at").alias("copied_at"))
-    return checks.join(copied, on).select(
+    return fan_out(checks, copied, on, "inner").select(
         "check_id",
         "log_id",
         "table_name",

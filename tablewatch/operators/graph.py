@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tablewatch.operators.joins import lookup
+from tablewatch.operators.joins import fan_out
 from tablewatch.sources.scratch import materialize
 
 
@@ -20,7 +20,7 @@ def reachable(links: DataFrame, start: str, end: str) -> DataFrame:
     known, covered = newest, 1
     while longest == covered:
         frontier = newest.where(F.col("hops") == covered).select(start, F.col(end).alias("_via"))
-        extended = lookup(frontier, known.withColumnRenamed(start, "_via"), ["_via"], "inner")
+        extended = fan_out(frontier, known.withColumnRenamed(start, "_via"), ["_via"], "inner")
         candidates = extended.where(distinct_ends).select(start, end, (F.col("hops") + covered).alias("hops"))
         shortest = known.unionByName(candidates).groupBy(start, end).agg(F.min("hops").alias("hops"))
         newest, longest = _store_pairs(shortest.where(F.col("hops") > covered))

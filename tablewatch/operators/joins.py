@@ -1,12 +1,11 @@
-"""Joins that stay parallel when one key holds a large share of either side.
+"""Joins that stay parallel when one key, or null, holds a large share of either side.
 
-A right side of a checked size is broadcast, and the left side is not shuffled at all. Otherwise both
-sides are shuffled on the key plus a *lane*:
+A right side of a checked size is broadcast, and the left side is then not shuffled at all. Otherwise a
+sample of each large side's keys is counted. If no key has more rows than one task should take, the join is
+a plain one. If some have, their rows are dealt over several *lanes* and their partners repeated in each.
 
-* Adaptive execution splits an oversized left partition only if both inputs come straight from a shuffle
-  and nothing later relies on the join's partitioning. A right side that was just grouped by the key, or a
-  second join on the same key, silently turns that off. Joining on the lane as well keeps it on.
-* It never splits the right side of a left join. ``fan_out`` salts crowded right keys over several lanes.
+Adaptive execution alone is not enough. It never splits the right side of a left join, nor any join with a
+side that was just grouped by the key.
 """
 
 from collections.abc import Sequence
@@ -21,13 +20,15 @@ from tablewatch.settings import broadcast_bytes, task_bytes, task_rows
 from tablewatch.sources.frames import estimated_bytes, input_bytes
 from tablewatch.sources.scratch import materialize
 
-_LANE, _LANES, _MATCHED = "_lane", "_lanes", "_matched"
+_LANES, _LEFT_LANE, _RIGHT_LANE, _MATCHED = "_lanes", "_left_lane", "_right_lane", "_matched"
 
-# The probe for crowded keys expects this many sampled rows from a key that just fills one task.
+# The sample is sized to hold this many rows of a key that just fills one task.
 _SAMPLED_PER_TASK = 100
+# This bounds the broadcast list of hot keys. Any further key has under 0.01 % of the rows and is joined plainly.
+_MOST_HOT_KEYS = 10_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def _fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
 
 
@@ -36,7 +37,7 @@ def measured(rows: DataFrame) -> DataFrame:
 
     The planner assumes the worst of joins and groups, and would shuffle a large table to meet them.
     """
-    return rows if fits_broadcast(rows) else materialize(rows, "lookup")
+    return rows if _fits_broadcast(rows) else materialize(rows, "lookup")
 
 
 def lookup(
@@ -48,13 +49,52 @@ def lookup(
     where: Column | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join on equally named columns, which the result holds once. ``where`` is part of the condition.
+    """Join to a right side with few rows per key, on equally named columns, which the result holds once.
 
-    Any key may be hot on the left. For a left join whose right side may have one too, use ``fan_out``.
+    ``where`` is part of the join condition.
     """
-    if fits_broadcast(right):
+    if _fits_broadcast(right):
         return _join(left, F.broadcast(right), on, how, where, nulls_match)
-    return _shuffled_join(left, right, on, how, where, nulls_match)
+    hot = _hot_keys(left.select(*on))
+    if hot is None:
+        return _join(left, right, on, how, where, nulls_match)
+    left, right = _deal(left, hot, _LEFT_LANE), _repeat(right, hot, _LEFT_LANE, nulls_match).drop(_LANES)
+    return _join(left, right, [*on, _LEFT_LANE], how, where, nulls_match).drop(_LEFT_LANE)
+
+
+def fan_out(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    left_origin: DataFrame | None = None,
+    right_origin: DataFrame | None = None,
+) -> DataFrame:
+    """A left or inner join in which a key may have any number of rows on either side.
+
+    To sample a side is to compute its keys. One that is costly can name the table it was made from as its
+    origin, and is then sampled only if that table has a hot key.
+    """
+    if _fits_broadcast(right):
+        return _join(left, F.broadcast(right), on, how)
+
+    def hot_keys(side: DataFrame, origin: DataFrame | None, counted: Column) -> DataFrame | None:
+        if origin is not None and _hot_keys(origin.select(*on).where(counted)) is None:
+            return None
+        return _hot_keys(side.select(*on).where(counted))
+
+    hot_left, hot_right = hot_keys(left, left_origin, F.lit(True)), hot_keys(right, right_origin, has_key(on))
+    lanes = []
+    if hot_left is not None:
+        left, right = _deal(left, hot_left, _LEFT_LANE), _repeat(right, hot_left, _LEFT_LANE).drop(_LANES)
+        lanes.append(_LEFT_LANE)
+    if hot_right is None:
+        return _join(left, right, [*on, *lanes], how).drop(*lanes)
+    left, right = _repeat(left, hot_right, _RIGHT_LANE), _deal(right, hot_right, _RIGHT_LANE)
+    joined = _join(left, right.withColumn(_MATCHED, F.lit(True)), [*on, *lanes, _RIGHT_LANE], how)
+    # A hot right key certainly has partners, so a lane of it that stayed empty must not add an unmatched row.
+    return joined.where(F.col(_MATCHED) | F.col(_LANES).isNull()).drop(*lanes, _RIGHT_LANE, _LANES, _MATCHED)
 
 
 def matching(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -73,64 +113,42 @@ def flag_matches(left: DataFrame, right: DataFrame, on: Sequence[str], flag: str
     return lookup(left, present, on).withColumn(flag, F.col(flag).isNotNull())
 
 
-def validity_join(
-    left: DataFrame, periods: DataFrame, on: Sequence[str], day: str, start: str, end: str
-) -> DataFrame:
+def validity_join(left: DataFrame, periods: DataFrame, on: Sequence[str], day: str, start: str, end: str) -> DataFrame:
     """Left join to the key's periods that contain ``day``, both ends included. Overlaps multiply the row."""
     return lookup(left, periods, on, where=F.col(day).between(F.col(start), F.col(end)))
 
 
-def fan_out(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join in which a key may have any number of rows on either side."""
-    crowded = _crowded_keys(right, on)
-    if crowded is None:
-        return lookup(left, right, on)
-    lanes = F.coalesce(F.col(_LANES), F.lit(1))
-    # The input partition parts exact copies. Unlike a random number, it is the same when a task is rerun.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *right.columns), lanes)
-    salted = lookup(right, crowded, on).withColumns({_LANE: salt, _MATCHED: F.lit(True)}).drop(_LANES)
-    repeated = lookup(left, crowded, on).withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    # A crowded key certainly has partners, so a lane that stayed empty must not add an unmatched row.
-    return (
-        _join(repeated, salted, [*on, _LANE], "left")
-        .where(F.col(_MATCHED) | F.col(_LANES).isNull())
-        .drop(_LANE, _LANES, _MATCHED)
-    )
-
-
-def _crowded_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than one task should take, and how many lanes each needs.
-
-    The sample decides only how work is divided; every row takes part in the join.
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    if _fits_broadcast(keys):
+        return _join(rows, F.broadcast(keys), keys.columns, how)
+    return lookup(rows, keys.distinct(), keys.columns, how)
+
+
+def _hot_keys(keys: DataFrame) -> DataFrame | None:
+    """The keys with more rows than one task should take, and the lanes that each needs; ``None`` if none has.
+
+    The sample decides only how the work is divided. Every row takes part in the join.
     """
-    spark = rows.sparkSession
-    if input_bytes(rows) <= task_bytes(spark):
+    spark = keys.sparkSession
+    if input_bytes(keys) <= task_bytes(spark):
         return None
     fraction = min(1.0, _SAMPLED_PER_TASK / task_rows(spark))
-    lanes = F.ceil(F.count("*") / (fraction * task_rows(spark)))
-    keys = rows.select(*on).where(has_key(on)).sample(fraction, seed=0)
-    crowded = materialize(keys.groupBy(*on).agg(lanes.alias(_LANES)).where(F.col(_LANES) > 1), "crowded")
-    return None if crowded.isEmpty() else crowded
+    lanes = F.ceil(F.count("*") / (fraction * task_rows(spark))).alias(_LANES)
+    hot = keys.sample(fraction, seed=0).groupBy(*keys.columns).agg(lanes).where(F.col(_LANES) > 1)
+    # Fetched once, so that both sides of the join go by the very same list.
+    hottest = hot.orderBy(F.desc(_LANES)).limit(_MOST_HOT_KEYS).toArrow()
+    return F.broadcast(spark.createDataFrame(hottest, hot.schema)) if hottest.num_rows else None
 
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    if fits_broadcast(keys):
-        return _join(rows, F.broadcast(keys), keys.columns, how)
-    return _shuffled_join(rows, keys.distinct(), keys.columns, how)
+def _deal(rows: DataFrame, hot: DataFrame, lane: str) -> DataFrame:
+    """Rows take their lane from their input partition. Unlike a random one, it is the same when a task reruns."""
+    dealt = _join(rows, hot, hot.columns[:-1], "left", nulls_match=True)
+    return dealt.withColumn(lane, F.spark_partition_id() % F.coalesce(_LANES, F.lit(1))).drop(_LANES)
 
 
-def _shuffled_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str,
-    where: Column | None = None,
-    nulls_match: bool = False,
-) -> DataFrame:
-    # One lane for all. As a literal 0, the optimizer would take it out of the join keys.
-    lane = F.pmod(F.hash(on[0]), F.lit(1))
-    left, right = left.withColumn(_LANE, lane), right.withColumn(_LANE, lane)
-    return _join(left, right, [*on, _LANE], how, where, nulls_match).drop(_LANE)
+def _repeat(rows: DataFrame, hot: DataFrame, lane: str, nulls_match: bool = False) -> DataFrame:
+    partners = _join(rows, hot, hot.columns[:-1], "left", nulls_match=nulls_match)
+    return partners.withColumn(lane, F.explode(F.sequence(F.lit(0), F.coalesce(_LANES, F.lit(1)) - 1)))
 
 
 def _join(

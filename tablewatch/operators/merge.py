@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewatch.functions import ColumnOrName
 from tablewatch.functions.keys import has_key
 from tablewatch.functions.numbers import is_true
-from tablewatch.operators.joins import fan_out, fits_broadcast, lookup, matching, missing_from
+from tablewatch.operators.joins import fan_out, matching, missing_from
 
 ACTION = "merge_action"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -47,26 +47,10 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     """Merge ``changes``, which are unique by key, into ``target``; ``merge_action`` says what befell a row.
 
     A change overwrites every target row with its key and is inserted if there is none. A key with a null
-    in it matches nothing. There is no full outer join, as Spark can neither broadcast nor split one.
+    in it matches nothing. Each side meets only the keys of the other, so the target is not shuffled while
+    the changed keys fit a broadcast. A full outer join would always shuffle it.
     """
-    changes = changes.select(*target.columns)
-    merge = _merge_few if fits_broadcast(changes.select(*keys)) else _merge_many
-    return merge(target, changes, keys)
-
-
-def _merge_few(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target meets only the broadcast keys of the changes, and is not shuffled."""
     kept = missing_from(target, changes, keys).withColumn(ACTION, F.lit(KEPT))
     overwritten = matching(target.select(*keys, F.lit(UPDATED).alias(ACTION)), changes, keys)
-    return kept.unionByName(fan_out(changes, overwritten, keys).fillna({ACTION: INSERTED}))
-
-
-def _merge_many(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target is shuffled once, and each of its rows picks up its change on the way."""
-    paired = lookup(target, changes.select(*keys, F.struct("*").alias("_change")), keys)
-    change = F.col("_change")
-    existing = paired.select(
-        *[F.when(change.isNull(), F.col(name)).otherwise(change[name]).alias(name) for name in target.columns],
-        F.when(change.isNull(), KEPT).otherwise(UPDATED).alias(ACTION),
-    )
-    return existing.unionByName(missing_from(changes, target, keys).withColumn(ACTION, F.lit(INSERTED)))
+    applied = fan_out(changes.select(*target.columns), overwritten, keys, right_origin=target)
+    return kept.unionByName(applied.fillna({ACTION: INSERTED}))

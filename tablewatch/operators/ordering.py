@@ -38,5 +38,7 @@ def with_predecessor(
     Unlike ``lag``, this does not bring all rows of a key to one task. Null is a key like any other.
     """
     ordered = numbered(rows, [*keys, *order], "_position")
-    before = ordered.select(*keys, (F.col("_position") + 1).alias("_position"), F.col(value).alias(name))
-    return lookup(ordered, before, ["_position", *keys], "inner", nulls_match=True).drop("_position")
+    before = ordered.select(
+        (F.col("_position") + 1).alias("_position"), F.struct(*keys).alias("_key"), F.col(value).alias(name)
+    )
+    return ordered.join(before, "_position").where(F.struct(*keys) == F.col("_key")).drop("_position", "_key")

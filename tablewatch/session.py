@@ -9,6 +9,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 shuffle partitions Spark averages block sizes, which hides skew unless this is set.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Join by hash instead of sorting both sides, where every partition is measured to be small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Runs over many tables, and streams, come back to more generated classes than the default 100.

@@ -22,9 +22,9 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def task_bytes(spark: SparkSession) -> int:
     """The stored size one task handles comfortably; smaller inputs are not worth probing or splitting."""
-    return int(spark.conf.get("spark.tablewatch.taskBytes", str(128 * MEGABYTE)))
+    return int(spark.conf.get("spark.tablewatch.taskBytes", str(32 * MEGABYTE)))
 
 
 def task_rows(spark: SparkSession) -> int:
     """The number of rows of one join key above which the key is spread over several tasks."""
-    return int(spark.conf.get("spark.tablewatch.taskRows", "1000000"))
+    return int(spark.conf.get("spark.tablewatch.taskRows", "250000"))

@@ -28,7 +28,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that a result is computed from."""
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewatch.functions.clock import hour_start
 from tablewatch.logs.statuses import PASS, ROWCOUNT
 from tablewatch.monitoring.copies import copy_count, means, outcomes, successful, volume
-from tablewatch.operators.joins import lookup, missing_from
+from tablewatch.operators.joins import fan_out, missing_from
 from tablewatch.operators.merge import latest_per_key
 from tablewatch.operators.stacking import stack
 from tablewatch.session import overridden
@@ -113,4 +113,4 @@ def _new_matches(known: DataFrame) -> DataFrame:
     )
     in_time = F.col("checked_at").between(F.col("copied_at"), F.col("copied_at") + _CHECK_WINDOW)
     is_new = F.col("is_new") | F.col("is_new_check")
-    return lookup(copies, checks, [*_SUBJECT, "copy_hour"], "inner", where=in_time & is_new)
+    return fan_out(copies, checks, [*_SUBJECT, "copy_hour"], "inner").where(in_time & is_new)

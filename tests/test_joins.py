@@ -19,9 +19,7 @@ def small_tasks(as_if_large, configure):
     configure(
         {
             "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+            "spark.sql.adaptive.enabled": "false",
             "spark.tablewatch.taskRows": "2000",
         }
     )
@@ -47,14 +45,16 @@ def test_filters_and_flags_never_multiply_and_nulls_match_nothing(spark, either_
 
 
 def test_nulls_can_be_made_to_match(spark, either_way):
-    left, right = frame(spark, "key int", (None,), (0,)), frame(spark, "key int, name string", (None, "none"))
-    assert rows_of(lookup(left, right, ["key"], nulls_match=True)) == [(None, "none"), (0, None)]
+    left, right = frame(spark, "key int", *[(None,)] * 5, (0,)), frame(spark, "key int, name string", (None, "none"))
+    assert rows_of(lookup(left, right, ["key"], nulls_match=True)) == [(None, "none")] * 5 + [(0, None)]
 
 
-def test_fan_out_equals_a_plain_left_join(spark, either_way):
-    left = frame(spark, "key int, a int", *[(key, number) for number, key in enumerate([1, 1, 2, 3, 4, None])])
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_fan_out_equals_a_plain_join_whichever_side_is_crowded(spark, either_way, how):
+    left_keys = [2, 5] + [1, 3, 4, None] * 5
+    left = frame(spark, "key int, a int", *[(key, number) for number, key in enumerate(left_keys)])
     right = frame(spark, "key int, b int", *[(1, n) for n in range(9)], *[(2, 0)] * 7, (3, None), *[(None, 1)] * 5)
-    assert rows_of(fan_out(left, right, ["key"])) == rows_of(left.join(right, "key", "left"))
+    assert rows_of(fan_out(left, right, ["key"], how)) == rows_of(left.join(right, "key", how))
 
 
 def test_validity_periods_include_both_ends_and_overlaps_multiply(spark, either_way):
