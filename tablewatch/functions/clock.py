@@ -46,6 +46,11 @@ def hour_start(time: ColumnOrName) -> Column:
     return moment(datetime.min) + _whole_units(time, "hour")
 
 
+def day_number(time: ColumnOrName) -> Column:
+    """The day as a count of days since 1970."""
+    return F.unix_date(F.to_date(time))
+
+
 def month_start(time: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(F.to_date(time), "month")

@@ -18,14 +18,17 @@ GRADES = {90: "🟢 Excellent", 75: "🟡 Good", 50: "🟠 Fair", 0: "🔴 Poor"
 
 
 def is_kind(check_type: str) -> Column:
+    """True for the checks of one kind."""
     return F.col("check_type") == check_type
 
 
 def is_failed_count() -> Column:
+    """True for a row-count check that found a difference or could not run."""
     return is_kind(ROWCOUNT) & F.col("status").isin(FAIL, ERROR)
 
 
 def is_failed_checksum() -> Column:
+    """True for a checksum that is known not to match."""
     return is_kind(CHECKSUM) & ~F.col("is_match")
 
 

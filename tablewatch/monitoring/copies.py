@@ -20,30 +20,37 @@ _MEANS = {
 
 
 def successful(copy_log: DataFrame) -> DataFrame:
+    """The copies that succeeded."""
     return copy_log.where(F.col("status") == SUCCESS)
 
 
 def recent(copy_log: DataFrame, as_of: datetime, days: int) -> DataFrame:
+    """The copies logged in the last ``days``."""
     return copy_log.where(within_days("created_at", as_of, days))
 
 
 def log_date() -> Column:
+    """The day on which a copy was logged."""
     return F.to_date("created_at").alias("log_date")
 
 
 def copy_count() -> Column:
+    """Aggregate: the number of log rows, retries included."""
     return F.count("*").alias("copies")
 
 
 def means(*names: str) -> list[Column]:
+    """Aggregates: the means with these report names."""
     return [F.avg(_MEANS[name]).alias(name) for name in names]
 
 
 def volume() -> list[Column]:
+    """Aggregates: the rows and megabytes copied."""
     return [F.sum("rows_copied").alias("total_rows"), F.sum("data_written_mb").alias("total_mb")]
 
 
 def outcomes() -> list[Column]:
+    """Aggregates: the copies that succeeded and failed. Other statuses count as neither."""
     return [count_equal("status", SUCCESS).alias("succeeded"), count_equal("status", FAILED).alias("failed")]
 
 

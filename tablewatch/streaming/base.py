@@ -2,19 +2,20 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewatch.functions import ColumnOrName
+from tablewatch.functions.clock import day_number
 from tablewatch.sources.schemas import LAYOUTS
 from tablewatch.sources.stored import StoredTable
 from tablewatch.sources.warehouse import Warehouse
 
 _BATCH_NOTE = "last_batch"
-_DAY, _MONTH = "stored_day", "stored_month"
+_DAY, _PERIOD = "stored_day", "stored_period"
+_PERIOD_DAYS = 28
 
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -36,33 +37,31 @@ def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
 
 
 class DailyLog:
-    """An append-only table of which a batch reads only the days it concerns.
+    """An append-only table of which a batch reads only the days it concerns, given as ``day_number``s.
 
-    Months are folders, and within a month Parquet's statistics skip the other days.
+    Periods of several weeks are folders, and within a period Parquet's statistics skip the other days.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, like: DataFrame, time: ColumnOrName):
-        self._time = time
-        self.table = warehouse.table("streams", name, partition_by=_MONTH)
+        self._day = day_number(time)
+        self.table = warehouse.table("streams", name, partition_by=_PERIOD)
         if not self.table.exists():
             self.table.create(self._dated(like).schema)
 
-    def days_of(self, rows: DataFrame) -> list[date]:
-        return [day for (day,) in rows.select(F.to_date(self._time)).distinct().collect()]
+    def days_of(self, rows: DataFrame) -> list[int]:
+        return [day for (day,) in rows.select(self._day).distinct().collect()]
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
         if days is None:
-            return self.table.read().drop(_DAY, _MONTH)
-        months = {day.replace(day=1).isoformat() for day in days}
-        rows = self.table.version().files.only(months).read(self.table.spark)
-        return rows.where(F.col(_DAY).isin(*days)).drop(_DAY, _MONTH)
+            return self.table.read().drop(_DAY, _PERIOD)
+        files = self.table.version().files.only({str(day // _PERIOD_DAYS) for day in days})
+        return files.read(self.table.spark).where(F.col(_DAY).isin(*days)).drop(_DAY, _PERIOD)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         append_batch(self.table, self._dated(rows), batch_id)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
-        day = F.to_date(self._time)
-        return rows.withColumns({_DAY: day, _MONTH: F.trunc(day, "month").cast("string")})
+        return rows.withColumns({_DAY: self._day, _PERIOD: F.floor(self._day / _PERIOD_DAYS).cast("string")})
 
 
 class StreamJob(ABC):

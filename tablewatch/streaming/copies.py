@@ -79,7 +79,7 @@ class CopyValidation(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if holds_batch(self.log.table, batch_id):
             return
-        nearby_days = {day + timedelta(days=shift) for day in self.log.days_of(batch) for shift in (-1, 0, 1)}
+        nearby_days = {day + shift for day in self.log.days_of(batch) for shift in (-1, 0, 1)}
         earlier = self.log.read(nearby_days)
         known = stack([earlier.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True))])
         self.log.append(_new_matches(known).select(*batch.columns).unionByName(batch), batch_id)

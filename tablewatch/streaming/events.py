@@ -1,12 +1,11 @@
 """The scheduler's at-least-once feed: each event exactly once, and how long events take to arrive."""
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.functions.clock import hour_start, seconds_between
+from tablewatch.functions.clock import day_number, hour_start, seconds_between
 from tablewatch.operators.joins import missing_from
 from tablewatch.sources.folder import no_rows
 from tablewatch.sources.warehouse import Warehouse
@@ -17,7 +16,7 @@ LATE_SECONDS = 3600
 _TIMING = ("event_id", "activity_type", "event_at", "enqueued_at")
 
 
-def _append_first_deliveries(log: DailyLog, events: DataFrame, days: Collection[date], batch_id: int) -> None:
+def _append_first_deliveries(log: DailyLog, events: DataFrame, days: Collection[int], batch_id: int) -> None:
     """A repeat has its original's ``event_at``, however late it comes, so only that day is searched."""
     if not holds_batch(log.table, batch_id):
         log.append(missing_from(events.distinct(), log.read(days), ["event_id"]), batch_id)
@@ -72,7 +71,7 @@ class ArrivalLag(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self.seen.days_of(batch)
         _append_first_deliveries(self.seen, batch, days, batch_id)
-        self.table.replace_where(F.to_date("window_start").isin(*days), hourly_lag(self.seen.read(days)))
+        self.table.replace_where(day_number("window_start").isin(*days), hourly_lag(self.seen.read(days)))
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -71,7 +71,7 @@ def test_older_changes_that_arrive_later_neither_overwrite_nor_revive(deliver, r
 
 
 def test_repeats_are_dropped_and_first_deliveries_kept_however_late(deliver, run):
-    ancient = datetime(2001, 1, 1)
+    ancient = datetime.min
     deliver("activity_events", event("a"), event("a"), event("old", ancient))
     run(jobs.follow_events)
     deliver("activity_events", event("A", NIGHT + timedelta(days=400)))
@@ -99,7 +99,7 @@ def test_hourly_metrics_take_in_late_rows_and_count_none_twice(deliver, run):
     ]
 
 
-def test_copies_and_checks_meet_whichever_comes_first_even_across_months(deliver, run):
+def test_copies_and_checks_meet_whichever_comes_first_even_across_midnight(deliver, run):
     deliver("copy_log", copy("waits"), copy("missed"), copy("failed", status="Failed"))
     deliver("validation_log", check("early", "comes late", NIGHT + 45 * MINUTE))
     first = run(jobs.follow_copy_validation)
