@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, fields
 from datetime import datetime
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,14 @@ from tablewatch.operators.joins import lookup
 from tablewatch.operators.ordering import numbered
 from tablewatch.sources.frames import local_frame
 from tablewatch.sources.schemas import LAYOUTS
+from tablewatch.sources.stored import Transform
 from tablewatch.sources.warehouse import Warehouse
 
 LAYOUT = LAYOUTS["table_config"]
 LOAD_ORDER = ("load_priority", "source_table", "table_id")
 
+Changes = Mapping[int, Mapping[str, object]]
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -35,7 +39,7 @@ class Entry:
     watermark_value: datetime | None
     is_active: bool
     load_priority: int
-    modified_at: datetime
+    last_reset: str | None = None
 
     @property
     def keys(self) -> list[str]:
@@ -65,8 +69,10 @@ class Registry:
 
     def entries(self, where: Column) -> list[Entry]:
         """The chosen registrations in load order. They are configuration: one small row per table."""
-        chosen = self.rows().where(where).select(*[column.name for column in fields(Entry)]).collect()
-        return [Entry(*row) for row in sorted(chosen, key=lambda row: [row[name] for name in LOAD_ORDER])]
+        columns = [column.name for column in fields(Entry) if column.name != "last_reset"]
+        chosen = sorted(self.rows().where(where).select(*columns).collect(), key=itemgetter(*LOAD_ORDER))
+        notes = self._table.version().notes
+        return [Entry(*row, notes.get(_reset_note(row.table_id))) for row in chosen]
 
     def register(
         self,
@@ -84,33 +90,47 @@ class Registry:
         if known := self.entries(is_source):
             return known[0]
         table_id = (self.rows().agg(F.max("table_id")).first()[0] or 0) + 1
-        entry = Entry(table_id, *source, *target, watermark_column, key_columns, watermark, True, priority, as_of)
-        row = vars(entry) | {"load_status": NOT_STARTED, "created_at": as_of}
-        self._table.replace(self.rows().unionByName(local_frame(self._spark, [row], LAYOUT)))
+        entry = Entry(table_id, *source, *target, watermark_column, key_columns, watermark, True, priority)
+        row = vars(entry) | {"load_status": NOT_STARTED, "created_at": as_of, "modified_at": as_of}
+        self._store(lambda rows: rows.unionByName(local_frame(self._spark, [row], LAYOUT)), {})
         return entry
 
-    def update(self, changes: Mapping[int, Mapping[str, object]], as_of: datetime) -> None:
+    def update(self, changes: Changes, as_of: datetime) -> None:
         """Store new values by ``table_id`` and column, in one write. All other cells stay as they are."""
-        edits = [
-            {"table_id": table_id, "changed": [*values, "modified_at"], "new": {**values, "modified_at": as_of}}
-            for table_id, values in changes.items()
-        ]
-        rows = self.rows()
-        if unknown := {name for edit in edits for name in edit["changed"]} - set(rows.columns):
-            raise ValueError(f"the registry has no columns {sorted(unknown)}")
-        edited = local_frame(self._spark, edits, f"table_id bigint, changed array<string>, new struct<{LAYOUT}>")
-        cells = [
-            F.when(F.array_contains("changed", name), F.col("new")[name]).otherwise(F.col(name)).alias(name)
-            for name in rows.columns
-        ]
-        self._table.replace(lookup(rows, edited, ["table_id"]).select(*cells))
+        self._store(lambda rows: _edited(rows, changes, as_of), {})
 
     def reset(self, entries: Iterable[Entry], as_of: datetime, to: datetime = BEGINNING) -> list[Entry]:
-        """Set watermarks back, so that the next load reads everything after ``to`` again."""
+        """Set watermarks back, so that the next load reads everything after ``to`` again.
+
+        The time is noted, so that a load can tell a watermark that was set back from one that was never moved.
+        """
         changes = {entry.table_id: {"watermark_value": to, "load_status": RESET} for entry in entries}
-        self.update(changes, as_of)
+        notes = {_reset_note(table_id): as_of.isoformat() for table_id in changes}
+        self._store(lambda rows: _edited(rows, changes, as_of), notes)
         return self.entries(F.col("table_id").isin(*changes))
 
+    def _store(self, change: Transform, notes: Mapping) -> None:
+        self._table.rewrite(lambda rows: rows, change, notes=notes)
+
+
+def _reset_note(table_id: int) -> str:
+    return f"last_reset_{table_id}"
+
+
+def _edited(rows: DataFrame, changes: Changes, as_of: datetime) -> DataFrame:
+    if unknown := {name for values in changes.values() for name in values} - set(rows.columns):
+        raise ValueError(f"the registry has no columns {sorted(unknown)}")
+    edits = [
+        {"table_id": table_id, "changed": [*values, "modified_at"], "new": {**values, "modified_at": as_of}}
+        for table_id, values in changes.items()
+    ]
+    layout = f"table_id bigint, changed array<string>, new struct<{LAYOUT}>"
+    cells = [
+        F.when(F.array_contains("changed", name), F.col("new")[name]).otherwise(F.col(name)).alias(name)
+        for name in rows.columns
+    ]
+    return lookup(rows, local_frame(rows.sparkSession, edits, layout), ["table_id"]).select(*cells)
+
 
 def load_queue(registry: DataFrame, as_of: datetime, rest_minutes: int = 30) -> DataFrame:
     """The active tables in load order, with where each load starts and whether it has rested long enough."""

@@ -207,17 +207,18 @@ def coverage(validation_log: DataFrame, copy_log: DataFrame, as_of: datetime, da
     )
 
 
-def scorecard(validation_log: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
+def scorecard(validation_log: DataFrame, as_of: datetime, days: int = 7, require_checksums: bool = True) -> DataFrame:
     """Grade each table on its recent row-count checks, their runs' checksums and the time since the last.
 
     Every pairing of a count with a checksum of its run weighs the same, and a count without any is one
-    pairing that fails on accuracy. Pairings are multiplied out from counts and never formed.
+    pairing, which fails on accuracy if checksums are required. Pairings are counted, and never formed.
     """
 
     def pairings(counts: str, checksums: Column) -> Column:
         return F.sum(F.col(counts).cast("decimal(13,0)") * checksums.cast("decimal(13,0)"))
 
     counted, summed = is_kind(ROWCOUNT) & within_days("checked_at", as_of, days), is_kind(CHECKSUM)
+    good_sums = F.when(F.bool_or(summed), F.count_if(summed & F.col("is_match")))
     runs = (
         validation_log.where(counted | summed)
         .groupBy("run_id", "table_name")
@@ -225,7 +226,7 @@ def scorecard(validation_log: DataFrame, as_of: datetime, days: int = 7) -> Data
             F.count_if(counted).alias("counts"),
             F.count_if(counted & F.col("is_match")).alias("good_counts"),
             F.greatest(F.count_if(summed), F.lit(1)).alias("sums"),
-            F.count_if(summed & F.col("is_match")).alias("good_sums"),
+            good_sums.otherwise(0 if require_checksums else 1).alias("good_sums"),
             F.max(F.when(counted, F.col("checked_at"))).alias("counted_at"),
         )
     )

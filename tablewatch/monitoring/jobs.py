@@ -172,9 +172,12 @@ def validation_coverage(spark: SparkSession, data_dir: str, *, as_of: datetime =
     return checks.coverage(table("validation_log"), table("copy_log"), as_of)
 
 
-def validation_scorecard(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def validation_scorecard(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, require_checksums: bool = True
+) -> DataFrame:
     """Grade each table on its recent row-count checks, its checksums and the time since the last check."""
-    return checks.scorecard(read_monitored(spark, data_dir, "validation_log"), as_of)
+    validation_log = read_monitored(spark, data_dir, "validation_log")
+    return checks.scorecard(validation_log, as_of, require_checksums=require_checksums)
 
 
 def registry_status(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:

@@ -44,7 +44,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge ``changes``, which are unique by key, into ``target``; ``merge_action`` says what befell a row.
+    """Merge ``changes``, which are unique by key, into ``target``; ``merge_action`` says what happened to a row.
 
     A change overwrites every target row with its key and is inserted if there is none. A key with a null
     in it matches nothing. Each side meets only the keys of the other, so the target is not shuffled while

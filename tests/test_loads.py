@@ -84,6 +84,22 @@ def test_a_stop_between_merge_and_watermark_doubles_nothing(spark, registry, ent
     assert state(registry, "watermark_value", "rows_loaded") == [(rows[-1][2], len(rows))]
 
 
+def test_a_failed_attempt_after_such_a_stop_does_not_make_the_next_one_double_rows(spark, registry, entry, target):
+    source = frame(spark, SCHEMA, (None, "keyless", day(2)))
+    load_table(entry(), source, target)
+    with pytest.raises(Exception, match="made to fail"):
+        load_and_record(registry, entry(), failing(source), target, day(3))
+    load_and_record(registry, entry(), source, target, day(4))
+    assert rows_of(target.rows(), "value") == [("keyless",), ("old",)]
+
+
+def test_a_reset_to_where_the_last_load_started_is_not_taken_for_a_stop(spark, registry, entry, target):
+    load_and_record(registry, entry(), frame(spark, SCHEMA, (1, "wrong", day(2))), target, day(3))
+    registry.reset([entry()], day(4), to=day(1))
+    load_and_record(registry, entry(), frame(spark, SCHEMA, (1, "corrected", day(2))), target, day(4))
+    assert rows_of(target.rows(), "value") == [("corrected",)]
+
+
 def test_a_repeated_key_refuses_the_merge_and_holds_the_watermark(spark, registry, entry, target):
     source = frame(spark, SCHEMA, (2, "a", day(2)), (2, "b", day(3)), (3, "fine", day(3)))
     with pytest.raises(RepeatedKeyError):

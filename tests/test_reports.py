@@ -125,6 +125,12 @@ def test_a_score_exactly_on_a_grade_limit_gets_that_grade(spark):
     assert rows_of(scorecard(log, AS_OF), "overall_score", "grade") == [(90.0, "🟢 Excellent")]
 
 
+def test_a_table_without_checksums_fails_on_accuracy_unless_they_are_optional(spark):
+    log = table(spark, "validation_log", {"check_type": "rowcount", "checked_at": AS_OF, "is_match": True})
+    assert rows_of(scorecard(log, AS_OF), "accuracy", "overall_score") == [(0.0, 60.0)]
+    assert rows_of(scorecard(log, AS_OF, require_checksums=False), "accuracy", "overall_score") == [(100.0, 100.0)]
+
+
 def test_new_quality_rules_need_only_a_file(spark, tmp_path):
     known = {"flag": "known", "table": "customers", "on": {"customer": "id"}}
     configured = [
