@@ -48,8 +48,7 @@ class ControlLog:
         self.name = name
         self.schema = control_schema(name)
         self.table = warehouse.table("control", name)
-        if not self.table.exists():
-            self.clear()
+        self.table.create_if_missing(self.schema)
 
     def clear(self) -> None:
         self.table.create(self.schema)

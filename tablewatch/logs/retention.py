@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.functions.clock import within_days
+from tablewatch.functions.numbers import is_true
 from tablewatch.operators.joins import missing_from
 from tablewatch.operators.stacking import stack
 from tablewatch.sources.filesystem import FileSystem
@@ -35,11 +36,16 @@ class RetainedLog:
         A run that stopped in between has left rows in both places. They are not archived a second time.
         """
         is_old = ~within_days(self.time_column, as_of, days)
-        unarchived = self.active.read().where(is_old)
-        if archives := self.archives():
-            unarchived = missing_from(unarchived, stack(archives.values()), [self.id_column])
-        self.warehouse.table("archive", self.name, f"{as_of:%Y%m}").append(unarchived)
-        self.active.replace_where(is_old)
+
+        def move_out(rows: DataFrame) -> DataFrame:
+            old = rows.where(is_old)
+            if archives := self.archives():
+                old = missing_from(old, stack(archives.values()), [self.id_column])
+            self.warehouse.table("archive", self.name, f"{as_of:%Y%m}").append(old)
+            return rows.where(~is_true(is_old))
+
+        # Archiving within the rewrite means that no row can be appended in between and removed unarchived.
+        self.active.rewrite(lambda rows: rows.where(is_old), move_out)
 
     def whereabouts(self) -> DataFrame:
         """Every row of the log, and whether it is active or in which archive folder."""

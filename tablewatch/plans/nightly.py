@@ -53,17 +53,21 @@ def _item(table: str | None, status: str, rows: int | None = None, detail: str |
 
 
 class NightlyRun:
-    """One night's run. Its journal, which lists what each finished stage did, is kept under the ``run_id``."""
+    """One night's run. Its journal, which lists what each finished stage did, is kept under the ``run_id``.
+
+    A run that is resumed keeps the ``as_of`` it began with, and so its bronze folder, even on a later day.
+    """
 
     def __init__(self, warehouse: Warehouse, source: Source, run_id: str, as_of: datetime):
         self._warehouse = warehouse
         self._source = source
         self._run_id = run_id
-        self._as_of = as_of
+        self._journal = VersionFiles(warehouse.spark, warehouse.path("runs", run_id))
+        _, state = self._journal.latest()
+        self._as_of = datetime.fromisoformat(state["as_of"]) if state else as_of
         self._bronze = BronzeStore(warehouse)
-        self._copies = self._bronze.source(as_of.date())
+        self._copies = self._bronze.source(self._as_of.date())
         self._ledger = warehouse.table("history", "ledger_lines", initial=source("ledger_lines"))
-        self._journal = VersionFiles(warehouse.spark, warehouse.path("runs", run_id))
 
     def run(self) -> None:
         """Run the stages that have not finished. A stage that stops is noted in the journal, and raises."""
@@ -87,10 +91,9 @@ class NightlyRun:
                 if name == "gate" and isinstance(error, RunStopped):
                     # The same copies would fail again, so the next attempt makes new ones.
                     del finished["snapshot"]
-                stopped = {name: [_item(None, STOPPED, detail=error_text(error))]}
-                self._journal.publish(number + 1, {"finished": finished, "stopped": stopped})
+                self._record(number + 1, finished, stopped={name: [_item(None, STOPPED, detail=error_text(error))]})
                 raise
-            self._journal.publish(number + 1, {"finished": finished | {name: items}})
+            self._record(number + 1, finished | {name: items}, stopped={})
 
     def report(self) -> DataFrame:
         """One row per finished stage and table, and one for the stage that stopped the run, if any did."""
@@ -103,6 +106,9 @@ class NightlyRun:
         ]
         return local_frame(self._warehouse.spark, rows, _REPORT)
 
+    def _record(self, number: int, finished: dict, stopped: dict) -> None:
+        self._journal.publish(number, {"as_of": self._as_of.isoformat(), "finished": finished, "stopped": stopped})
+
     def _history_table(self, name: str) -> DataFrame:
         return self._ledger.read() if name == "ledger_lines" else self._source(name)
 

@@ -169,7 +169,8 @@ class Dataset:
         before = rows.partitions
 
         if refresh_type != CALCULATE:
-            rows = FileSet(rows.root, fact.rows.schema) if names is None else rows.minus(rows.only(names))
+            kept = rows.minus(rows.only(names))
+            rows = kept if kept.paths else FileSet(rows.root, fact.rows.schema)
         if refresh_type not in (CALCULATE, CLEAR_VALUES):
             rows = rows.plus(FileSet.write(fact.rows.where(chosen), rows.root, PARTITION))
         if refresh_type != DATA_ONLY:

@@ -173,6 +173,13 @@ class StoredTable:
         """Start again as an empty, readable table."""
         self._publish(self.version(), FileSet(self.path, schema), {})
 
+    def create_if_missing(self, schema: StructType) -> None:
+        """Make the table readable, without ever emptying one that another job has just made."""
+        base = self.version()
+        if not base.number:
+            with suppress(FileExistsError):
+                self._publish(base, FileSet(self.path, schema), {})
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of everything stored, and return them as stored."""
         base, written = self.version(), self._write(rows)
@@ -213,17 +220,13 @@ class StoredTable:
             rows = touched.read(self.spark)
         self._publish(base, spared.plus(self._write(change(rows))), {**base.notes, **notes})
 
-    def replace_where(self, condition: Column, rows: DataFrame | None = None) -> None:
-        """Take out the rows that meet ``condition``, and put ``rows`` in if any are given."""
-
-        def change(held: DataFrame) -> DataFrame:
-            others = held.where(~condition.eqNullSafe(True))
-            return others if rows is None else others.unionByName(rows)
-
-        if self.exists():
-            self.rewrite(lambda held: held.where(condition), change)
-        elif rows is not None:
+    def replace_where(self, condition: Column, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of those that meet ``condition``."""
+        if not self.exists():
             self.replace(rows)
+            return
+        others = ~condition.eqNullSafe(True)
+        self.rewrite(lambda held: held.where(condition), lambda held: held.where(others).unionByName(rows))
 
     def compact(self) -> None:
         """Rewrite the same rows as fewer and larger files, after many small appends or merges."""

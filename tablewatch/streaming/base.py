@@ -45,8 +45,7 @@ class DailyLog:
     def __init__(self, warehouse: Warehouse, name: str, like: DataFrame, time: ColumnOrName):
         self._day = day_number(time)
         self.table = warehouse.table("streams", name, partition_by=_PERIOD)
-        if not self.table.exists():
-            self.table.create(self._dated(like).schema)
+        self.table.create_if_missing(self._dated(like).schema)
 
     def days_of(self, rows: DataFrame) -> list[int]:
         return [day for (day,) in rows.select(self._day).distinct().collect()]
@@ -65,7 +64,10 @@ class DailyLog:
 
 
 class StreamJob(ABC):
-    """A stream whose batches change a stored table. Its checkpoint lies in the same warehouse."""
+    """A stream whose batches change a stored table.
+
+    The table and the checkpoint both count batches, so neither may be kept without the other.
+    """
 
     name: str
     output_mode = "append"

@@ -1,4 +1,5 @@
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -80,6 +81,20 @@ def test_retention_that_stops_halfway_neither_loses_nor_doubles_rows(spark, ware
     assert retained.archives()["202512"].columns == rows.columns
 
 
+def test_an_old_row_appended_during_retention_is_not_lost(spark, warehouse):
+    active = warehouse.table("copies", initial=table(spark, "copy_log", copy("old", 91)))
+    retained = RetainedLog(warehouse, "copies", active, "log_id", "created_at")
+
+    def append_meanwhile():
+        active.append(table(spark, "copy_log", copy("straggler", 99)))
+        return {}
+
+    with patch.object(RetainedLog, "archives", side_effect=append_meanwhile), pytest.raises(FileExistsError):
+        retained.retain(AS_OF, 90)
+    retained.retain(AS_OF, 90)
+    assert rows_of(retained.whereabouts(), "entry_id", "stored_in") == [("old", "archive"), ("straggler", "archive")]
+
+
 def test_control_tables_can_be_retained_too(spark, sample_dir, warehouse):
     log = ControlLog(warehouse, "copy_activity")
     log.append(table(spark, "copy_log", copy("old", 8), copy("new", 6)))

@@ -75,6 +75,15 @@ def test_automatic_refresh_notices_changes_that_leave_the_totals_as_they_were(da
     assert doubled.refresh(automatic).refreshed == {"a": {"2025Q3"}}
 
 
+def test_automatic_refresh_settles_after_a_column_is_dropped(spark, warehouse):
+    def refresh(hours):
+        facts = {"a": finance.hours_by_quarter(hours)}
+        return Dataset(warehouse, "finance", facts).refresh(Request({"a": []}, "automatic")).refreshed["a"]
+
+    wide = frame(spark, "trans_date date, qty int, note string", (Q1, 1, "x"))
+    assert [refresh(wide), refresh(wide.drop("note")), refresh(wide.drop("note"))] == [{"2025Q1"}, {"2025Q1"}, set()]
+
+
 def test_a_transactional_request_changes_nothing_in_any_table_if_a_part_fails(dataset):
     finances = dataset((Q1, 2), (Q2, 2), qty=unbuildable_in(Q2))
     assert not finances.refresh(Request({"a": ["2025Q1", "bad"]})).succeeded

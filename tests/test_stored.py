@@ -73,9 +73,9 @@ def test_a_rewrite_touches_only_the_files_that_hold_affected_rows(spark, warehou
     for start in (0, 10, 20):
         table.append(spark.range(start, start + 10, numPartitions=1).withColumn("part", F.lit("a b%/æ+")))
     before = set(table.read().inputFiles())
-    table.replace_where(F.col("id") == 12)
+    table.replace_where(F.col("id") == 12, table.read().limit(0))
     assert len(before & set(table.read().inputFiles())) == 2
-    table.replace_where(F.col("id") == 3)
+    table.replace_where(F.col("id") == 3, table.read().limit(0))
     assert len(before & set(table.read().inputFiles())) == 1
     stored = table.version().files.only(["a b%/æ+"] if partition_by else None).read(spark)
     assert rows_of(stored, "id") == [(number,) for number in range(30) if number not in (3, 12)]
