@@ -102,8 +102,9 @@ def test_names_cannot_lead_out_of_their_folder(name):
         child_path("/lake", name)
 
 
-def test_scratch_folders_lie_in_the_shared_folder_which_a_cluster_must_name(spark):
-    assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_folders_lie_in_the_shared_folder_which_a_cluster_must_name():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(cluster, "x")
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert new_folder(cluster, "x").startswith("hdfs:///shared/tablewatch/x-")
