@@ -134,7 +134,7 @@ def _hot_keys(keys: DataFrame) -> DataFrame | None:
         return None
     fraction = min(1.0, _SAMPLED_PER_TASK / task_rows(spark))
     lanes = F.ceil(F.count("*") / (fraction * task_rows(spark))).alias(_LANES)
-    hot = keys.sample(fraction, seed=0).groupBy(*keys.columns).agg(lanes).where(F.col(_LANES) > 1)
+    hot = keys.sample(fraction=fraction, seed=0).groupBy(*keys.columns).agg(lanes).where(F.col(_LANES) > 1)
     # Fetched once, so that both sides of the join go by the very same list.
     hottest = hot.orderBy(F.desc(_LANES)).limit(_MOST_HOT_KEYS).toArrow()
     return F.broadcast(spark.createDataFrame(hottest, hot.schema)) if hottest.num_rows else None
