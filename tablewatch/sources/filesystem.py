@@ -28,6 +28,10 @@ class FileSystem:
     def _path(self, relative: str):
         return self._hadoop_path(f"{self._root}/{relative}")
 
+    def uri(self) -> str:
+        """The root with its scheme and authority, percent-encoded, as other libraries need it."""
+        return self._files.makeQualified(self._hadoop_path(self._root)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
