@@ -1,14 +1,14 @@
 """Byte-pair encoding and decoding with a published vocabulary, in one pass and without a shuffle.
 
-The merges of a word are ordered by a segment tree over the ranks of its adjacent pairs. Its root is the leftmost
-pair of the lowest rank, and a merge changes three leaves, so a word of n symbols costs n log n however long it is.
-The vocabulary file also says how text is normalised and cut into words; the ``tokenizers`` library does just that.
+The vocabulary file says how text is normalised and cut into words, and the ``tokenizers`` library does just that.
+The words are merged by the segment trees of ``merge_trees``, each distinct one once per task.
 """
 
 import json
 import re
 from array import array
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, filterfalse, groupby
 from pathlib import Path
 
 import numpy as np
@@ -17,52 +17,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tablewatch.llm.batches import as_lists, map_slices, map_texts
 from tablewatch.llm.columns import ROW, packed, unpacked
+from tablewatch.llm.merge_trees import GAP, MergeTable, merge_symbols
 
-Merges = Mapping[tuple[int, int], tuple[int, int]]
-
-_NO_MERGE = (1 << 30, -1)
 # The characters that Unicode calls white space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No token reaches from a word into the white space after it, so such chunks can be encoded apart and remembered.
 _CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-_REMEMBERED_CHARACTERS = 4_000_000
-
-
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
-    """Apply ``merges``, which give the rank and result of a pair, lowest rank first and leftmost on a tie."""
-    count = len(symbols)
-    if count < 2:
-        return symbols
-    # Leaf i holds rank * count + i for the pair that begins at symbol i, and a node the least of its two children.
-    never = _NO_MERGE[0] * count
-    symbols = [*symbols, None]
-    tree = [never] * count + [merges.get((symbols[i], symbols[i + 1]), _NO_MERGE)[0] * count + i for i in range(count)]
-    for node in range(count - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-    following, preceding = list(range(1, count + 2)), list(range(-1, count))
-
-    while tree[1] < never:
-        left = tree[1] % count
-        right = following[left]
-        symbols[left], symbols[right] = merges[symbols[left], symbols[right]][1], None
-        following[left] = following[right]
-        preceding[following[left]] = left
-        for changed in (right, left, preceding[left]) if left else (right, left):
-            node = count + changed
-            least = merges.get((symbols[changed], symbols[following[changed]]), _NO_MERGE)[0] * count + changed
-            while node and tree[node] != least:
-                tree[node] = least
-                if tree[node ^ 1] < least:
-                    least = tree[node ^ 1]
-                node >>= 1
-    return [symbol for symbol in symbols if symbol is not None]
+# A task forgets its chunks when they have grown this long in all, which bounds its memory.
+_REMEMBERED_CHARACTERS = 5_000_000
+# Longer words are too rare to take their steps together, and are merged one by one.
+_SHORT_WORD = 64
 
 
 class Vocabulary:
-    """A BPE vocabulary in the JSON format of ``tokenizers``. The file is read once, where the job is submitted.
+    """A byte-level BPE vocabulary in the JSON format of ``tokenizers``. The file is read once, where the job is submitted.
 
     Its tokens must not span words, and settings that the encoder does not implement are refused.
     """
@@ -73,19 +45,25 @@ class Vocabulary:
         _require_supported(saved)
         model, steps = saved["model"], Tokenizer.from_str(source)
         self._normalizer, self._splitter, self._decoder = steps.normalizer, steps.pre_tokenizer, steps.decoder
-        self._ids = ids = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
+        ids, alphabet = model["vocab"], ByteLevel.alphabet()
+        self._inner_ids, self._final_ids = np.full((2, ord(max(alphabet)) + 1), GAP)
+        for symbol in alphabet:
+            self._inner_ids[ord(symbol)] = ids[symbol]
+            self._final_ids[ord(symbol)] = ids[symbol + (model.get("end_of_word_suffix") or "")]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self._table = MergeTable(self._merges)
         self._added = {token["content"]: token["id"] for token in saved["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         names = {number: name for name, number in (ids | self._added).items()}
         self._tokens = pa.array([names.get(number) for number in range(max(names) + 1)], pa.string())
-        self._chunks, self._words = _Memo(self._encode_chunk), _Memo(self._encode_word)
+        self._forget()
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        encoded = list(map(self._encode_text, texts))
+        chunked = list(map(self._chunks_of, texts))
+        self._learn(chain.from_iterable(chunked))
+        encoded = [b"".join(map(self._chunks.__getitem__, chunks)) for chunks in chunked]
         return as_lists(np.frombuffer(b"".join(encoded), np.int32), [len(ids) // 4 for ids in encoded])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -94,20 +72,41 @@ class Vocabulary:
             return pc.binary_join(tokens, " ")
         return pa.array(map(self._decoder.decode, tokens.to_pylist()), pa.string())
 
-    def _encode_text(self, text: str) -> bytes:
-        parts = self._added_pattern.split(text)
-        parts[::2] = [b"".join(map(self._chunks.__getitem__, _CHUNK.findall(plain))) for plain in parts[::2]]
-        parts[1::2] = [array("i", [self._added[token]]).tobytes() for token in parts[1::2]]
-        return b"".join(parts)
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        if self._normalizer is not None:
-            chunk = self._normalizer.normalize_str(chunk)
-        return b"".join([self._words[word] for word, _ in self._splitter.pre_tokenize_str(chunk)])
-
-    def _encode_word(self, word: str) -> bytes:
-        symbols = [self._ids[name] for name in (*word[:-1], word[-1] + self._word_end) if name in self._ids]
-        return array("i", merge_symbols(symbols, self._merges)).tobytes()
+    def _chunks_of(self, text: str) -> list[str]:
+        first, *rest = self._added_pattern.split(text)
+        chunks = _CHUNK.findall(first)
+        for added, plain in zip(rest[::2], rest[1::2]):
+            chunks += [added, *_CHUNK.findall(plain)]
+        return chunks
+
+    def _forget(self) -> None:
+        self._chunks = {token: array("i", [number]).tobytes() for token, number in self._added.items()}
+        self._words, self._remembered = {}, 0
+
+    def _learn(self, chunks: Iterable[str]) -> None:
+        """Work out the packed ids of those chunks, and of those words in them, that are not yet known."""
+        if self._remembered > _REMEMBERED_CHARACTERS:
+            self._forget()
+        new = list(set(filterfalse(self._chunks.__contains__, chunks)))
+        normalised = new if self._normalizer is None else map(self._normalizer.normalize_str, new)
+        split = [tuple([word for word, _ in words]) for words in map(self._splitter.pre_tokenize_str, normalised)]
+        self._words.update(self._merged(set(filterfalse(self._words.__contains__, chain.from_iterable(split)))))
+        self._chunks.update(zip(new, [b"".join(map(self._words.__getitem__, words)) for words in split]))
+        self._remembered += sum(map(len, new))
+
+    def _merged(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        for width, group in groupby(sorted(words, key=len), lambda word: 1 << len(word).bit_length()):
+            alike = list(group)
+            points = np.array(alike, f"U{width}").view(np.uint32).reshape(-1, width)
+            symbols, last = self._inner_ids[points], (np.arange(len(alike)), np.count_nonzero(points, axis=1) - 1)
+            symbols[last] = self._final_ids[points[last]]
+            if width > _SHORT_WORD:
+                merged = (merge_symbols(row[row != GAP].tolist(), self._merges) for row in symbols)
+                yield from zip(alike, (array("i", ids).tobytes() for ids in merged))
+            else:
+                merged = self._table.merge_rows(symbols).astype(np.int32)
+                ids, ends = merged[merged != GAP].tobytes(), (4 * (merged != GAP).sum(axis=1).cumsum()).tolist()
+                yield from zip(alike, map(ids.__getitem__, map(slice, [0, *ends], ends)))
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -138,22 +137,6 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return unpacked(docs.select(packed(), coded.alias("coded")).select(ROW, F.col("coded.*")), "token_ids", "decoded")
 
 
-class _Memo(dict):
-    """Results by argument. It starts afresh when its keys grow too long in all, which bounds a task's memory."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self._compute, self._characters = compute, 0
-
-    def __missing__(self, key: str) -> bytes:
-        self._characters += len(key)
-        if self._characters > _REMEMBERED_CHARACTERS:
-            self.clear()
-            self._characters = len(key)
-        self[key] = result = self._compute(key)
-        return result
-
-
 def _require_supported(saved: dict) -> None:
     model = saved["model"]
     settings = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -164,7 +147,8 @@ def _require_supported(saved: dict) -> None:
         *({model["type"]} - {"BPE"}),
         *(setting for setting in settings if model.get(setting)),
         *(flag for token in saved["added_tokens"] for flag in flags if token.get(flag)),
-        *({step["type"] for step in steps} - {"ByteLevel", "Split", "Whitespace", "WhitespaceSplit"}),
+        *({step["type"] for step in steps[:-1]} - {"Split", "Whitespace", "WhitespaceSplit"}),
+        *({steps[-1]["type"]} - {"ByteLevel"}),
         *("a split that keeps white space" for step in steps if step.get("behavior", "Removed") != "Removed"),
         *("add_prefix_space" for step in steps if step.get("add_prefix_space")),
     }

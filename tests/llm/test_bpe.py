@@ -3,12 +3,14 @@ import os
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tablewatch.llm.bpe import Vocabulary, decode_documents, encode_and_decode, encode_documents, merge_symbols
+from tablewatch.llm.bpe import Vocabulary, decode_documents, encode_and_decode, encode_documents
+from tablewatch.llm.merge_trees import GAP, MergeTable, merge_symbols
 from tests.llm.support import odd_rows
 
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -38,7 +40,11 @@ SYMBOL = st.integers(0, 3)
 @settings(max_examples=500)
 @given(st.lists(SYMBOL, max_size=40), st.dictionaries(st.tuples(SYMBOL, SYMBOL), st.tuples(st.integers(0, 5), SYMBOL)))
 def test_the_tree_merges_in_the_order_of_a_plain_scan(symbols, merges):
-    assert merge_symbols(symbols, merges) == merged_by_scanning(symbols, merges)
+    words = [symbols, symbols[::-1], symbols[:3]]
+    expected = [merged_by_scanning(word, merges) for word in words]
+    assert [merge_symbols(word, merges) for word in words] == expected
+    rows = MergeTable(merges).merge_rows(np.array([word + [GAP] * (64 - len(word)) for word in words]))
+    assert [row[row != GAP].tolist() for row in rows] == expected
 
 
 @pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
