@@ -113,8 +113,10 @@ def read_records(selection: DataFrame, *, max_gap: int = 64 << 10) -> DataFrame:
                         member = fetched[place["offset"] - start : _end(place) - start]
                         yield parse_record(gzip.decompress(member)) | place
 
-    sections = selection.select("file", "offset", "length").repartition("file", F.expr(f"offset div {_SECTION_BYTES}"))
-    ordered = sections.sortWithinPartitions("file", "offset")
+    # A place is tiny beside the record it stands for, so Spark must not size these tasks by what they are sent.
+    readers = int(selection.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places, section = selection.select("file", "offset", "length"), F.floor(F.col("offset") / _SECTION_BYTES)
+    ordered = places.repartition(readers, "file", section).sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(lambda batches: _batched(read(batches), _RECORDS), from_arrow_schema(_RECORDS))
 
 
