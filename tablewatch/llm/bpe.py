@@ -34,7 +34,7 @@ _SHORT_WORD = 64
 
 
 class Vocabulary:
-    """A byte-level BPE vocabulary in the JSON format of ``tokenizers``. The file is read once, where the job is submitted.
+    """A byte-level BPE vocabulary in the JSON format of ``tokenizers``, read once where the job is submitted.
 
     Its tokens must not span words, and settings that the encoder does not implement are refused.
     """

@@ -169,11 +169,12 @@ def _rare_shingle_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return as_lists(np.concatenate(sets).view(np.int64), list(map(len, sets)))
 
     sets = texts.select("node", map_texts(hashed, "text", "array<long>").alias("shingles"))
-    held = sets.select("node", F.size("shingles").cast("long").alias("size"), F.explode_outer("shingles").alias("bucket"))
+    size = F.size("shingles").cast("long").alias("size")
+    held = sets.select("node", size, F.explode_outer("shingles").alias("bucket"))
     shared = materialize(held.groupBy("bucket").count().where("count > 1"), "shared")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"]
     ordered = held.join(shared, "bucket").groupBy("node", "size").agg(by_rarity.alias("shared"))
-    placed = ordered.select("node", "size", F.size("shared").alias("n"), F.posexplode("shared").alias("place", "bucket"))
+    placed = ordered.select("*", F.size("shared").alias("n"), F.posexplode("shared").alias("place", "bucket"))
     overlap, percent = (F.col("n") - F.col("place")).cast("long"), similarity.percent
     reach = F.floor(overlap * (100 + percent) / percent) - F.col("size")
     return placed.where(100 * overlap >= percent * F.col("size")).select("bucket", "node", "size", reach.alias("reach"))

@@ -49,7 +49,8 @@ def test_held_out_toxicity_labels_are_predicted(spark, large_dir):
 
 
 def test_held_out_languages_are_predicted(spark, medium_dir):
-    found = jobs.document_languages(spark, medium_dir).where("held_out").join(corpus.documents(spark, medium_dir), "doc_id")
+    held_out = jobs.document_languages(spark, medium_dir).where("held_out")
+    found = held_out.join(corpus.documents(spark, medium_dir), "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 

@@ -22,7 +22,8 @@ def speak(language, count, seed):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, speak(language, 80, n), language) for n in range(40) for language in SYLLABLES]
-    return fit_languages(frame(spark, [*rows, (None, "kaki", None), (1, None, "xx"), (2, "123", "yy")]), max_passages=50)
+    unusable = [(None, "kaki", None), (1, None, "xx"), (2, "123", "yy")]
+    return fit_languages(frame(spark, rows + unusable), max_passages=50)
 
 
 def test_forward_backward_equals_a_sum_over_all_labellings():
@@ -71,7 +72,10 @@ def test_odd_rows(odd_docs):
     found = identify_languages(odd_docs, fit_languages(odd_docs, max_passages=20))
     assert bag(found, "doc_id", "found") == bag(odd_docs, "doc_id", "found")
     for text, language, score in found.select("text", "lang_pred", "score").collect():
-        assert (language in ("en", "de") and 0.5 <= score <= 1) if (text or "").strip() else (language, score) == ("und", 0)
+        if (text or "").strip():
+            assert language in ("en", "de") and 0.5 <= score <= 1
+        else:
+            assert (language, score) == ("und", 0)
 
 
 def test_texts_without_letters_and_a_model_without_languages(spark, model, no_docs):

@@ -63,7 +63,8 @@ def test_seeds_teach_patterns_and_what_those_find_teaches_more(spark):
 
 def test_given_seeds_bring_in_a_new_kind(spark):
     texts = [f"{prose(n, 2)} staff badge EMP-{1000 + n}. {prose(-n, 2)}" for n in range(14)] + ["part EMP-9999"]
-    seeds = frame(spark, [("badge", f"EMP-{1000 + n}") for n in range(12)] + [(None, None)], "kind string, value string")
+    badges = [("badge", f"EMP-{1000 + n}") for n in range(12)]
+    seeds = frame(spark, [*badges, (None, None)], "kind string, value string")
     found = quoted(find_personal_data(numbered_texts(spark, texts), seeds=seeds), texts)
     assert found == {("badge", f"EMP-{1000 + n}") for n in range(14)}
 

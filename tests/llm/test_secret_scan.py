@@ -34,7 +34,8 @@ def searched_in_full(text):
 
 def test_the_prefilter_finds_what_a_full_search_finds(spark):
     pieces = ["token", "TOKEN=", "secre", "api_key", "ApiKey: ", "passwd", "password = '", "ſecret=", "toKen="]
-    pieces += ["=", " ", '"', ":", "AKIA", "akia", "ABCDEF123456", "0123456789abcdef", "f" * 15, "😀", "é", "x.y-z", "\n"]
+    pieces += ["=", " ", '"', ":", "AKIA", "akia", "ABCDEF123456", "0123456789abcdef", "f" * 15]
+    pieces += ["😀", "é", "x.y-z", "\n"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(1500)]
     expected = list(map(searched_in_full, texts))
