@@ -1,64 +1,62 @@
 """Find unusual copies without labels, by how far they lie in the tails of what the log has seen.
 
 The method follows ECOD (Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative
-Distribution Functions", 2022). The model is a histogram per signal: one aggregation learns it from every
-row, it needs no random numbers, and its size depends on the range of the values and not on their number.
+Distribution Functions", 2022). The model is a list of exact quantiles per signal, ever closer towards both tails.
+It is learned from every row, needs no random numbers, and grows only with the logarithm of their number.
 """
 
 import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.monitoring.baselines import METRICS
-from tablewatch.operators.joins import lookup
 from tablewatch.operators.ordering import numbered
-from tablewatch.sources.scratch import materialize
 
-# Bins per unit of the logarithmic scale: neighbouring bins differ by about a thousandth.
-_RESOLUTION = 1024
+# From one quantile to the next, the tail beyond it grows by this factor.
+_TAIL_GROWTH = 1.25
 
 
-def _signal_bins() -> dict[str, Column]:
+def _signals() -> dict[str, Column]:
     """The three metrics, and the row width they imply, which is odd when they do not fit together."""
     rows, speed, seconds = (F.col(name).cast("double") for name in METRICS)
     signals = dict(zip(METRICS, (rows, speed, seconds)))
     signals["bytes_per_row"] = speed * seconds * 2**20 / F.greatest(rows, F.lit(1.0))
-    return {name: F.floor(F.nanvl(F.asinh(value), F.lit(math.inf)) * _RESOLUTION) for name, value in signals.items()}
+    return {name: F.nanvl(value, F.lit(math.inf)) for name, value in signals.items()}
 
 
 @dataclass(frozen=True)
 class TailModel:
-    """For each ``signal`` and ``bin``, its ``rarity``: one copy in so many is at least that extreme."""
+    """For each signal, its ``edges``: the values at the given ``ranks`` among the copies seen, counted from 1."""
 
-    rarities: DataFrame
+    edges: dict[str, list[float]]
+    ranks: list[int]
     copies_seen: int
 
     @classmethod
     def fit(cls, copies: DataFrame) -> "TailModel":
-        bins = _signal_bins()
-        binned = copies.select(*[value.alias(name) for name, value in bins.items()])
-        histogram = binned.unpivot([], list(bins), "signal", "bin").groupBy("signal", "bin").count()
-        signal = Window.partitionBy("signal")
-        total, up_to = F.sum("count").over(signal), F.sum("count").over(signal.orderBy("bin"))
-        tail = F.least(up_to, total - up_to + F.col("count"))
-        seen = Observation()
-        rarities = histogram.withColumn("rarity", total / tail).observe(seen, F.sum("count").alias("values"))
-        return cls(materialize(rarities, "tail-model"), (seen.get["values"] or 0) // len(bins))
+        signals, count = _signals(), copies.count()
+        tails = {int(_TAIL_GROWTH**step) for step in range(math.ceil(math.log(count / 2 + 1, _TAIL_GROWTH)))}
+        ranks = sorted(tails | {count + 1 - tail for tail in tails})
+        values = copies.select(F.posexplode(F.array(*signals.values())).alias("signal", "value"))
+        ranked = numbered(values, ["signal", "value"], "position")
+        found = sorted(ranked.where((F.col("position") - F.col("signal").cast("bigint") * count).isin(ranks)).collect())
+        edges = {name: [row.value for row in found if row.signal == number] for number, name in enumerate(signals)}
+        return cls(edges, ranks, count)
 
     def score(self, copies: DataFrame) -> DataFrame:
-        """Add ``anomaly_score``, the logarithm of the summed rarities, so one extreme signal is enough.
+        """Add ``anomaly_score``, the logarithm of the summed rarities, so one extreme signal is enough."""
+        rarities = [self._rarity(value, self.edges[name]) for name, value in _signals().items()]
+        return copies.withColumn("anomaly_score", F.log(sum(rarities)))
 
-        A value in a bin that the model never saw is rarer than any that it did.
-        """
-        bins, scored = _signal_bins(), copies
-        for name, value in bins.items():
-            known = self.rarities.where(F.col("signal") == name).select("bin", F.col("rarity").alias(f"_{name}"))
-            scored = lookup(scored.withColumn("bin", value), known, ["bin"])
-        rarity = sum(F.coalesce(f"_{name}", F.lit(self.copies_seen + 1.0)) for name in bins)
-        return scored.select(*copies.columns, F.log(rarity).alias("anomaly_score"))
+    def _rarity(self, value: Column, edges: list[float]) -> Column:
+        """One copy in so many is at least this extreme. A value beyond all that were seen is rarer than any."""
+        limits, ranks = F.lit(edges).cast("array<double>"), F.lit([0, *self.ranks, self.copies_seen + 1])
+        at_least = self.copies_seen - ranks[F.size(F.filter(limits, lambda edge: edge < value))]
+        at_most = ranks[F.size(F.filter(limits, lambda edge: edge <= value)) + 1] - 1
+        return (self.copies_seen + 1) / F.greatest(F.least(at_least, at_most), F.lit(0.5))
 
 
 def unusual_copies(copy_log: DataFrame, share: Fraction = Fraction(1, 10)) -> DataFrame:

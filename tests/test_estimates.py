@@ -105,6 +105,13 @@ def test_the_extremes_of_every_metric_are_flagged_whatever_the_row_order(spark,
     assert rows_of(unusual_copies(log.repartition(5))) == rows_of(result)
 
 
+def test_the_extremes_of_a_narrow_range_are_flagged(spark):
+    chance = random.Random(6)
+    metrics = [(100_000_000 + number, chance.uniform(1, 100), chance.randrange(1, 1000)) for number in range(5000)]
+    greatest = unusual_copies(copies(spark, *metrics)).where("rows_copied >= 100004995")
+    assert rows_of(greatest, "is_anomaly") == [(True,)] * 5
+
+
 def test_ordinary_metrics_that_do_not_fit_together_are_unusual(spark):
     chance = random.Random(5)
     usual = [(chance.uniform(1, 100), chance.randrange(1, 100)) for _ in range(500)]
