@@ -48,6 +48,12 @@ class FileSystem:
         """The bytes of a file, or of everything in a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def move(self, path: str, to: str) -> None:
+        """Give a file or folder a new, unused path."""
+        self._files.mkdirs(self._path(to).getParent())
+        if self.exists(to) or not self._files.rename(self._path(path), self._path(to)):
+            raise OSError(f"{self._root}/{path} could not be moved to {to}")
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

@@ -55,6 +55,24 @@ def checksum_gate(
     return gates.check_sums(warehouse, source, bronze, columns, run_id, as_of, tolerance).conclude(strict)
 
 
+def stored_layers_validation(
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    silver_dir: str,
+    gold_dir: str,
+    tables: Sequence[str],
+    as_of: datetime,
+    snapshot_date: str = "",
+    run_id: str = MANUAL_RUN,
+) -> DataFrame:
+    """Compare and log the row counts of a day's bronze snapshots and the tables in a silver and a gold folder."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    bronze = BronzeStore(warehouse).source(snapshot_day(snapshot_date, as_of))
+    silver, gold = folder_source(spark, silver_dir), folder_source(spark, gold_dir)
+    return layers.log_layer_counts(warehouse, layers.stored_layer_counts(bronze, silver, gold, tables), run_id, as_of)
+
+
 def medallion_validation(
     spark: SparkSession,
     data_dir: str,

@@ -12,7 +12,7 @@ from tablewatch.logs.control import ControlLog
 from tablewatch.settings import AS_OF
 from tablewatch.validation import layers
 from tablewatch.validation.gates import GateError, check_row_counts, check_sums
-from tablewatch.validation.jobs import checksum_gate, row_count_gate
+from tablewatch.validation.jobs import checksum_gate, row_count_gate, stored_layers_validation
 from tests.support import failing, frame, rows_of, stopped_before_publishing
 
 DAY = AS_OF.date()
@@ -32,6 +32,8 @@ def test_a_rerun_replaces_a_copy_unless_it_fails_and_every_attempt_is_logged(spa
     copy_tables({"a": spark.range(3), "b": failing(spark.range(3))}.get, bronze, ["a", "b"], DAY, "second", AS_OF)
     assert [bronze.source(DAY)(name).count() for name in "ab"] == [3, 5]
     logged = ControlLog(warehouse, "copy_activity").read()
+    paths = sorted(set(rows_of(logged, "target_path")))
+    assert [spark.read.parquet(f"{warehouse.root}/{path}").count() for (path,) in paths] == [3, 5]
     assert rows_of(logged, "run_id", "table_name", "status", "rows_copied") == [
         ("first", "a", "Success", 5),
         ("first", "b", "Success", 5),
@@ -51,7 +53,7 @@ def test_the_inventory_lists_the_data_files_of_complete_snapshots_only(spark, wa
     with stopped_before_publishing(unfinished):
         unfinished.replace(spark.range(1))
 
-    (folder,) = bronze.snapshot(DAY, "a b+c").version().files.locations
+    folder = bronze.snapshot(DAY, "a b+c").path
     files = sorted(Path(folder).glob("*.parquet"))
     assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "SNAPPY"
     empty, filled = rows_of(bronze.take_inventory())
@@ -61,6 +63,21 @@ def test_the_inventory_lists_the_data_files_of_complete_snapshots_only(spark, wa
     assert rows_of(listed, "file_name", "file_bytes") == [(file.name, file.stat().st_size) for file in files]
 
 
+def test_snapshots_that_other_tools_wrote_are_listed_and_checked(spark, sample_dir, warehouse):
+    hours, folder = spark.read.parquet(f"{sample_dir}/hour_trans.parquet"), warehouse.path("bronze", "20251218")
+    hours.write.parquet(f"{folder}/hour_trans.parquet")
+    pq.write_table(hours.limit(2).toArrow(), f"{folder}/single.parquet")
+    listed = rows_of(jobs.bronze_inventory(spark, warehouse.root), "table_name", "row_count", "file_count")
+    assert listed == [("hour_trans", hours.count(), 1), ("single", 2, 1)]
+    sides = warehouse, lambda _: hours, BronzeStore(warehouse).source(DAY)
+    assert check_row_counts(*sides, ["hour_trans"], "run", AS_OF).passed
+    assert check_sums(*sides, {"hour_trans": ["qty"]}, "run", AS_OF).passed
+    layered = stored_layers_validation(
+        spark, warehouse.root, silver_dir=sample_dir, gold_dir=sample_dir, tables=["hour_trans"], as_of=AS_OF
+    )
+    assert rows_of(layered, "bronze_silver_match", "silver_gold_match") == [(True, True)]
+
+
 def test_row_counts_pass_fail_or_err_and_are_logged_before_the_gate_raises(spark, warehouse):
     source = {name: spark.range(3) for name in ("same", "short", "corrupt", "uncopied")}
     bronze = {"same": spark.range(3), "short": spark.range(1), "corrupt": failing(spark.range(3))}
