@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.numbers import count_equal
 from tablewatch.logs.statuses import FAILED, SUCCESS
-from tablewatch.operators.graph import reachable
+from tablewatch.operators.graph import reachable, roll_up
 from tablewatch.operators.joins import lookup
-from tablewatch.operators.stacking import stack
 
 _RUN_TOTALS = ("copies", "failed_copies", "total_rows", "total_seconds")
 
@@ -36,7 +35,6 @@ def run_totals(activity_events: DataFrame, copy_log: DataFrame) -> DataFrame:
         .where(F.col("run_id").isNotNull())
         .groupBy("run_id")
         .agg((F.count_if("has_parent") == 0).alias("is_root"))
-        .withColumns({"top": F.col("run_id"), "hops": F.lit(0)})
     )
     own_totals = copy_log.groupBy("run_id").agg(
         F.count("*").alias("copies"),
@@ -44,14 +42,12 @@ def run_totals(activity_events: DataFrame, copy_log: DataFrame) -> DataFrame:
         F.sum("rows_copied").alias("total_rows"),
         F.sum("duration_seconds").alias("total_seconds"),
     )
-    members = stack([runs, reachable(links, "top", "run_id")])
-    return (
-        lookup(members, own_totals, ["run_id"])
-        .groupBy(F.col("top").alias("run_id"))
-        .agg(
-            F.bool_or("is_root").alias("is_root"),
-            F.count_if(F.col("hops") > 0).alias("descendants"),
-            F.max("hops").alias("depth_below"),
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _RUN_TOTALS],
-        )
+    figures = lookup(runs, own_totals, ["run_id"]).select(
+        F.col("run_id").alias("node"),
+        F.lit(1).cast("bigint").alias("runs"),
+        *[F.zeroifnull(name).alias(name) for name in _RUN_TOTALS],
+    )
+    totals = roll_up(links.toDF("parent", "node"), figures).withColumnRenamed("node", "run_id")
+    return lookup(totals, runs, ["run_id"]).select(
+        "run_id", "is_root", (F.col("runs") - 1).alias("descendants"), F.col("depth").alias("depth_below"), *_RUN_TOTALS
     )

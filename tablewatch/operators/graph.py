@@ -1,9 +1,10 @@
-"""Reachability in directed graphs of any depth, cycles included."""
+"""Reachability and roll-ups in directed graphs of any depth, cycles included."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tablewatch.operators.joins import fan_out
+from tablewatch.operators.joins import lookup, missing_from
+from tablewatch.operators.stacking import stack
 from tablewatch.sources.scratch import materialize
 
 
@@ -20,7 +21,7 @@ def reachable(links: DataFrame, start: str, end: str) -> DataFrame:
     known, covered = newest, 1
     while longest == covered:
         frontier = newest.where(F.col("hops") == covered).select(start, F.col(end).alias("_via"))
-        extended = fan_out(frontier, known.withColumnRenamed(start, "_via"), ["_via"], "inner")
+        extended = lookup(frontier, known.withColumnRenamed(start, "_via"), ["_via"], "inner")
         candidates = extended.where(distinct_ends).select(start, end, (F.col("hops") + covered).alias("hops"))
         shortest = known.unionByName(candidates).groupBy(start, end).agg(F.min("hops").alias("hops"))
         newest, longest = _store_pairs(shortest.where(F.col("hops") > covered))
@@ -28,6 +29,57 @@ def reachable(links: DataFrame, start: str, end: str) -> DataFrame:
     return known
 
 
+def roll_up(links: DataFrame, figures: DataFrame) -> DataFrame:
+    """Sum each node's figures with those of all nodes below it, each once, and add the ``depth`` below it.
+
+    ``links`` has ``parent`` and ``node``; ``figures`` has one row per ``node``, with long columns. A node with one
+    parent is summed into it by pointer doubling, at one row per node. Pairs are formed only among the *knots*: nodes
+    with several parents, nodes on a cycle, and those above either. A knot first takes in the trees that hang from it.
+    """
+    names = [name for name in figures.columns if name != "node"]
+    links = materialize(links.where(F.col("parent") != F.col("node")).select("parent", "node").distinct(), "links")
+    parents = links.groupBy("node").agg(F.when(F.count("*") == 1, F.min("parent")).alias("up"))
+    joints = lookup(links, parents.where(F.col("up").isNull()), ["node"], "inner")
+    tied = joints.select(F.explode(F.array("parent", "node")).alias("node"), F.lit(True).alias("knot")).distinct()
+    start = lookup(lookup(figures, parents, ["node"]), tied, ["node"])
+    trees = _summed_trees(start.withColumns({"parent": F.col("up"), "depth": F.lit(0)}), names)
+
+    on_cycles = trees.select(F.col("up").alias("node")).dropna()
+    knots = materialize(trees.where("knot").select("node").union(on_cycles).distinct(), "knots")
+    plain = missing_from(trees, knots, ["node"])
+    hanging = plain.select(F.col("parent").alias("node"), (F.col("depth") + 1).alias("depth"), *names)
+    own = _totals(lookup(stack([figures.withColumn("depth", F.lit(0)), hanging]), knots, ["node"], "inner"), names)
+    itself = knots.select(F.col("node").alias("parent"), "node", F.lit(0).alias("hops"))
+    pairs = itself.unionByName(reachable(lookup(links, knots, ["node"], "inner"), "parent", "node"))
+    below = lookup(pairs, own, ["node"], "inner")
+    lifted = below.select(F.col("parent").alias("node"), (F.col("hops") + F.col("depth")).alias("depth"), *names)
+    return plain.select("node", "depth", *names).unionByName(_totals(lifted, names))
+
+
+def _totals(rows: DataFrame, names: list[str], *extras: Column) -> DataFrame:
+    sums = [F.try_sum(name).alias(name) for name in names]
+    return rows.groupBy("node").agg(F.max("depth").alias("depth"), *sums, *extras)
+
+
+def _summed_trees(state: DataFrame, names: list[str]) -> DataFrame:
+    """Hand each node's sums to the ancestor ``up`` and let that pointer reach twice as far, pass after pass.
+
+    It ends when the pointers have died out or only circle. Those left then point at exactly the nodes on cycles.
+    """
+    reach, before = 1, None
+    while True:
+        state = materialize(state, "roll-up")
+        pointers = tuple(state.agg(F.count("up"), F.count_distinct("up")).first())
+        if pointers in (before, (0, 0)):
+            return state
+        onward = state.select(F.col("node").alias("up"), F.col("up").alias("_onward"))
+        kept = lookup(state, onward, ["up"]).withColumn("up", F.col("_onward"))
+        handed = state.select(F.col("up").alias("node"), (F.col("depth") + reach).alias("depth"), "knot", *names)
+        extras = [F.max(name).alias(name) for name in ("up", "parent", "knot")]
+        state = _totals(stack([kept, handed.where(F.col("node").isNotNull())]), names, *extras)
+        reach, before = 2 * reach, pointers
+
+
 def _store_pairs(pairs: DataFrame) -> tuple[DataFrame, int | None]:
     seen = Observation()
     stored = materialize(pairs.observe(seen, F.max("hops").alias("longest")), "reachable")

@@ -4,7 +4,8 @@ from collections import deque
 import pytest
 from pyspark.sql import functions as F
 
-from tablewatch.operators.graph import reachable
+from tablewatch.operators import graph
+from tablewatch.operators.graph import reachable, roll_up
 from tablewatch.operators.merge import latest_changes, repeated_keys, surviving_records, upsert
 from tablewatch.operators.ordering import numbered, with_predecessor
 from tablewatch.operators.profiling import column_profile
@@ -94,6 +95,28 @@ def test_reachable_equals_breadth_first_search(spark, shape):
     assert_same_rows(rows_of(result), breadth_first(links))
 
 
+def test_a_roll_up_equals_breadth_first_search_despite_cycles_and_double_parents(spark):
+    chance = random.Random(4)
+    links = [(chance.randrange(node), node) for node in range(1, 60)] + [(3, 50), (40, 20), (45, 2), (7, 7), (None, 0)]
+    links += [(60 + node, 60 + (node + 1) % 4) for node in range(4)] + [(node, node + 1) for node in range(63, 80)]
+    below = {node: [(node, 0)] for node in range(82)}
+    for start, end, hops in breadth_first(links):
+        below[start].append((end, hops))
+    figures = spark.range(82).select(F.col("id").alias("node"), (F.col("id") * F.col("id")).alias("weight"))
+    assert rows_of(roll_up(frame(spark, "parent bigint, node bigint", *links, *links[:5]), figures)) == [
+        (node, max(hops for _, hops in found), sum(end**2 for end, _ in found)) for node, found in below.items()
+    ]
+
+
+def test_a_long_chain_is_rolled_up_at_one_row_per_node(spark, monkeypatch):
+    stored, store = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda *arguments: stored.append(store(*arguments)) or stored[-1])
+    nodes = spark.range(20_000).selectExpr("id - 1 AS parent", "id AS node", "1L AS runs")
+    totals = roll_up(nodes.where("parent >= 0"), nodes.drop("parent"))
+    assert rows_of(totals) == [(node, 19_999 - node, 20_000 - node) for node in range(20_000)]
+    assert max(rows.count() for rows in stored) == 20_000
+
+
 def test_profile_tells_nulls_from_blanks(spark):
     rows = frame(spark, "text string, number int", ("", 0), ("  ", None), ("\t", 1), (None, 1), ("NULL", 1))
     assert rows_of(column_profile({"t": rows})) == [("t", "number", 5, 1, 0), ("t", "text", 5, 1, 2)]
