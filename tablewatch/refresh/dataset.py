@@ -14,8 +14,10 @@ Commit modes:
 
 import logging
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +41,21 @@ _FINGERPRINT = "fingerprint"
 
 @dataclass(frozen=True)
 class PartitionedFact:
-    """A dataset table: its fresh ``rows`` with a ``partition_name``, the totals to keep, and the valid names."""
+    """A dataset table: its fresh ``rows`` with a ``partition_name``, the totals to keep, and the valid names.
+
+    ``around`` gives a filter on stored columns that holds for all rows of a named partition. Unlike one on the
+    computed name, it reaches the scan.
+    """
 
     rows: DataFrame
     totals: Sequence[Column]
     name_pattern: str
+    around: Callable[[str], Column]
+
+    def rows_of(self, names: Collection[str] | None) -> DataFrame:
+        if names is None:
+            return self.rows
+        return self.rows.where(reduce(or_, map(self.around, sorted(names))) & F.col(PARTITION).isin(*names))
 
     def totals_of(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(PARTITION).agg(*self.totals, _fingerprint(rows.columns))
@@ -161,8 +173,10 @@ class Dataset:
         """Write a table's new files for the named partitions, or for all if ``names`` is ``None``."""
         fact = self._facts[table]
         rows, totals = self._stored(state, table)
+        # The partitions whose rows were replaced after their totals, and so after their fingerprint, were stored.
+        uncounted = set(state.get(table, {}).get("uncounted", ()))
         if refresh_type == AUTOMATIC and table in state:
-            names = self._out_of_date(fact, rows, totals, names)
+            names = self._out_of_date(fact, totals, names) | (uncounted & names if names else uncounted)
             if not names:
                 return names, state[table]
         chosen = F.lit(True) if names is None else F.col(PARTITION).isin(*names)
@@ -172,16 +186,17 @@ class Dataset:
             kept = rows.minus(rows.only(names))
             rows = kept if kept.paths else FileSet(rows.root, fact.rows.schema)
         if refresh_type not in (CALCULATE, CLEAR_VALUES):
-            rows = rows.plus(FileSet.write(fact.rows.where(chosen), rows.root, PARTITION))
+            rows = rows.plus(FileSet.write(fact.rows_of(names), rows.root, PARTITION))
         if refresh_type != DATA_ONLY:
             recomputed = fact.totals_of(rows.only(names).read(self._spark))
             totals = FileSet.write(stack([recomputed, totals.read(self._spark).where(~chosen)]), totals.root)
-        return names or before | rows.partitions, {"rows": rows.to_json(), "totals": totals.to_json()}
+        changed = names or before | rows.partitions
+        uncounted = uncounted | changed if refresh_type == DATA_ONLY else uncounted - (names or uncounted)
+        return changed, {"rows": rows.to_json(), "totals": totals.to_json(), "uncounted": sorted(uncounted)}
 
-    def _out_of_date(self, fact: PartitionedFact, rows: FileSet, totals: FileSet, names: set[str] | None) -> set[str]:
-        """The partitions whose fresh rows, stored rows and stored totals do not all stem from the same rows."""
-        stored = rows.only(names).read(self._spark)
-        sides = [fact.totals_of(fact.rows), fact.totals_of(stored), totals.read(self._spark)]
+    def _out_of_date(self, fact: PartitionedFact, totals: FileSet, names: set[str] | None) -> set[str]:
+        """The partitions whose fresh rows differ from the fingerprint in their totals. No stored row is read."""
+        sides = [fact.totals_of(fact.rows_of(names)), totals.read(self._spark)]
         prints = stack(side.select(PARTITION, _FINGERPRINT) for side in sides)
         if names is not None:
             prints = prints.where(F.col(PARTITION).isin(*names))

@@ -1,9 +1,13 @@
 """The finance dataset: postings by month and hours by quarter."""
 
-from pyspark.sql import DataFrame
+from datetime import MAXYEAR, MINYEAR, date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.facts.postings import booked_lines
+from tablewatch.facts.hours import hours_fact
+from tablewatch.facts.postings import booked_lines, posting_fact
 from tablewatch.functions.clock import UNDATED, month_label, quarter_label
 from tablewatch.functions.numbers import exact_total
 from tablewatch.operators.history import current
@@ -12,6 +16,7 @@ from tablewatch.refresh.dataset import PARTITION, PartitionedFact
 from tablewatch.sources import Source, UnknownTableError
 
 DATASET, POSTINGS, HOURS = "finance", "postings", "hours"
+FACTS = FACT_POSTING, FACT_HOURS = "fact_posting", "fact_hours"
 
 _QUARTER_NAMES = rf"[0-9]+Q[1-4]|{UNDATED}"
 _MONTH_NAMES = rf"[0-9]+Q(10[1-3]|20[4-6]|30[7-9]|41[0-2])|{UNDATED}"
@@ -26,13 +31,14 @@ def postings_by_month(postings: DataFrame) -> PartitionedFact:
     """Postings in partitions such as ``2025Q206``, with their number and amount as totals."""
     labels = [month_label("accounting_date").alias(PARTITION), quarter_label("accounting_date").alias("quarter_name")]
     totals = [F.count("*").alias("rows"), exact_total("amount").alias("amount")]
-    return PartitionedFact(postings.select(*labels, "*"), totals, _MONTH_NAMES)
+    return PartitionedFact(postings.select(*labels, "*"), totals, _MONTH_NAMES, partial(_days_of, "accounting_date"))
 
 
 def hours_by_quarter(hours: DataFrame) -> PartitionedFact:
     """Hours in partitions such as ``2025Q2``, with their number and quantity as totals."""
     totals = [F.count("*").alias("rows"), exact_total("qty").alias("hours")]
-    return PartitionedFact(hours.select(quarter_label("trans_date").alias(PARTITION), "*"), totals, _QUARTER_NAMES)
+    labelled = hours.select(quarter_label("trans_date").alias(PARTITION), "*")
+    return PartitionedFact(labelled, totals, _QUARTER_NAMES, partial(_days_of, "trans_date"))
 
 
 def fresh_fact(source: Source, table: str) -> PartitionedFact:
@@ -41,7 +47,11 @@ def fresh_fact(source: Source, table: str) -> PartitionedFact:
         return postings_by_month(report_postings(current(source("ledger_lines")), source("journal_entries")))
     if table == HOURS:
         return hours_by_quarter(current(source("hour_trans")))
-    raise UnknownTableError(f"the {DATASET} dataset has the tables {POSTINGS!r} and {HOURS!r}, not {table!r}")
+    if table == FACT_POSTING:
+        return postings_by_month(posting_fact(source))
+    if table == FACT_HOURS:
+        return hours_by_quarter(hours_fact(source))
+    raise UnknownTableError(f"the {DATASET} dataset has the tables {[POSTINGS, HOURS, *FACTS]}, not {table!r}")
 
 
 def side_by_side(*totals: DataFrame) -> DataFrame:
@@ -49,3 +59,15 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
     stacked = stack(totals)
     figures = [name for name in stacked.columns if name != PARTITION]
     return stacked.groupBy(PARTITION).agg(*[F.zeroifnull(F.max(name)).alias(name) for name in figures])
+
+
+def _days_of(column: str, partition: str) -> Column:
+    """The dates of a month's or a quarter's partition. Years that Python cannot hold are not narrowed down."""
+    if partition == UNDATED:
+        return F.col(column).isNull()
+    digits, _, period = partition.partition("Q")
+    year, (month, months) = int(digits), (int(period[1:]), 1) if period[1:] else (3 * int(period) - 2, 3)
+    if not MINYEAR <= year < MAXYEAR:
+        return F.lit(True)
+    start = F.lit(date(year, month, 1).isoformat()).cast("date")
+    return (F.col(column) >= start) & (F.col(column) < F.add_months(start, months))

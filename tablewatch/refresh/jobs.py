@@ -1,14 +1,15 @@
 """Refresh jobs over a data folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.errors import JobFailed
+from tablewatch.operators.stacking import stack
 from tablewatch.refresh import finance, status
-from tablewatch.refresh.dataset import FULL, PARTITION, TRANSACTIONAL, Dataset, Request
+from tablewatch.refresh.dataset import FULL, PARTITION, TRANSACTIONAL, Dataset, Request, Result
 from tablewatch.sources.folder import read_table
 from tablewatch.sources.warehouse import Warehouse
 
@@ -35,19 +36,48 @@ def refresh_partitions(
 ) -> DataFrame:
     """Refresh the named partitions of a finance table, or all of it, and show its totals before and after."""
     request = Request({table: partitions}, refresh_type, commit_mode)
-    fact = finance.fresh_fact(partial(read_table, spark, data_dir), table)
-    dataset = Dataset(Warehouse(spark, warehouse_dir), finance.DATASET, {table: fact})
+    dataset = _finance_dataset(spark, data_dir, warehouse_dir, request)
     before = dataset.totals(table)
-    if check_status:
-        result = dataset.refresh_if_idle(request, read_table(spark, data_dir, "activity_events"))
-    else:
-        result = dataset.refresh(request)
-    if not result.succeeded:
-        raise RefreshError("; ".join(result.errors))
+    result = _apply(dataset, request, read_table(spark, data_dir, "activity_events") if check_status else None)
     compared = finance.side_by_side(_suffixed(before, "before"), _suffixed(dataset.totals(table), "after"))
     refreshed = F.col(PARTITION).isin(*result.refreshed[table]).alias("refreshed")
     return compared.select(PARTITION, refreshed, *compared.columns[1:])
 
 
+def refresh_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str,
+    partitions: Mapping[str, Sequence[str]],
+    refresh_type: str = FULL,
+    commit_mode: str = TRANSACTIONAL,
+    check_status: bool = True,
+) -> DataFrame:
+    """Refresh partitions of several finance tables in one request, and show the totals that they then have.
+
+    ``partitions`` names them by table, such as ``{"fact_posting": ["2025Q206"], "fact_hours": []}``; none means all.
+    """
+    request = Request(partitions, refresh_type, commit_mode)
+    dataset = _finance_dataset(spark, data_dir, warehouse_dir, request)
+    result = _apply(dataset, request, read_table(spark, data_dir, "activity_events") if check_status else None)
+    return stack(
+        dataset.totals(table).where(F.col(PARTITION).isin(*names)).select(F.lit(table).alias("table_name"), "*")
+        for table, names in result.refreshed.items()
+    )
+
+
+def _finance_dataset(spark: SparkSession, data_dir: str, warehouse_dir: str, request: Request) -> Dataset:
+    facts = {table: finance.fresh_fact(partial(read_table, spark, data_dir), table) for table in request.partitions}
+    return Dataset(Warehouse(spark, warehouse_dir), finance.DATASET, facts)
+
+
+def _apply(dataset: Dataset, request: Request, activity_events: DataFrame | None) -> Result:
+    result = dataset.refresh(request) if activity_events is None else dataset.refresh_if_idle(request, activity_events)
+    if not result.succeeded:
+        raise RefreshError("; ".join(result.errors))
+    return result
+
+
 def _suffixed(totals: DataFrame, suffix: str) -> DataFrame:
     return totals.withColumnsRenamed({name: f"{name}_{suffix}" for name in totals.columns if name != PARTITION})
