@@ -14,7 +14,7 @@ from tablewatch.functions import ColumnOrName
 from tablewatch.functions.clock import BEGINNING, local_day, real_date
 from tablewatch.functions.keys import keys_of, surrogate_key, unknown_member_key
 from tablewatch.operators.history import current
-from tablewatch.operators.joins import fan_out, lookup, measured, validity_join
+from tablewatch.operators.joins import Origins, fan_out, lookup, measured, validity_join
 from tablewatch.sources import Source
 
 TRANSACTION = ("trans_id", "company")
@@ -81,11 +81,14 @@ def with_share_and_rate(hours: DataFrame, master_data: DataFrame) -> DataFrame:
     return _with_dated_member(hours, current(master_data, "rate"), RATE_TERMS, "rate_key")
 
 
-def with_ledger_account(hours: DataFrame, hour_details: DataFrame, master_data: DataFrame) -> DataFrame:
+def with_ledger_account(
+    hours: DataFrame, hour_details: DataFrame, master_data: DataFrame, origins: Origins | None = None
+) -> DataFrame:
     """Add the ``posting_type``, ``ledger_date`` and ``main_account`` of the hours' cost postings."""
     postings = lookup(cost_postings(hour_details), _dimensions(master_data, "main_account"), ["dimension_id"])
     postings = postings.withColumn("ledger_date", real_date("ledger_date")).drop("dimension_id")
-    return fan_out(hours, postings, [*TRANSACTION, "voucher"], right_origin=current(hour_details, "posting"))
+    posted = [*TRANSACTION, "voucher"]
+    return fan_out(hours, postings, posted, origins=origins or Origins(posted, hours, current(hour_details, "posting")))
 
 
 def hours_fact(source: Source) -> DataFrame:
@@ -102,10 +105,10 @@ def hours_fact(source: Source) -> DataFrame:
     statuses = invoice_statuses(details, hour_trans, master).drop("rec_id")
 
     booked = project_hours(hour_trans)
-    hours = with_ledger_account(booked, details, master)
-    hours = fan_out(hours, costs, TRANSACTION, left_origin=booked)
-    hours = fan_out(hours, sales, TRANSACTION, left_origin=booked)
-    hours = fan_out(hours, statuses, TRANSACTION, left_origin=booked, right_origin=sales)
+    origins = Origins(TRANSACTION, booked, current(details, "posting"), costs, sales)
+    hours = with_ledger_account(booked, details, master, origins)
+    for detail in (costs, sales, statuses):
+        hours = fan_out(hours, detail, TRANSACTION, origins=origins)
     hours = with_worker(with_share_and_rate(hours, master), master)
     hours = lookup(hours, _dimensions(master, "department"), ["dimension_id"])
     hours = lookup(hours, current(master, "origin").select("origin_code", "origin_label"), ["origin_code"])

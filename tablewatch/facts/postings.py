@@ -5,6 +5,8 @@ first, and the lines are shuffled only to meet those two. For the same reason, k
 entry or a dimension are hashed there, once, and not for each of its lines.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tablewatch.facts.vendors import with_vendor_voucher
 from tablewatch.functions import ColumnOrName
 from tablewatch.functions.keys import keys_of, or_unknown, surrogate_key
 from tablewatch.operators.history import current, drop_retired, join_versions, live_or_retired, of_type
-from tablewatch.operators.joins import fan_out, flag_matches, lookup
+from tablewatch.operators.joins import Origins, flag_matches, lookup
 from tablewatch.sources import Source
 
 _NO_TAG = -1
@@ -25,7 +27,7 @@ _TAX_VALUES = ("tax_amount", "tax_in_cost", "tax_value", "tax_currency")
 def booked_lines(lines: DataFrame, journal_entries: DataFrame) -> DataFrame:
     """Each line with the company and accounting date of its current entry; lines without one are left out."""
     entries = current(journal_entries).select(F.col("rec_id").alias("entry_id"), "company", "accounting_date")
-    return fan_out(lines, entries, ["entry_id"], "inner")
+    return lookup(lines, entries, ["entry_id"], "inner")
 
 
 def entry_versions(journal_entries: DataFrame) -> DataFrame:
@@ -51,12 +53,17 @@ def dimension_versions(master_data: DataFrame) -> DataFrame:
     return live_or_retired(dimensions, ["dimension_id"], "department", "cost_center", "project_id")
 
 
-def with_entry_and_dimension(lines: DataFrame, entries: DataFrame, dimensions: DataFrame) -> DataFrame:
+def with_entry_and_dimension(
+    lines: DataFrame, entries: DataFrame, dimensions: DataFrame, bases: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Add the columns of ``entry_versions`` and ``dimension_versions``, and the codes for "none".
 
     A line that points at no entry or dimension stays; one whose entry or dimension was deleted does not.
+    If the three have been through joins already, ``bases`` are the three as they were before.
     """
-    lines = join_versions(join_versions(lines, entries, ["entry_id"]), dimensions, ["dimension_id"])
+    base_lines, base_entries, base_dimensions = bases or (lines, entries, dimensions)
+    lines = join_versions(lines, entries, ["entry_id"], Origins(["entry_id"], base_lines, base_entries))
+    lines = join_versions(lines, dimensions, ["dimension_id"], Origins(["dimension_id"], base_lines, base_dimensions))
     return drop_retired(lines).withColumns(
         {
             "fin_tag": F.when(F.col("fin_tag").isin(*codes.UNTAGGED), _NO_TAG).otherwise(F.col("fin_tag")),
@@ -69,14 +76,16 @@ def with_entry_and_dimension(lines: DataFrame, entries: DataFrame, dimensions: D
 def posting_fact(source: Source) -> DataFrame:
     """Current lines with entry, dimension, original vendor voucher, tax totals and hashed dimension keys."""
     master = source("master_data")
-    entries = with_vendor_voucher(entry_versions(source("journal_entries")), source("vendor_vouchers"))
+    bases = current(source("ledger_lines")), entry_versions(source("journal_entries")), dimension_versions(master)
+    lines, entries, dimensions = bases
+    entries = with_vendor_voucher(entries, source("vendor_vouchers"))
     entry_keys = {
         "journal_category_key": surrogate_key("journal_category"),
         "period_type_key": surrogate_key("period_type"),
         "company_key": surrogate_key("company"),
         "vendor_key": surrogate_key(or_unknown("vendor_voucher"), "vendor_company"),
     }
-    dimensions = flag_matches(dimension_versions(master), current(master, "project"), ["project_id"], "is_project")
+    dimensions = flag_matches(dimensions, current(master, "project"), ["project_id"], "is_project")
     dimension_keys = {
         "department_key": surrogate_key(or_unknown("department")),
         "cost_center_key": surrogate_key(or_unknown("cost_center")),
@@ -88,8 +97,8 @@ def posting_fact(source: Source) -> DataFrame:
         .select(F.col("line_id").alias("rec_id"), *_TAX_CODES, *_TAX_VALUES)
     )
 
-    lines = lookup(current(source("ledger_lines")), base_tax, ["rec_id"])
-    lines = with_entry_and_dimension(lines, entries.withColumns(entry_keys), dimensions.withColumns(dimension_keys))
+    entries, dimensions = entries.withColumns(entry_keys), dimensions.withColumns(dimension_keys)
+    lines = with_entry_and_dimension(lookup(lines, base_tax, ["rec_id"]), entries, dimensions, bases)
     # Lines that matched no entry or dimension still need the keys of its missing values.
     lines = lines.withColumns({name: F.coalesce(name, key) for name, key in (entry_keys | dimension_keys).items()})
     return lines.select(*_fact_columns())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.facts import codes
 from tablewatch.operators.history import current
-from tablewatch.operators.joins import fan_out
+from tablewatch.operators.joins import lookup
 
 _ATTRIBUTES = ("voucher", "trans_date", "tax_code", "tax_direction", "tax_group", "item_group", "tax_currency")
 _AMOUNTS = ("base_amount", "tax_value", "tax_amount", "tax_in_cost")
@@ -23,7 +23,7 @@ def tax_per_line(tax_records: DataFrame) -> DataFrame:
         .select(F.col("rec_id").alias("tax_id"), "company", *_ATTRIBUTES, *_AMOUNTS)
     )
     return (
-        fan_out(links.distinct(), taxed, ["tax_id", "company"], "inner", left_origin=links)
+        lookup(links.distinct(), taxed, ["tax_id", "company"], "inner")
         .groupBy("line_id")
         .agg(
             *[F.max(name).alias(name) for name in ("relationship", "company", *_ATTRIBUTES)],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewatch.facts import codes
 from tablewatch.functions.keys import or_unknown
 from tablewatch.operators.history import current, join_versions, live_or_retired, of_type
-from tablewatch.operators.joins import flag_matches
+from tablewatch.operators.joins import Origins, flag_matches
 from tablewatch.operators.merge import latest_per_key
 
 _VOUCHER = ("voucher", "company")
@@ -32,9 +32,11 @@ def with_vendor_voucher(entries: DataFrame, vendor_vouchers: DataFrame) -> DataF
     """
     links = of_type(vendor_vouchers, "link").where(F.col("voucher").startswith(codes.VENDOR_VOUCHER_PREFIX))
     originals = links.where(F.col("rec_version") == codes.ORIGINAL_VOUCHER_VERSION)
+    groups = live_or_retired(links, _VOUCHER, "voucher_group")
+    originals = live_or_retired(originals, _GROUP, F.col("voucher").alias("original"))
+    by_voucher, by_group = Origins(_VOUCHER, entries, groups), Origins(_GROUP, groups, originals)
     entries = flag_matches(entries, current(vendor_vouchers, "trans"), _VOUCHER, "has_trans")
-    entries = join_versions(entries, live_or_retired(links, _VOUCHER, "voucher_group"), _VOUCHER)
-    entries = join_versions(entries, live_or_retired(originals, _GROUP, F.col("voucher").alias("original")), _GROUP)
+    entries = join_versions(join_versions(entries, groups, _VOUCHER, by_voucher), originals, _GROUP, by_group)
     direct, grouped = F.col("has_trans"), F.col("original").isNotNull()
     return entries.withColumns(
         {

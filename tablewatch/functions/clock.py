@@ -46,9 +46,9 @@ def hour_start(time: ColumnOrName) -> Column:
     return moment(datetime.min) + _whole_units(time, "hour")
 
 
-def day_number(time: ColumnOrName) -> Column:
-    """The day as a count of days since 1970."""
-    return F.unix_date(F.to_date(time))
+def hour_number(time: ColumnOrName) -> Column:
+    """The clock hour as a count of hours since the start of the calendar."""
+    return _whole_units(time, "hour").cast("bigint")
 
 
 def month_start(time: ColumnOrName) -> Column:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from tablewatch.concurrency import in_parallel
 from tablewatch.errors import error_text
 from tablewatch.functions.clock import moment
+from tablewatch.loads.journal import Attempt, log_loads
 from tablewatch.loads.registry import Entry, Registry
 from tablewatch.loads.target import Target
 from tablewatch.loads.watermarks import has_time_column
-from tablewatch.logs.statuses import FAILED, INITIAL_LOAD_COMPLETE
+from tablewatch.logs.statuses import FAILED, FULL, INITIAL_LOAD_COMPLETE
 from tablewatch.operators.joins import lookup
+from tablewatch.settings import MANUAL_RUN
 from tablewatch.sources import Source
 from tablewatch.sources.frames import local_frame
 from tablewatch.sources.warehouse import Warehouse
@@ -29,6 +32,7 @@ def load_in_full(
     entries: Sequence[Entry],
     as_of: datetime,
     id_column: str = "rec_id",
+    run_id: str = MANUAL_RUN,
 ) -> DataFrame:
     """Replace each entry's target with its whole source, and start its watermark at the greatest time loaded.
 
@@ -36,23 +40,29 @@ def load_in_full(
     copy is not passed over. A table that fails keeps its target and watermark, and the others go on.
     """
 
-    def load(entry: Entry) -> tuple[dict, dict]:
+    def load(entry: Entry) -> tuple[dict, dict, Attempt]:
+        began = monotonic()
         try:
-            stored = Target(warehouse, entry.target_name, entry.keys).table.replace(source(entry.source_table))
+            table = Target(warehouse, entry.target_name, entry.keys).table
+            stored = table.replace(source(entry.source_table))
             time = entry.watermark_column if has_time_column(stored, entry.watermark_column) else moment(None)
-            figures = [F.count("*"), F.count_distinct(id_column), F.max(time).cast("timestamp_ntz")]
+            ids = [id_column] if id_column in stored.columns else [key for key in entry.keys if key in stored.columns]
+            figures = [F.count("*"), F.count_distinct(*ids) if ids else F.lit(None), F.max(time).cast("timestamp_ntz")]
             rows, keys, watermark = stored.agg(*figures).first()
         except Exception as error:
             log.warning("%s was not loaded: %s", entry.source_table, error_text(error))
-            return {"load_status": FAILED, "error_message": error_text(error)}, {}
+            failure = Attempt(entry, monotonic() - began, error=error_text(error))
+            return {"load_status": FAILED, "error_message": failure.error}, {}, failure
         state = {"load_status": INITIAL_LOAD_COMPLETE, "watermark_value": watermark, "rows_loaded": rows}
-        return state | {"error_message": None}, {"target_rows": rows, "target_keys": keys}
+        attempt = Attempt(entry, monotonic() - began, rows, table.version().files.size(warehouse.spark))
+        return state | {"error_message": None}, {"target_rows": rows, "target_keys": keys}, attempt
 
     results = dict(zip([entry.table_id for entry in entries], in_parallel(warehouse.spark, load, entries)))
-    registry.update({table_id: state | {"last_load_at": as_of} for table_id, (state, _) in results.items()}, as_of)
+    registry.update({table_id: state | {"last_load_at": as_of} for table_id, (state, _, _) in results.items()}, as_of)
+    log_loads(warehouse, [attempt for _, _, attempt in results.values()], FULL, run_id, as_of)
     sizes = local_frame(
         warehouse.spark,
-        [{"table_id": table_id, **size} for table_id, (_, size) in results.items()],
+        [{"table_id": table_id, **size} for table_id, (_, size, _) in results.items()],
         "table_id bigint, target_rows bigint, target_keys bigint",
     )
     return lookup(registry.rows(), sizes, ["table_id"], "inner").select(

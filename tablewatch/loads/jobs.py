@@ -12,8 +12,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewatch.errors import JobFailed
 from tablewatch.functions.clock import BEGINNING
-from tablewatch.functions.keys import split_key_list
+from tablewatch.functions.keys import has_key, split_key_list
 from tablewatch.functions.numbers import is_true
 from tablewatch.loads import full, incremental, previews, sequence, versioning, watermarks
 from tablewatch.loads.incremental import changed_since
@@ -21,7 +22,7 @@ from tablewatch.loads.registry import Entry, Registry, load_queue
 from tablewatch.loads.target import RepeatedKeyError, Repeats, Target
 from tablewatch.operators.history import VALIDITY, current, in_force, live_source
 from tablewatch.operators.merge import ACTION, KEPT, surviving_records
-from tablewatch.settings import AS_OF, LEDGER_WATERMARK
+from tablewatch.settings import AS_OF, LEDGER_WATERMARK, MANUAL_RUN
 from tablewatch.sources.folder import folder_source, has_table, read_table
 from tablewatch.sources.schemas import HISTORY_TABLES
 from tablewatch.sources.warehouse import Warehouse
@@ -31,6 +32,25 @@ log = logging.getLogger(__name__)
 _LATEST_VERSION = Repeats(latest_by="row_version")
 
 
+def load_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    as_of: datetime,
+    source_schema: str = "erp",
+    run_id: str = MANUAL_RUN,
+    rest_minutes: int | None = None,
+) -> DataFrame:
+    """Load the changes of every active registered table, whatever it is called, and log each load.
+
+    With ``rest_minutes``, tables that were loaded more recently are skipped.
+    """
+    warehouse, source = Warehouse(spark, warehouse_dir), folder_source(spark, data_dir)
+    registry, options = _registry(warehouse, data_dir), {"run_id": run_id, "rest_minutes": rest_minutes}
+    return incremental.load_registered(warehouse, registry, source, source_schema, as_of, **options)
+
+
 def master_incremental_load(
     spark: SparkSession,
     data_dir: str,
@@ -38,11 +58,12 @@ def master_incremental_load(
     warehouse_dir: str | None = None,
     as_of: datetime = AS_OF,
     source_schema: str = "erp",
+    tables: Sequence[str] = (*HISTORY_TABLES,),
 ) -> DataFrame:
-    """Load every active registered table by watermark and key, and record each outcome in the registry."""
+    """Like ``load_changes``, for a source that offers only ``tables``: a registration of any other fails."""
     warehouse = Warehouse(spark, warehouse_dir)
     registry = _registry(warehouse, data_dir)
-    source = folder_source(spark, data_dir, HISTORY_TABLES)
+    source = folder_source(spark, data_dir, tables)
     return incremental.load_registered(warehouse, registry, source, source_schema, as_of)
 
 
@@ -53,20 +74,26 @@ def initial_full_load(
     warehouse_dir: str | None = None,
     as_of: datetime = AS_OF,
     source_schema: str = "erp",
+    tables: Sequence[str] = (*HISTORY_TABLES,),
 ) -> DataFrame:
-    """Replace each registered table's target with its whole source, and start its watermark there."""
+    """Replace the target of each of these registered tables with its whole source, and start its watermark there."""
     warehouse = Warehouse(spark, warehouse_dir)
     registry = _registry(warehouse, data_dir)
-    entries = registry.entries((F.col("source_schema") == source_schema) & F.col("source_table").isin(*HISTORY_TABLES))
+    entries = registry.entries((F.col("source_schema") == source_schema) & F.col("source_table").isin(*tables))
     return full.load_in_full(warehouse, registry, live_source(folder_source(spark, data_dir)), entries, as_of)
 
 
 def watermark_check_and_repair(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    tables: Sequence[str] = (*HISTORY_TABLES, "ledger_export"),
 ) -> DataFrame:
     """Compare each watermark with its source, and set those that ran ahead of the data back by a week."""
     registry = _registry(Warehouse(spark, warehouse_dir), data_dir)
-    entries = registry.entries(F.col("source_table").isin(*HISTORY_TABLES, "ledger_export"))
+    entries = registry.entries(F.col("source_table").isin(*tables))
     return watermarks.check_and_repair(spark, registry, live_source(folder_source(spark, data_dir)), entries, as_of)
 
 
@@ -141,17 +168,25 @@ def reset_full_reload(
 
 
 def deleted_rows_purge(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    allow_empty_export: bool = False,
 ) -> DataFrame:
     """Take the lines that the source has deleted, hard or soft, out of the loaded ledger, and list them.
 
-    Watermark loads never see a deletion, so this is meant to run now and then after a full export.
+    Watermark loads never see a deletion, so this is meant to run now and then after a full export. An export
+    without a single record has more likely failed than emptied the ledger, and is refused unless it is allowed.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     entry = _ledger_entry(_registry(warehouse, data_dir), as_of)
     versions = read_table(spark, data_dir, "ledger_export").select(*entry.keys, "row_version", "is_deleted")
-    live = surviving_records(versions, entry.keys, "row_version", "is_deleted")
-    return _ledger_target(warehouse, data_dir, entry).remove_all_but(live)
+    target = _ledger_target(warehouse, data_dir, entry)
+    if not allow_empty_export and versions.where(has_key(entry.keys)).isEmpty() and not target.rows().isEmpty():
+        raise JobFailed("the export is empty, so the purge would take out the whole ledger")
+    return target.remove_all_but(surviving_records(versions, entry.keys, "row_version", "is_deleted"))
 
 
 def soft_delete_load(
@@ -201,9 +236,9 @@ def snapshot_history_merge(
 ) -> DataFrame:
     """Fold the full ledger export into the versioned ledger: close changed and deleted lines, open new ones."""
     lines, export = (read_table(spark, data_dir, name) for name in ("ledger_lines", "ledger_export"))
-    history = Warehouse(spark, warehouse_dir).table("history", "ledger_lines", initial=lines)
+    history = versioning.ledger_history(Warehouse(spark, warehouse_dir), lines)
     records = surviving_records(export, ["rec_id"], "row_version", "is_deleted")
-    versioning.fold_snapshot(history, records, "rec_id", as_of)
+    versioning.fold_snapshot(history, records, as_of)
     return history.read()
 
 

@@ -6,14 +6,13 @@ from dataclasses import dataclass, fields
 from datetime import datetime
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch.functions.clock import BEGINNING, boundaries_between, moment
 from tablewatch.functions.keys import split_key_list
 from tablewatch.logs.statuses import NOT_STARTED, RESET
 from tablewatch.operators.joins import lookup
-from tablewatch.operators.ordering import numbered
 from tablewatch.sources.frames import local_frame
 from tablewatch.sources.schemas import LAYOUTS
 from tablewatch.sources.stored import Transform
@@ -39,7 +38,7 @@ class Entry:
     watermark_value: datetime | None
     is_active: bool
     load_priority: int
-    last_reset: str | None = None
+    last_reset: int | None = None
 
     @property
     def keys(self) -> list[str]:
@@ -102,15 +101,16 @@ class Registry:
     def reset(self, entries: Iterable[Entry], as_of: datetime, to: datetime = BEGINNING) -> list[Entry]:
         """Set watermarks back, so that the next load reads everything after ``to`` again.
 
-        The time is noted, so that a load can tell a watermark that was set back from one that was never moved.
+        The registry's version is noted, so that a load can tell a watermark that was set back from one that was
+        never moved, and one reset from the next.
         """
         changes = {entry.table_id: {"watermark_value": to, "load_status": RESET} for entry in entries}
-        notes = {_reset_note(table_id): as_of.isoformat() for table_id in changes}
+        notes = dict.fromkeys(map(_reset_note, changes), self._table.version().number + 1)
         self._store(lambda rows: _edited(rows, changes, as_of), notes)
         return self.entries(F.col("table_id").isin(*changes))
 
     def _store(self, change: Transform, notes: Mapping) -> None:
-        self._table.rewrite(lambda rows: rows, change, notes=notes)
+        self._table.rewrite(change, notes=notes)
 
 
 def _reset_note(table_id: int) -> str:
@@ -132,13 +132,17 @@ def _edited(rows: DataFrame, changes: Changes, as_of: datetime) -> DataFrame:
     return lookup(rows, local_frame(rows.sparkSession, edits, layout), ["table_id"]).select(*cells)
 
 
+def is_due(as_of: datetime, rest_minutes: int) -> Column:
+    """True for a table that was never loaded, or last loaded more than ``rest_minutes`` ago."""
+    rested = boundaries_between("minute", "last_load_at", moment(as_of)) > rest_minutes
+    return F.col("last_load_at").isNull() | rested
+
+
 def load_queue(registry: DataFrame, as_of: datetime, rest_minutes: int = 30) -> DataFrame:
     """The active tables in load order, with where each load starts and whether it has rested long enough."""
-    queue = numbered(registry.where(F.col("is_active")), LOAD_ORDER, "load_order")
-    rested = boundaries_between("minute", "last_load_at", moment(as_of)) > rest_minutes
-    return queue.select(
+    return registry.where(F.col("is_active")).select(
         "table_id",
-        "load_order",
+        F.row_number().over(Window.orderBy(*LOAD_ORDER)).cast("bigint").alias("load_order"),
         "source_schema",
         "source_table",
         "target_schema",
@@ -146,5 +150,5 @@ def load_queue(registry: DataFrame, as_of: datetime, rest_minutes: int = 30) ->
         "watermark_column",
         "key_columns",
         F.coalesce("watermark_value", moment(BEGINNING)).alias("watermark_value"),
-        (F.col("last_load_at").isNull() | rested).alias("is_due"),
+        is_due(as_of, rest_minutes).alias("is_due"),
     )

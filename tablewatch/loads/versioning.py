@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.clock import moment
 from tablewatch.operators.history import VALIDITY, current
-from tablewatch.operators.joins import lookup, matching
+from tablewatch.operators.joins import lookup
+from tablewatch.sources.partitioning import by_key
 from tablewatch.sources.scratch import materialize
 from tablewatch.sources.stored import StoredTable
+from tablewatch.sources.warehouse import Warehouse
+
+
+def ledger_history(warehouse: Warehouse, initial: DataFrame) -> StoredTable:
+    """The warehouse's versioned ledger, in ranges of its record ids."""
+    return warehouse.table("history", "ledger_lines", initial=initial, partition_by=by_key("rec_id"))
 
 
 def differences(history: DataFrame, records: DataFrame) -> DataFrame:
@@ -24,11 +31,11 @@ def differences(history: DataFrame, records: DataFrame) -> DataFrame:
     return sides.where(F.col("is_new") == F.col("_in_records")).drop("_in_records")
 
 
-def fold_snapshot(history: StoredTable, records: DataFrame, key: str, taken_at: datetime) -> None:
+def fold_snapshot(history: StoredTable, records: DataFrame, taken_at: datetime) -> None:
     """Make ``records``, one row per key, the current versions of ``history`` as of ``taken_at``.
 
     Current rows that differ from their record, or have none, are closed. Records that equal no current row
-    are opened. Files without a row to close are left alone, and folding the same records again changes
+    are opened. Partitions without a change are left alone, and folding the same records again changes
     nothing.
     """
     changes = materialize(differences(history.read(), records), "history-changes")
@@ -40,4 +47,4 @@ def fold_snapshot(history: StoredTable, records: DataFrame, key: str, taken_at:
         end = F.coalesce("valid_to", F.when(F.col("is_new").isNotNull(), moment(taken_at)))
         return marked.withColumn("valid_to", end).unionByName(opening).drop("is_new")
 
-    history.rewrite(lambda rows: matching(current(rows), closing, [key]), apply)
+    history.rewrite(apply, changes)

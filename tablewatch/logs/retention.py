@@ -45,7 +45,7 @@ class RetainedLog:
             return rows.where(~is_true(is_old))
 
         # Archiving within the rewrite means that no row can be appended in between and removed unarchived.
-        self.active.rewrite(lambda rows: rows.where(is_old), move_out)
+        self.active.rewrite(move_out, self.active.read().where(is_old))
 
     def whereabouts(self) -> DataFrame:
         """Every row of the log, and whether it is active or in which archive folder."""

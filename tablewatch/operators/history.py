@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewatch.functions import ColumnOrName
 from tablewatch.functions.clock import moment
 from tablewatch.functions.numbers import is_true
-from tablewatch.operators.joins import fan_out
+from tablewatch.operators.joins import Origins, fan_out
 from tablewatch.sources import Source
 
 VALIDITY = ("valid_from", "valid_to")
@@ -58,9 +58,9 @@ def live_or_retired(history: DataFrame, keys: Sequence[str], *columns: ColumnOrN
     return live.unionByName(markers.withColumn(RETIRED, F.lit(True)), allowMissingColumns=True)
 
 
-def join_versions(left: DataFrame, versions: DataFrame, on: Sequence[str]) -> DataFrame:
+def join_versions(left: DataFrame, versions: DataFrame, on: Sequence[str], origins: Origins | None = None) -> DataFrame:
     """Left join to the result of ``live_or_retired``. A combination is retired if any of its parts is."""
-    joined = fan_out(left, versions.withColumnRenamed(RETIRED, "_part_retired"), on)
+    joined = fan_out(left, versions.withColumnRenamed(RETIRED, "_part_retired"), on, origins=origins)
     already = F.col(RETIRED) if RETIRED in left.columns else F.lit(False)
     return joined.withColumn(RETIRED, already | is_true("_part_retired")).drop("_part_retired")
 

@@ -1,35 +1,45 @@
 """Joins that stay parallel when one key, or null, holds a large share of either side.
 
-A right side of a checked size is broadcast, and the left side is then not shuffled at all. Otherwise a
-sample of each large side's keys is counted. If no key has more rows than one task should take, the join is
-a plain one. If some have, their rows are dealt over several *lanes* and their partners repeated in each.
+A right side of a checked size is broadcast. Any other join is a plain, lazy one, in which rows without a key are
+spread over all tasks and adaptive execution is free to split a large partition.
 
-Adaptive execution alone is not enough. It never splits the right side of a left join, nor any join with a
-side that was just grouped by the key.
+That leaves what Spark cannot split: the right side of a left join, and a key that lies in one input partition.
+Where these can occur, the caller names the ``Origins`` of the sides. They are counted once, and only if they show a
+hot key are the sides stored and salted. No join is ever run just to look at its keys.
 """
 
+import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tablewatch.functions.keys import has_key
-from tablewatch.settings import broadcast_bytes, task_bytes, task_rows
-from tablewatch.sources.frames import estimated_bytes, input_bytes
+from tablewatch.operators.stacking import stack
+from tablewatch.settings import broadcast_bytes, task_rows
+from tablewatch.sources.frames import estimated_bytes
 from tablewatch.sources.scratch import materialize
 
-_LANES, _LEFT_LANE, _RIGHT_LANE, _MATCHED = "_lanes", "_left_lane", "_right_lane", "_matched"
+_LEFT_LANE, _RIGHT_LANE, _LEFT_LANES, _RIGHT_LANES = "_left_lane", "_right_lane", "_left_lanes", "_right_lanes"
+_MATCHED = "_matched"
 
-# The sample is sized to hold this many rows of a key that just fills one task.
-_SAMPLED_PER_TASK = 100
-# This bounds the broadcast list of hot keys. Any further key has under 0.01 % of the rows and is joined plainly.
-_MOST_HOT_KEYS = 10_000
+# Rows are dealt into lanes by their first few other columns. Hashing all would keep Spark from pruning any.
+_SPREADING_COLUMNS = 4
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
+class Origins:
+    """The base tables that a join, or a chain of joins, brings together on one key."""
+
+    def __init__(self, on: Sequence[str], *tables: DataFrame):
+        self._on, self._tables = on, tables
+
+    @cached_property
+    def have_hot_key(self) -> bool:
+        """Whether the tables' rows of any key multiply to more than one task should take. This is one job."""
+        return _hot_keys(self._tables, self._on).count() > 0
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -49,52 +59,30 @@ def lookup(
     where: Column | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join to a right side with few rows per key, on equally named columns, which the result holds once.
+    """Join on equally named columns, which the result holds once. ``where`` is part of the join condition.
 
-    ``where`` is part of the join condition.
+    Unless the join is an inner one, the right side should have few rows per key.
     """
     if _fits_broadcast(right):
         return _join(left, F.broadcast(right), on, how, where, nulls_match)
-    hot = _hot_keys(left.select(*on))
-    if hot is None:
-        return _join(left, right, on, how, where, nulls_match)
-    left, right = _deal(left, hot, _LEFT_LANE), _repeat(right, hot, _LEFT_LANE, nulls_match).drop(_LANES)
-    return _join(left, right, [*on, _LEFT_LANE], how, where, nulls_match).drop(_LEFT_LANE)
+    # Rows with a key all meet in lane 0, and the others go anywhere. As a further join key, the lane also gives a
+    # side that was just grouped by ``on`` a shuffle of its own, without which Spark could not split the join.
+    lane = F.when(has_key(on) | nulls_match, F.pmod(F.hash(*on), F.lit(1))).otherwise(_row_hash(left, on))
+    right = right.where(has_key(on) | nulls_match).withColumn(_RIGHT_LANE, F.pmod(F.hash(*on), F.lit(1)))
+    in_lane = lane == F.col(_RIGHT_LANE)
+    return _join(left, right, on, how, in_lane if where is None else in_lane & where, nulls_match).drop(_RIGHT_LANE)
 
 
 def fan_out(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    *,
-    left_origin: DataFrame | None = None,
-    right_origin: DataFrame | None = None,
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left", *, origins: Origins | None = None
 ) -> DataFrame:
     """A left or inner join in which a key may have any number of rows on either side.
 
-    To sample a side is to compute its keys. One that is costly can name the table it was made from as its
-    origin, and is then sampled only if that table has a hot key.
+    If a side is itself the result of a join, give the ``origins``; otherwise the sides are their own.
     """
-    if _fits_broadcast(right):
-        return _join(left, F.broadcast(right), on, how)
-
-    def hot_keys(side: DataFrame, origin: DataFrame | None, counted: Column) -> DataFrame | None:
-        if origin is not None and _hot_keys(origin.select(*on).where(counted)) is None:
-            return None
-        return _hot_keys(side.select(*on).where(counted))
-
-    hot_left, hot_right = hot_keys(left, left_origin, F.lit(True)), hot_keys(right, right_origin, has_key(on))
-    lanes = []
-    if hot_left is not None:
-        left, right = _deal(left, hot_left, _LEFT_LANE), _repeat(right, hot_left, _LEFT_LANE).drop(_LANES)
-        lanes.append(_LEFT_LANE)
-    if hot_right is None:
-        return _join(left, right, [*on, *lanes], how).drop(*lanes)
-    left, right = _repeat(left, hot_right, _RIGHT_LANE), _deal(right, hot_right, _RIGHT_LANE)
-    joined = _join(left, right.withColumn(_MATCHED, F.lit(True)), [*on, *lanes, _RIGHT_LANE], how)
-    # A hot right key certainly has partners, so a lane of it that stayed empty must not add an unmatched row.
-    return joined.where(F.col(_MATCHED) | F.col(_LANES).isNull()).drop(*lanes, _RIGHT_LANE, _LANES, _MATCHED)
+    if _fits_broadcast(right) or not (origins or Origins(on, left, right)).have_hot_key:
+        return lookup(left, right, on, how)
+    return _salted(materialize(left, "crowded"), materialize(right, "crowded"), on, how)
 
 
 def matching(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -118,37 +106,52 @@ def validity_join(left: DataFrame, periods: DataFrame, on: Sequence[str], day: s
     return lookup(left, periods, on, where=F.col(day).between(F.col(start), F.col(end)))
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     if _fits_broadcast(keys):
         return _join(rows, F.broadcast(keys), keys.columns, how)
     return lookup(rows, keys.distinct(), keys.columns, how)
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame | None:
-    """The keys with more rows than one task should take, and the lanes that each needs; ``None`` if none has.
-
-    The sample decides only how the work is divided. Every row takes part in the join.
-    """
-    spark = keys.sparkSession
-    if input_bytes(keys) <= task_bytes(spark):
-        return None
-    fraction = min(1.0, _SAMPLED_PER_TASK / task_rows(spark))
-    lanes = F.ceil(F.count("*") / (fraction * task_rows(spark))).alias(_LANES)
-    hot = keys.sample(fraction=fraction, seed=0).groupBy(*keys.columns).agg(lanes).where(F.col(_LANES) > 1)
-    # Fetched once, so that both sides of the join go by the very same list.
-    hottest = hot.orderBy(F.desc(_LANES)).limit(_MOST_HOT_KEYS).toArrow()
-    return F.broadcast(spark.createDataFrame(hottest, hot.schema)) if hottest.num_rows else None
-
-
-def _deal(rows: DataFrame, hot: DataFrame, lane: str) -> DataFrame:
-    """Rows take their lane from their input partition. Unlike a random one, it is the same when a task reruns."""
-    dealt = _join(rows, hot, hot.columns[:-1], "left", nulls_match=True)
-    return dealt.withColumn(lane, F.spark_partition_id() % F.coalesce(_LANES, F.lit(1))).drop(_LANES)
-
-
-def _repeat(rows: DataFrame, hot: DataFrame, lane: str, nulls_match: bool = False) -> DataFrame:
-    partners = _join(rows, hot, hot.columns[:-1], "left", nulls_match=nulls_match)
-    return partners.withColumn(lane, F.explode(F.sequence(F.lit(0), F.coalesce(_LANES, F.lit(1)) - 1)))
+def _hot_keys(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+    """The keys whose ``_rows`` in the tables multiply to more than one task takes, and the ``_tasks`` they fill."""
+    keys = stack(table.select(*on, F.lit(number).alias("_table")) for number, table in enumerate(tables))
+    rows = [F.count_if(F.col("_table") == number) for number in range(len(tables))]
+    tasks = math.prod(F.greatest(count, F.lit(1.0)) for count in rows) / task_rows(keys.sparkSession)
+    counted = keys.where(has_key(on)).groupBy(*on).agg(F.array(*rows).alias("_rows"), tasks.alias("_tasks"))
+    return counted.where(F.col("_tasks") > 1)
+
+
+def _salted(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Lay each hot key out as a grid: a side's rows are dealt over its own lanes and repeated over the other's."""
+    own, partners = (F.greatest(F.col("_rows")[side], F.lit(1)) for side in (0, 1))
+    tasks = F.least("_tasks", F.lit(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    left_lanes = F.ceil(F.least(tasks, own, F.sqrt(tasks * own / partners)))
+    right_lanes = F.least(partners, F.ceil(tasks / left_lanes))
+    grids = _hot_keys([left, right], on).select(*on, left_lanes.alias(_LEFT_LANES), right_lanes.alias(_RIGHT_LANES))
+    grids = materialize(grids, "hot-keys")
+
+    def in_lanes(rows: DataFrame, dealt: str, repeated: str) -> DataFrame:
+        lanes = {_LEFT_LANE: F.coalesce(_LEFT_LANES, F.lit(1)), _RIGHT_LANE: F.coalesce(_RIGHT_LANES, F.lit(1))}
+        placed = lookup(rows, grids, on).withColumn(dealt, F.pmod(_row_hash(rows, on), lanes[dealt]))
+        return placed.withColumn(repeated, F.explode(F.sequence(F.lit(0), lanes[repeated] - 1)))
+
+    right = in_lanes(right, _RIGHT_LANE, _LEFT_LANE).drop(_LEFT_LANES, _RIGHT_LANES).withColumn(_MATCHED, F.lit(True))
+    right = right.withColumn("_cell", F.struct(_LEFT_LANE, _RIGHT_LANE)).drop(_LEFT_LANE, _RIGHT_LANE)
+    left = in_lanes(left, _LEFT_LANE, _RIGHT_LANE)
+    left = left.withColumn("_cell", F.struct(_LEFT_LANE, _RIGHT_LANE)).drop(_LEFT_LANE, _RIGHT_LANE, _LEFT_LANES)
+    # A key with several right lanes has partners, so a lane of it that stayed empty must not add an unmatched row.
+    is_real = F.col(_MATCHED) | (F.coalesce(_RIGHT_LANES, F.lit(1)) == 1)
+    return lookup(left, right, [*on, "_cell"], how).where(is_real).drop("_cell", _RIGHT_LANES, _MATCHED)
+
+
+def _row_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Unlike a random number, this is the same when a task runs again."""
+    others = [field.name for field in rows.schema if field.name not in on and isinstance(field.dataType, AtomicType)]
+    return F.hash(F.lit(0), *others[:_SPREADING_COLUMNS])
 
 
 def _join(

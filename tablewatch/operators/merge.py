@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewatch.functions import ColumnOrName
 from tablewatch.functions.keys import has_key
 from tablewatch.functions.numbers import is_true
-from tablewatch.operators.joins import fan_out, matching, missing_from
+from tablewatch.operators.joins import lookup, missing_from
 
 ACTION = "merge_action"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -47,10 +47,11 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     """Merge ``changes``, which are unique by key, into ``target``; ``merge_action`` says what happened to a row.
 
     A change overwrites every target row with its key and is inserted if there is none. A key with a null
-    in it matches nothing. Each side meets only the keys of the other, so the target is not shuffled while
-    the changed keys fit a broadcast. A full outer join would always shuffle it.
+    in it matches nothing. The target's rows pass through one join, and are not shuffled while the changes fit a
+    broadcast. A full outer join would always shuffle them.
     """
-    kept = missing_from(target, changes, keys).withColumn(ACTION, F.lit(KEPT))
-    overwritten = matching(target.select(*keys, F.lit(UPDATED).alias(ACTION)), changes, keys)
-    applied = fan_out(changes.select(*target.columns), overwritten, keys, right_origin=target)
-    return kept.unionByName(applied.fillna({ACTION: INSERTED}))
+    changes = changes.select(*target.columns)
+    met, change = lookup(target, changes.select(*keys, F.struct("*").alias("_change")), keys), F.col("_change")
+    cells = [F.when(change.isNull(), F.col(name)).otherwise(change[name]).alias(name) for name in target.columns]
+    held = met.select(*cells, F.when(change.isNull(), KEPT).otherwise(UPDATED).alias(ACTION))
+    return held.unionByName(missing_from(changes, target, keys).withColumn(ACTION, F.lit(INSERTED)))

@@ -4,8 +4,7 @@
     load      bring the registered tables' targets up to their new watermarks
     snapshot  copy the history tables into the night's bronze folder
     gate      compare the copies' row counts and checksums with their sources
-    facts     build the posting and hours facts from the copies that passed
-    refresh   rebuild the finance dataset's partitions that have changed
+    facts     build the posting and hours facts from the copies that passed, and store the partitions that changed
 
 Stages hand over only through stored tables, and each may be repeated safely.
 """
@@ -13,18 +12,16 @@ Stages hand over only through stored tables, and each may be repeated safely.
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from tablewatch.bronze.copying import copy_tables
 from tablewatch.bronze.store import BronzeStore
-from tablewatch.concurrency import in_parallel
 from tablewatch.errors import JobFailed, error_text
-from tablewatch.facts.hours import hours_fact
-from tablewatch.facts.postings import posting_fact
-from tablewatch.loads.incremental import load_registered
+from tablewatch.loads import incremental
 from tablewatch.loads.registry import Registry
-from tablewatch.loads.versioning import fold_snapshot
+from tablewatch.loads.versioning import fold_snapshot, ledger_history
 from tablewatch.logs.statuses import FAILED, SUCCESS
 from tablewatch.operators.merge import surviving_records
 from tablewatch.refresh import finance
@@ -40,7 +37,6 @@ log = logging.getLogger(__name__)
 
 STOPPED = "Stopped"
 
-_FACTS = {"fact_posting": posting_fact, "fact_hours": hours_fact}
 _REPORT = "run_id string, step int, stage string, table_name string, status string, row_count bigint, detail string"
 
 
@@ -67,7 +63,7 @@ class NightlyRun:
         self._as_of = datetime.fromisoformat(state["as_of"]) if state else as_of
         self._bronze = BronzeStore(warehouse)
         self._copies = self._bronze.source(self._as_of.date())
-        self._ledger = warehouse.table("history", "ledger_lines", initial=source("ledger_lines"))
+        self._ledger = ledger_history(warehouse, source("ledger_lines"))
 
     def run(self) -> None:
         """Run the stages that have not finished. A stage that stops is noted in the journal, and raises."""
@@ -77,7 +73,6 @@ class NightlyRun:
             "snapshot": self._snapshot,
             "gate": self._gate,
             "facts": self._facts,
-            "refresh": self._refresh,
         }
         for name, stage in stages.items():
             number, state = self._journal.latest()
@@ -95,6 +90,12 @@ class NightlyRun:
                 raise
             self._record(number + 1, finished | {name: items}, stopped={})
 
+    def require_loads(self) -> None:
+        """Raise if a table failed to load in this run. Its watermark has stayed, so the next run tries again."""
+        loads = self._journal.latest()[1].get("finished", {}).get("load", [])
+        if failed := [str(load["table_name"]) for load in loads if load["status"] == incremental.FAILED]:
+            raise RunStopped(f"could not load {', '.join(failed)}")
+
     def report(self) -> DataFrame:
         """One row per finished stage and table, and one for the stage that stopped the run, if any did."""
         _, state = self._journal.latest()
@@ -114,13 +115,15 @@ class NightlyRun:
 
     def _history(self) -> list[dict]:
         records = surviving_records(self._source("ledger_export"), ["rec_id"], "row_version", "is_deleted")
-        fold_snapshot(self._ledger, records, "rec_id", self._as_of)
+        fold_snapshot(self._ledger, records, self._as_of)
         return [_item("ledger_lines", SUCCESS, self._ledger.read().count())]
 
     def _load(self) -> list[dict]:
-        """The facts do not read the targets, so a table that fails to load is reported and stops nothing."""
+        """The facts need the deleted and late rows that targets lack, so a failed load does not hold them up."""
         registry = Registry(self._warehouse, self._source("table_config"))
-        loads = load_registered(self._warehouse, registry, self._history_table, "erp", self._as_of).collect()
+        loads = incremental.load_registered(
+            self._warehouse, registry, self._history_table, "erp", self._as_of, run_id=self._run_id
+        ).collect()
         return [_item(load.source_table, load.outcome, load.target_rows, load.error_message) for load in loads]
 
     def _snapshot(self) -> list[dict]:
@@ -139,15 +142,7 @@ class NightlyRun:
         return [_item(check.table_name, check.status, check.bronze_rows) for check in counts.report.collect()]
 
     def _facts(self) -> list[dict]:
-        def build(name: str) -> dict:
-            stored = self._warehouse.table("facts", name).replace(_FACTS[name](self._copies))
-            return _item(name, SUCCESS, stored.count())
-
-        return in_parallel(self._warehouse.spark, build, _FACTS)
-
-    def _refresh(self) -> list[dict]:
-        postings, hours = (self._warehouse.table("facts", name).read() for name in _FACTS)
-        facts = {"fact_posting": finance.postings_by_month(postings), "fact_hours": finance.hours_by_quarter(hours)}
+        facts = {name: finance.fresh_fact(cache(self._copies), name) for name in finance.FACTS}
         dataset = Dataset(self._warehouse, finance.DATASET, facts)
         result = dataset.refresh_if_idle(Request(dict.fromkeys(facts, ()), AUTOMATIC), self._source("activity_events"))
         if not result.succeeded:

@@ -20,11 +20,6 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def task_bytes(spark: SparkSession) -> int:
-    """The stored size one task handles comfortably; smaller inputs are not worth probing or splitting."""
-    return int(spark.conf.get("spark.tablewatch.taskBytes", str(32 * MEGABYTE)))
-
-
 def task_rows(spark: SparkSession) -> int:
-    """The number of rows of one join key above which the key is spread over several tasks."""
+    """The rows that one task should take. A join key with more is salted, and a range of keys holds about so many."""
     return int(spark.conf.get("spark.tablewatch.taskRows", "250000"))

@@ -11,7 +11,7 @@ up the table. Until that file appears, readers get the previous rows. Nothing is
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
 from types import MappingProxyType
@@ -24,9 +24,11 @@ from pyspark.sql.types import StructType
 
 from tablewatch.sources import UnknownTableError
 from tablewatch.sources.filesystem import FileSystem
-from tablewatch.sources.frames import is_large_file_scan, local_frame, source_file
+from tablewatch.sources.frames import local_frame
 
 Transform = Callable[[DataFrame], DataFrame]
+# A SQL expression that names a row's partition, or a function that chooses one for a table's first rows.
+Partitioning = str | Callable[[DataFrame], str | None] | None
 
 _PARTITION = "_partition"
 _NO_NOTES = MappingProxyType({})
@@ -36,8 +38,8 @@ def _partition_of(path: str) -> str:
     return unquote(path.partition(f"/{_PARTITION}=")[2].partition("/")[0])
 
 
-def _relative(file_uri: str) -> str:
-    return "data/" + unquote(file_uri.rpartition("/data/")[2])
+def _label(partition_by: str) -> Column:
+    return F.coalesce(F.expr(partition_by).cast("string"), F.lit("none"))
 
 
 @dataclass(frozen=True)
@@ -47,25 +49,27 @@ class FileSet:
     root: str
     schema: StructType
     paths: tuple[str, ...] = ()
+    partition_by: str | None = None
 
     @classmethod
-    def write(cls, rows: DataFrame, root: str, partition_by: str | None = None) -> FileSet:
+    def write(cls, rows: DataFrame, root: str, partition_by: str | None = None, order: Sequence[str] = ()) -> FileSet:
         """Write rows to a new folder. Rebalancing gives large partitions many writers and small ones one."""
         folder = f"data/{uuid4().hex}"
         if partition_by is None:
             rows.write.parquet(f"{root}/{folder}", compression="snappy")
             return cls(root, rows.schema, (folder,))
-        labelled = rows.withColumn(_PARTITION, F.col(partition_by)).hint("rebalance", _PARTITION)
-        labelled.write.parquet(f"{root}/{folder}", partitionBy=_PARTITION, compression="snappy")
+        labelled = rows.withColumn(_PARTITION, _label(partition_by)).hint("rebalance", _PARTITION)
+        ordered = labelled.sortWithinPartitions(_PARTITION, *order)
+        ordered.write.parquet(f"{root}/{folder}", partitionBy=_PARTITION, compression="snappy")
         names = FileSystem(rows.sparkSession, root).names(f"{folder}/{_PARTITION}=*")
-        return cls(root, rows.schema, tuple(f"{folder}/{name}" for name in names))
+        return cls(root, rows.schema, tuple(f"{folder}/{name}" for name in names), partition_by)
 
     @classmethod
     def from_json(cls, root: str, saved: Mapping) -> FileSet:
-        return cls(root, StructType.fromJson(saved["schema"]), tuple(saved["paths"]))
+        return cls(root, StructType.fromJson(saved["schema"]), tuple(saved["paths"]), saved.get("partition_by"))
 
     def to_json(self) -> dict:
-        return {"schema": self.schema.jsonValue(), "paths": self.paths}
+        return {"schema": self.schema.jsonValue(), "paths": self.paths, "partition_by": self.partition_by}
 
     @property
     def locations(self) -> list[str]:
@@ -87,7 +91,7 @@ class FileSet:
         return sum(map(FileSystem(spark, self.root).size, self.paths))
 
     def with_paths(self, paths: Iterable[str]) -> FileSet:
-        return FileSet(self.root, self.schema, tuple(paths))
+        return FileSet(self.root, self.schema, tuple(paths), self.partition_by)
 
     def only(self, partitions: Collection[str] | None) -> FileSet:
         """The files of these partitions; all files for ``None``."""
@@ -104,7 +108,8 @@ class FileSet:
             known = columns.setdefault(column.name, column)
             if known.simpleString() != column.simpleString():
                 raise TypeError(f"cannot add {column.simpleString()} to stored {known.simpleString()}")
-        return FileSet(self.root, StructType(list(columns.values())), self.paths + other.paths)
+        partition_by = other.partition_by if not self.paths or self.partition_by == other.partition_by else None
+        return FileSet(self.root, StructType(list(columns.values())), self.paths + other.paths, partition_by)
 
 
 class VersionFiles:
@@ -142,12 +147,19 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, *, initial: DataFrame | None = None, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        initial: DataFrame | None = None,
+        partition_by: Partitioning = None,
+        order: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self._initial = initial
         self._partition_by = partition_by
+        self._order = order
         self._versions = VersionFiles(spark, path)
 
     def version(self) -> Version:
@@ -193,32 +205,30 @@ class StoredTable:
 
         ``verify`` runs once they are written. If it raises, they never become part of the table.
         """
-        added = self._write(rows)
+        added = self._write(rows, self.version().files.partition_by)
         if verify:
             verify()
         while True:
             base = self.version()
-            held = base.files if base.number or self._initial is None else self._write(self._initial)
+            is_first = not base.number and self._initial is not None
+            held = self._write(self._initial, added.partition_by) if is_first else base.files
             # If another job's rows got in first, these go on top of them.
             with suppress(FileExistsError):
                 self._publish(base, held.plus(added), {**base.notes, **notes})
                 return added.read(self.spark)
 
-    def rewrite(self, affected: Transform, change: Transform, *, notes: Mapping = _NO_NOTES) -> None:
-        """Replace the files that hold ``affected`` rows with ``change`` of those files' rows.
+    def rewrite(self, change: Transform, touching: DataFrame | None = None, *, notes: Mapping = _NO_NOTES) -> None:
+        """Replace the partitions into which the rows of ``touching`` fall, or all, with ``change`` of their rows.
 
-        ``affected`` filters the table, and only the columns it tests are read. All other files stay as
-        they are, so what is shuffled and written follows the reach of the change, not the table's size.
+        The other partitions are neither read nor written, so the work follows the reach of the change.
         """
         base = self.version()
-        rows, spared = self.read(), base.files.with_paths(())
-        # Rewriting a small table whole is cheaper than searching it, and gathers its small files on the way.
-        if base.files.paths and is_large_file_scan(rows):
-            holders = affected(rows.withColumn("_file", source_file())).select("_file").distinct()
-            touched = base.files.with_paths(_relative(uri) for (uri,) in holders.collect())
-            spared = base.files.with_paths(map(_relative, rows.inputFiles())).minus(touched)
-            rows = touched.read(self.spark)
-        self._publish(base, spared.plus(self._write(change(rows))), {**base.notes, **notes})
+        touched, partition_by = base.files, base.files.partition_by
+        if partition_by and touching is not None:
+            touched = base.files.only({name for (name,) in touching.select(_label(partition_by)).distinct().collect()})
+        rows = touched.read(self.spark) if base.number else self.read()
+        written = self._write(change(rows), partition_by or self._partitioning_for(rows))
+        self._publish(base, base.files.minus(touched).plus(written), {**base.notes, **notes})
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Put ``rows`` in the place of those that meet ``condition``."""
@@ -226,15 +236,18 @@ class StoredTable:
             self.replace(rows)
             return
         others = ~condition.eqNullSafe(True)
-        self.rewrite(lambda held: held.where(condition), lambda held: held.where(others).unionByName(rows))
+        self.rewrite(lambda held: held.where(others).unionByName(rows), self.read().where(condition))
 
     def compact(self) -> None:
         """Rewrite the same rows as fewer and larger files, after many small appends or merges."""
         base = self.version()
         self._publish(base, self._write(self.read()), base.notes)
 
-    def _write(self, rows: DataFrame) -> FileSet:
-        return FileSet.write(rows, self.path, self._partition_by)
+    def _partitioning_for(self, rows: DataFrame) -> str | None:
+        return self._partition_by(rows) if callable(self._partition_by) else self._partition_by
+
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> FileSet:
+        return FileSet.write(rows, self.path, partition_by or self._partitioning_for(rows), self._order)
 
     def _publish(self, base: Version, files: FileSet, notes: dict) -> None:
         self._versions.publish(base.number + 1, files.to_json() | {"notes": notes})

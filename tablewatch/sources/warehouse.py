@@ -1,6 +1,6 @@
 """The folder in which jobs keep targets, facts, logs and the load registry between runs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tablewatch.sources.filesystem import child_path
 from tablewatch.sources.scratch import new_folder
@@ -17,5 +17,6 @@ class Warehouse:
     def path(self, *names: str) -> str:
         return child_path(self.root, *names)
 
-    def table(self, *names: str, initial: DataFrame | None = None, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, self.path(*names), initial=initial, partition_by=partition_by)
+    def table(self, *names: str, **options) -> StoredTable:
+        """The table at this path, with any options of ``StoredTable``."""
+        return StoredTable(self.spark, self.path(*names), **options)

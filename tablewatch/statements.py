@@ -10,7 +10,9 @@ def sql_beside(job: Callable, *, partial: bool = False) -> str | None:
     A job with columns that SQL cannot state, such as durations, has a ``<job>.partial.sql`` for its other
     columns instead, which is returned only if ``partial`` allows it.
     """
-    folder = resources.files(job.__module__.rpartition(".")[0]) / "sql"
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
+    folder = resources.files(package) / "sql"
     for suffix in (".sql", ".partial.sql") if partial else (".sql",):
         path = folder / f"{job.__name__}{suffix}"
         if path.is_file():

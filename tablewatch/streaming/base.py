@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewatch.functions import ColumnOrName
-from tablewatch.functions.clock import day_number
+from tablewatch.functions.clock import hour_number
 from tablewatch.sources.schemas import LAYOUTS
-from tablewatch.sources.stored import StoredTable
+from tablewatch.sources.stored import StoredTable, Transform
 from tablewatch.sources.warehouse import Warehouse
 
 _BATCH_NOTE = "last_batch"
-_DAY, _PERIOD = "stored_day", "stored_period"
-_PERIOD_DAYS = 28
+_HOUR = "stored_hour"
+_PERIOD_HOURS = 28 * 24
 
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -36,31 +36,34 @@ def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     table.append(rows, notes={_BATCH_NOTE: batch_id})
 
 
-class DailyLog:
-    """An append-only table of which a batch reads only the days it concerns, given as ``day_number``s.
+def rewrite_batch(table: StoredTable, change: Transform, touching: DataFrame, batch_id: int) -> None:
+    """Change the partitions that a batch touches and store its id in one step."""
+    table.rewrite(change, touching, notes={_BATCH_NOTE: batch_id})
 
-    Periods of several weeks are folders, and within a period Parquet's statistics skip the other days.
+
+class HourlyLog:
+    """An append-only table of which a batch reads only the hours it concerns, given as ``hour_number``s.
+
+    Periods of several weeks are folders. Their files are sorted by hour, so Parquet's statistics skip the others.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, like: DataFrame, time: ColumnOrName):
-        self._day = day_number(time)
-        self.table = warehouse.table("streams", name, partition_by=_PERIOD)
-        self.table.create_if_missing(self._dated(like).schema)
+        self._hour = hour_number(time)
+        self.table = warehouse.table("streams", name, partition_by=f"{_HOUR} div {_PERIOD_HOURS}", order=[_HOUR])
+        self.table.create_if_missing(like.withColumn(_HOUR, self._hour).schema)
 
-    def days_of(self, rows: DataFrame) -> list[int]:
-        return [day for (day,) in rows.select(self._day).distinct().collect()]
+    def hours_of(self, rows: DataFrame) -> list[int]:
+        return [hour for (hour,) in rows.select(self._hour).distinct().collect()]
 
-    def read(self, days: Collection[int] | None = None) -> DataFrame:
-        if days is None:
-            return self.table.read().drop(_DAY, _PERIOD)
-        files = self.table.version().files.only({str(day // _PERIOD_DAYS) for day in days})
-        return files.read(self.table.spark).where(F.col(_DAY).isin(*days)).drop(_DAY, _PERIOD)
+    def read(self, hours: Collection[int] | None = None) -> DataFrame:
+        if hours is None:
+            return self.table.read().drop(_HOUR)
+        files = self.table.version().files.only({str(hour // _PERIOD_HOURS) for hour in hours})
+        listed = ", ".join(f"{hour}L" for hour in hours) or "NULL"
+        return files.read(self.table.spark).where(f"{_HOUR} IN ({listed})").drop(_HOUR)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        append_batch(self.table, self._dated(rows), batch_id)
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({_DAY: self._day, _PERIOD: F.floor(self._day / _PERIOD_DAYS).cast("string")})
+        append_batch(self.table, rows.withColumn(_HOUR, self._hour), batch_id)
 
 
 class StreamJob(ABC):
@@ -70,7 +73,6 @@ class StreamJob(ABC):
     """
 
     name: str
-    output_mode = "append"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -89,7 +91,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``"1 minute"``; without it, stop when all files are read."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", self.warehouse.path("checkpoints", self.name)).start()
 

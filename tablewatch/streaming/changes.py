@@ -7,6 +7,7 @@ from tablewatch.functions.keys import has_key
 from tablewatch.functions.numbers import is_true
 from tablewatch.operators.joins import matching, missing_from
 from tablewatch.operators.merge import latest_per_key
+from tablewatch.sources.partitioning import by_key
 from tablewatch.sources.warehouse import Warehouse
 from tablewatch.streaming.base import StreamJob, append_batch, holds_batch
 
@@ -25,7 +26,7 @@ class LedgerChanges(StreamJob):
     def __init__(self, warehouse: Warehouse, ledger: DataFrame):
         super().__init__(warehouse)
         unversioned = ledger.withColumns({_VERSION: F.lit(None).cast("bigint"), _DELETED: F.lit(False)})
-        self.table = warehouse.table("streams", self.name, initial=unversioned)
+        self.table = warehouse.table("streams", self.name, initial=unversioned, partition_by=by_key(*_KEYS))
         self.rejects = warehouse.table("rejects", self.name)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -38,7 +39,7 @@ class LedgerChanges(StreamJob):
             winners = latest_per_key(rivals.unionByName(changes), _KEYS, _VERSION)
             return missing_from(rows, changes, _KEYS).unionByName(winners)
 
-        self.table.rewrite(lambda rows: matching(rows, changes, _KEYS), merge)
+        self.table.rewrite(merge, changes)
 
     def result(self) -> DataFrame:
         return self.table.read().where(~is_true(_DELETED)).drop(_DELETED)

@@ -4,20 +4,19 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tablewatch.functions.clock import hour_start
 from tablewatch.logs.statuses import PASS, ROWCOUNT
-from tablewatch.monitoring.copies import copy_count, means, outcomes, successful, volume
-from tablewatch.operators.joins import fan_out, missing_from
-from tablewatch.operators.merge import latest_per_key
+from tablewatch.monitoring.copies import copy_count, outcomes, successful, volume
+from tablewatch.operators.joins import lookup, missing_from
 from tablewatch.operators.stacking import stack
-from tablewatch.session import overridden
 from tablewatch.sources.folder import no_rows
+from tablewatch.sources.partitioning import by_month
+from tablewatch.sources.scratch import materialize
 from tablewatch.sources.warehouse import Warehouse
-from tablewatch.streaming.base import DailyLog, StreamJob, holds_batch
+from tablewatch.streaming.base import HourlyLog, StreamJob, holds_batch, rewrite_batch
 
-_STATE_PARTITIONS = 4
+_WINDOW = ("window_start", "job_name")
 
 # A check belongs to a copy if it ran within this time after it.
 _CHECK_WINDOW = timedelta(hours=1)
@@ -27,31 +26,26 @@ _SUBJECT = ("run_id", "table_name")
 class CopyMetrics(StreamJob):
     """Copies, failures, volume and throughput per hour and job.
 
-    Spark keeps the running totals, one small row per hour and job, and hands over those that a batch changed.
+    A batch adds its own totals to those stored for the months it touches, so the stream needs no state of its own.
     """
 
     name = "copy_metrics"
-    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = warehouse.table("streams", self.name, initial=self.prepare(no_rows(warehouse.spark, "copy_log")))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        hours = stream.groupBy(hour_start("created_at").alias("window_start"), "job_name")
-        return hours.agg(copy_count(), *outcomes(), *volume(), *means("avg_throughput"))
-
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Spark keeps a state store per shuffle partition, of which a cluster has far too many for this state."""
-        with overridden(self.warehouse.spark, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
-            return super().start(*streams, every=every)
+        nothing = _hourly_totals(no_rows(warehouse.spark, "copy_log"))
+        self.table = warehouse.table("streams", self.name, initial=nothing, partition_by=by_month("window_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Totals only grow, so the one that covers more copies is the newer."""
-        self.table.replace(latest_per_key(self.table.read().unionByName(batch), ["window_start", "job_name"], "copies"))
+        if holds_batch(self.table, batch_id):
+            return
+        added = materialize(_hourly_totals(batch), "totals")
+        sums = [F.sum(name).alias(name) for name in added.columns if name not in _WINDOW]
+        rewrite_batch(self.table, lambda held: held.unionByName(added).groupBy(*_WINDOW).agg(*sums), added, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        mean = F.try_divide("throughput_sum", "throughput_count")
+        return self.table.read().withColumn("avg_throughput", mean).drop("throughput_sum", "throughput_count")
 
 
 class CopyValidation(StreamJob):
@@ -66,7 +60,7 @@ class CopyValidation(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         nothing = self.prepare(no_rows(warehouse.spark, "copy_log"), no_rows(warehouse.spark, "validation_log"))
-        self.log = DailyLog(warehouse, self.name, nothing, F.coalesce("copied_at", "checked_at"))
+        self.log = HourlyLog(warehouse, self.name, nothing, F.coalesce("copied_at", "checked_at"))
 
     def prepare(self, copy_log: DataFrame, validation_log: DataFrame) -> DataFrame:
         copies = successful(copy_log).select(
@@ -79,10 +73,10 @@ class CopyValidation(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if holds_batch(self.log.table, batch_id):
             return
-        nearby_days = {day + shift for day in self.log.days_of(batch) for shift in (-1, 0, 1)}
-        earlier = self.log.read(nearby_days)
-        known = stack([earlier.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True))])
-        self.log.append(_new_matches(known).select(*batch.columns).unionByName(batch), batch_id)
+        batch = materialize(batch, "batch")
+        earlier = self.log.read({hour + shift for hour in self.log.hours_of(batch) for shift in (-1, 0, 1)})
+        matches = stack([_matches(batch, stack([earlier, batch])), _matches(earlier, batch)])
+        self.log.append(matches.select(*batch.columns).unionByName(batch), batch_id)
 
     def result(self) -> DataFrame:
         rows = self.log.read().where(F.col("log_id").isNotNull())
@@ -93,24 +87,24 @@ class CopyValidation(StreamJob):
         )
 
 
-def _new_matches(known: DataFrame) -> DataFrame:
-    """The matches of which the copy or the check ``is_new``.
+def _hourly_totals(copies: DataFrame) -> DataFrame:
+    throughput = F.sum("throughput_mbps").alias("throughput_sum"), F.count("throughput_mbps").alias("throughput_count")
+    hours = copies.groupBy(hour_start("created_at").alias("window_start"), "job_name")
+    return hours.agg(copy_count(), *outcomes(), *volume(), *throughput)
+
+
+def _matches(with_copies: DataFrame, with_checks: DataFrame) -> DataFrame:
+    """The matches of the copies among some rows with the checks among others.
 
     The copy's clock hour is part of the join key, so a run that copies and checks one table all day long is
     never paired in full.
     """
-    copies = known.where(F.col("check_id").isNull()).select(
-        *_SUBJECT, hour_start("copied_at").alias("copy_hour"), "log_id", "copied_at", "is_new"
+    copies = with_copies.where(F.col("check_id").isNull()).select(
+        *_SUBJECT, hour_start("copied_at").alias("copy_hour"), "log_id", "copied_at"
     )
-    hour = hour_start("checked_at")
-    checks = known.where(F.col("log_id").isNull()).select(
-        *_SUBJECT,
-        F.explode(F.array(hour, hour - _CHECK_WINDOW)).alias("copy_hour"),
-        "check_id",
-        "checked_at",
-        "outcome",
-        F.col("is_new").alias("is_new_check"),
+    hours = F.array(hour_start("checked_at"), hour_start("checked_at") - _CHECK_WINDOW)
+    checks = with_checks.where(F.col("log_id").isNull()).select(
+        *_SUBJECT, F.explode(hours).alias("copy_hour"), "check_id", "checked_at", "outcome"
     )
     in_time = F.col("checked_at").between(F.col("copied_at"), F.col("copied_at") + _CHECK_WINDOW)
-    is_new = F.col("is_new") | F.col("is_new_check")
-    return fan_out(copies, checks, [*_SUBJECT, "copy_hour"], "inner").where(in_time & is_new)
+    return lookup(copies, checks, [*_SUBJECT, "copy_hour"], "inner", where=in_time)

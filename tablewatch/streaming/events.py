@@ -5,21 +5,23 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.functions.clock import day_number, hour_start, seconds_between
+from tablewatch.functions.clock import hour_start, seconds_between
 from tablewatch.operators.joins import missing_from
 from tablewatch.sources.folder import no_rows
+from tablewatch.sources.partitioning import by_month
+from tablewatch.sources.scratch import materialize
 from tablewatch.sources.warehouse import Warehouse
-from tablewatch.streaming.base import DailyLog, StreamJob, holds_batch
+from tablewatch.streaming.base import HourlyLog, StreamJob, holds_batch
 
 LATE_SECONDS = 3600
 
 _TIMING = ("event_id", "activity_type", "event_at", "enqueued_at")
 
 
-def _append_first_deliveries(log: DailyLog, events: DataFrame, days: Collection[int], batch_id: int) -> None:
-    """A repeat has its original's ``event_at``, however late it comes, so only that day is searched."""
+def _append_first_deliveries(log: HourlyLog, events: DataFrame, hours: Collection[int], batch_id: int) -> None:
+    """A repeat has its original's ``event_at``, however late it comes, so only that hour is searched."""
     if not holds_batch(log.table, batch_id):
-        log.append(missing_from(events.distinct(), log.read(days), ["event_id"]), batch_id)
+        log.append(missing_from(events.distinct(), log.read(hours), ["event_id"]), batch_id)
 
 
 class EventLog(StreamJob):
@@ -29,7 +31,8 @@ class EventLog(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.log = DailyLog(warehouse, self.name, self.prepare(no_rows(warehouse.spark, "activity_events")), "event_at")
+        nothing = self.prepare(no_rows(warehouse.spark, "activity_events"))
+        self.log = HourlyLog(warehouse, self.name, nothing, "event_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
@@ -37,7 +40,7 @@ class EventLog(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        _append_first_deliveries(self.log, batch, self.log.days_of(batch), batch_id)
+        _append_first_deliveries(self.log, batch, self.log.hours_of(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.log.read()
@@ -55,23 +58,25 @@ def hourly_lag(events: DataFrame) -> DataFrame:
 
 
 class ArrivalLag(StreamJob):
-    """The ``hourly_lag`` of the feed. A batch recomputes its days from the events seen, so none counts twice."""
+    """The ``hourly_lag`` of the feed. A batch recomputes its hours from the events seen, so none counts twice."""
 
     name = "arrival_lag"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         nothing = self.prepare(no_rows(warehouse.spark, "activity_events"))
-        self.seen = DailyLog(warehouse, f"{self.name}_events", nothing, "event_at")
-        self.table = warehouse.table("streams", self.name, initial=hourly_lag(nothing))
+        self.seen = HourlyLog(warehouse, f"{self.name}_events", nothing, "event_at")
+        months = by_month("window_start")
+        self.table = warehouse.table("streams", self.name, initial=hourly_lag(nothing), partition_by=months)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_TIMING)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.seen.days_of(batch)
-        _append_first_deliveries(self.seen, batch, days, batch_id)
-        self.table.replace_where(day_number("window_start").isin(*days), hourly_lag(self.seen.read(days)))
+        hours = self.seen.hours_of(batch)
+        _append_first_deliveries(self.seen, batch, hours, batch_id)
+        fresh = materialize(hourly_lag(self.seen.read(hours)), "lag")
+        self.table.rewrite(lambda held: missing_from(held, fresh, ["window_start"]).unionByName(fresh), fresh)
 
     def result(self) -> DataFrame:
         return self.table.read()

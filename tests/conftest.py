@@ -81,11 +81,5 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Shrink every size limit, so that small tables take the paths meant for large ones."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.tablewatch.taskBytes": "-1",
-            "spark.tablewatch.taskRows": "2",
-        }
-    )
+    """Shrink the size limits, so that small tables are shuffled, salted and divided as large ones are."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.tablewatch.taskRows": "2"})

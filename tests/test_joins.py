@@ -2,7 +2,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewatch.operators.history import drop_retired, join_versions, live_or_retired
-from tablewatch.operators.joins import fan_out, flag_matches, lookup, matching, measured, missing_from, validity_join
+from tablewatch.operators.joins import (
+    Origins,
+    fan_out,
+    flag_matches,
+    lookup,
+    matching,
+    measured,
+    missing_from,
+    validity_join,
+)
 from tests.support import frame, plan_of, rows_of
 
 ROWS = 90_000
@@ -80,13 +89,35 @@ def test_rows_tied_only_to_expired_versions_go_and_unmatched_rows_stay(spark, ei
 
 
 @pytest.mark.parametrize("hot_key", [1, None])
-def test_a_hot_left_key_is_split_even_against_a_side_grouped_by_that_key(spark, small_tasks, hot_key):
+def test_a_hot_left_key_is_split_even_against_a_side_grouped_by_that_key(spark, small_tasks, configure, hot_key):
     left = one_third_on(spark, hot_key)
     right = spark.range(ROWS).groupBy((F.col("id") + 1).alias("key")).agg(F.count("*").alias("partners"))
     assert largest_task_share(left.join(right, "key", "left")) > 1 / 3
+    assert largest_task_share(fan_out(left, right, ["key"])) < 1 / 10
+    configure(
+        {
+            "spark.sql.adaptive.enabled": "true",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        }
+    )
     assert largest_task_share(lookup(left, right, ["key"])) < 1 / 10
 
 
+def test_a_key_that_lies_in_one_input_partition_is_split(spark, small_tasks):
+    left = spark.range(ROWS, numPartitions=3).select(F.greatest("id", F.lit(ROWS // 3)).alias("key"), "id")
+    assert largest_task_share(fan_out(left, spark.range(ROWS).toDF("key"), ["key"])) < 1 / 10
+
+
+def test_a_key_that_an_earlier_join_made_hot_is_split(spark, small_tasks):
+    first = spark.range(ROWS).select(F.greatest("id", F.lit(200)).alias("key"), "id")
+    second, third = first.toDF("key", "other_id"), spark.range(ROWS).toDF("key")
+    origins = Origins(["key"], first, second, third)
+    joined = fan_out(fan_out(first, second, ["key"], origins=origins), third, ["key"], origins=origins)
+    assert largest_task_share(joined) < 1 / 10
+
+
 def test_a_hot_right_key_is_salted(spark, small_tasks):
     left, right = spark.range(1, 10_000).withColumnRenamed("id", "key"), one_third_on(spark, 1)
     assert largest_task_share(left.join(right, "key", "left")) > 1 / 2

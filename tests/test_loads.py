@@ -2,10 +2,12 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tablewatch.functions.clock import BEGINNING
+from tablewatch.errors import JobFailed
+from tablewatch.functions.clock import BEGINNING, moment
 from tablewatch.loads import jobs
 from tablewatch.loads.full import load_in_full
 from tablewatch.loads.incremental import load_and_record, load_registered, load_table, pending_slice
@@ -13,8 +15,9 @@ from tablewatch.loads.registry import Registry
 from tablewatch.loads.sequence import load_new_ids
 from tablewatch.loads.target import RepeatedKeyError, Repeats, Target
 from tablewatch.loads.watermarks import check_and_repair
+from tablewatch.monitoring.jobs import incremental_efficiency
 from tablewatch.settings import AS_OF
-from tests.support import failing, frame, rows_of, stopped_before_publishing
+from tests.support import failing, frame, plan_of, rows_of, stopped_before_publishing, table
 
 SCHEMA = "rec_id bigint, value string, modified_at timestamp_ntz"
 
@@ -51,17 +54,15 @@ def test_a_load_takes_only_rows_after_the_watermark_and_then_moves_it(spark, reg
     assert state(registry, "watermark_value", "load_status", "rows_loaded") == [(day(3), "Success", 2)]
 
 
-def test_a_slice_of_a_large_source_opens_only_the_files_with_changes(spark, warehouse, as_if_large):
-    source = warehouse.table("source")
-    (unchanged,) = source.append(frame(spark, SCHEMA, (1, "a", day(1)), (2, "b", None)).coalesce(1)).inputFiles()
-    source.append(frame(spark, SCHEMA, (3, "c", day(1)), (4, "d", day(5))).coalesce(1))
-    nothing, same = pending_slice(source.read(), "modified_at", day(9))
+def test_a_slice_gives_parquet_an_id_to_skip_row_groups_by(spark, warehouse):
+    rows = [(1, "a", day(1)), (2, "b", None), (3, "c", day(1)), (4, "d", day(5)), (None, "e", day(4))]
+    source = warehouse.table("source").replace(frame(spark, SCHEMA, *rows))
+    nothing, same = pending_slice(source, "modified_at", day(9))
     assert (rows_of(nothing), same) == ([], day(9))
 
-    changes, new = pending_slice(source.read().where("rec_id > 0").drop("value"), "modified_at", day(1))
-    # Spoilt on purpose: the slice can only be read if this file is not opened.
-    Path(unquote(urlparse(unchanged).path)).write_bytes(b"spoilt")
-    assert (rows_of(changes), new) == ([(4, day(5))], day(5))
+    changes, new = pending_slice(source, "modified_at", day(1))
+    assert (rows_of(changes, "value"), new) == ([("d",), ("e",)], day(5))
+    assert "GreaterThanOrEqual(rec_id,4)" in plan_of(changes)
 
 
 def test_nothing_is_written_when_the_source_has_not_advanced(spark, warehouse, registry, entry, target):
@@ -129,20 +130,59 @@ def test_a_reset_heals_late_changes_without_doubling_keyless_rows(spark, registr
     assert rows_of(target.rows(), "value") == [("keyless",), ("late",)]
 
 
-def test_a_merge_into_a_large_target_spares_the_files_without_its_keys(spark, warehouse, as_if_large):
-    target = Target(warehouse, "orders", ["id"])
-    before = set(target.table.replace(spark.range(40, numPartitions=4).withColumn("value", F.lit("old"))).inputFiles())
-    for changes in [[(5, "first")], [(35, "second"), (99, "second")]]:
-        target.stage(frame(spark, "id bigint, value string", *changes))
-        target.merge_staged()
-    assert len(before & set(target.rows().inputFiles())) == 2
+def test_any_registered_table_loads_in_full_and_then_only_where_it_changed(spark, warehouse, tmp_path, configure):
+    configure({"spark.tablewatch.taskRows": "100"})
+    data, stored = str(tmp_path), {"warehouse_dir": warehouse.root}
+    customers = spark.range(400).select("id", F.lit("old").alias("name"), moment(day(1)).alias("modified_at"))
+    customers.write.parquet(f"{data}/customers.parquet")
+    jobs.register_table(spark, data, table="customers", key_columns="id", **stored)
+    jobs.initial_full_load(spark, data, tables=["customers"], as_of=day(2), **stored)
+    target = Target(warehouse, "1_dw_erp_customers", ["id"])
+    files = [Path(unquote(urlparse(file).path)) for file in target.rows().inputFiles()]
+    untouched = {file: file.read_bytes() for file in files if max(pq.read_table(file)["id"].to_pylist()) < 300}
+
+    changes = frame(spark, "id bigint, name string, modified_at timestamp_ntz", (350, "new", day(3)), (400, "", day(3)))
+    changes.write.mode("append").parquet(f"{data}/customers.parquet")
+    too_soon = jobs.load_changes(spark, data, as_of=day(2) + timedelta(minutes=30), rest_minutes=30, **stored)
+    assert rows_of(too_soon, "outcome") == [("skipped",)]
+    # Spoilt on purpose: the merge can only succeed if it does not open these files.
+    for file in untouched:
+        file.write_bytes(b"spoilt")
+    assert rows_of(jobs.load_changes(spark, data, as_of=day(4), rest_minutes=30, **stored), "outcome") == [("loaded",)]
+    for file, content in untouched.items():
+        file.write_bytes(content)
+
+    assert len(untouched) >= 3
+    assert set(untouched) < {Path(unquote(urlparse(file).path)) for file in target.rows().inputFiles()}
     merged = target.rows_with_actions()
-    assert rows_of(merged.where(F.col("value") != "old")) == [
-        (5, "first", "kept"),
-        (35, "second", "updated"),
-        (99, "second", "inserted"),
-    ]
-    assert merged.count() == 41
+    changed = merged.where("merge_action != 'kept'")
+    assert rows_of(changed, "id", "merge_action") == [(350, "updated"), (400, "inserted")]
+    assert merged.count() == 401
+    savings = incremental_efficiency(spark, warehouse.root)
+    assert rows_of(savings, "table_name", "full_avg_rows", "incremental_avg_rows") == [("customers", 400, 2)]
+
+
+def test_a_column_added_at_the_source_is_added_to_the_target(spark, warehouse, registry, entry):
+    load_in_full(warehouse, registry, lambda _: frame(spark, SCHEMA, (1, "a", day(2))), [entry()], AS_OF)
+    wider = frame(spark, f"{SCHEMA}, note string", (1, "a", day(2), None), (2, "b", day(3), "added"))
+    load_registered(warehouse, registry, lambda _: wider, "erp", AS_OF)
+    assert rows_of(Target(warehouse, entry().target_name, []).rows(), "rec_id", "note") == [(1, None), (2, "added")]
+
+
+def test_a_second_reset_at_the_same_run_time_loads_everything_again(spark, registry, entry, target):
+    for rows in ([(2, "first", day(5))], [(2, "first", day(5)), (3, "late", day(2))]):
+        registry.reset([entry()], AS_OF)
+        load_and_record(registry, entry(), frame(spark, SCHEMA, *rows), target, AS_OF)
+    assert rows_of(target.rows(), "value") == [("first",), ("late",), ("old",)]
+
+
+def test_an_empty_export_purges_nothing_unless_that_is_allowed(spark, warehouse, tmp_path):
+    table(spark, "ledger_lines", {"rec_id": 1}).write.parquet(f"{tmp_path}/ledger_lines.parquet")
+    table(spark, "ledger_export").write.parquet(f"{tmp_path}/ledger_export.parquet")
+    with pytest.raises(JobFailed, match="empty"):
+        jobs.deleted_rows_purge(spark, str(tmp_path), warehouse_dir=warehouse.root)
+    purged = jobs.deleted_rows_purge(spark, str(tmp_path), warehouse_dir=warehouse.root, allow_empty_export=True)
+    assert rows_of(purged, "rec_id") == [(1,)]
 
 
 def test_registered_tables_load_in_order_and_one_failure_stops_no_other(spark, warehouse, registry):
@@ -214,7 +254,6 @@ def test_a_sequence_load_adds_only_higher_ids_once(spark, target):
     [
         jobs.ledger_incremental_load,
         jobs.soft_delete_load,
-        jobs.reset_full_reload,
         jobs.composite_key_upsert,
         jobs.snapshot_history_merge,
     ],
@@ -224,6 +263,12 @@ def test_running_a_load_again_changes_nothing(spark, awkward_dir, warehouse, job
     assert rows_of(job(spark, awkward_dir, warehouse_dir=warehouse.root)) == first
 
 
+def test_reloading_in_full_again_merges_anew_and_leaves_the_same_rows(spark, awkward_dir, warehouse):
+    first, second = (jobs.reset_full_reload(spark, awkward_dir, warehouse_dir=warehouse.root) for _ in range(2))
+    assert rows_of(second.drop("merge_action")) == rows_of(first.drop("merge_action"))
+    assert set(rows_of(second, "merge_action")) == {("kept",), ("updated",)}
+
+
 def test_running_all_registered_loads_again_leaves_every_target_alone(spark, sample_dir, warehouse):
     first = rows_of(jobs.master_incremental_load(spark, sample_dir, warehouse_dir=warehouse.root), "target_rows")
     files = set(Path(warehouse.path("targets")).rglob("*"))

@@ -37,7 +37,7 @@ def test_a_rewrite_is_refused_if_the_table_changed_under_it(spark, warehouse):
     table, other_job = warehouse.table("t"), warehouse.table("t")
     table.replace(spark.range(1))
     with pytest.raises(FileExistsError):
-        table.rewrite(lambda rows: rows, lambda rows: other_job.append(spark.range(1, 2)))
+        table.rewrite(lambda rows: other_job.append(spark.range(1, 2)))
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
@@ -67,18 +67,16 @@ def test_appends_may_add_a_column_but_not_change_a_type(spark, warehouse):
     assert rows_of(table.read()) == [(1, None), (2, "new")]
 
 
-@pytest.mark.parametrize("partition_by", [None, "part"])
-def test_a_rewrite_touches_only_the_files_that_hold_affected_rows(spark, warehouse, as_if_large, partition_by):
-    table = warehouse.table("t", partition_by=partition_by)
-    for start in (0, 10, 20):
-        table.append(spark.range(start, start + 10, numPartitions=1).withColumn("part", F.lit("a b%/æ+")))
+def test_a_rewrite_touches_only_the_partitions_that_hold_affected_rows(spark, warehouse):
+    table = warehouse.table("t", partition_by="concat('a b%/æ+', id div 10)")
+    table.append(spark.range(30))
     before = set(table.read().inputFiles())
     table.replace_where(F.col("id") == 12, table.read().limit(0))
     assert len(before & set(table.read().inputFiles())) == 2
     table.replace_where(F.col("id") == 3, table.read().limit(0))
     assert len(before & set(table.read().inputFiles())) == 1
-    stored = table.version().files.only(["a b%/æ+"] if partition_by else None).read(spark)
-    assert rows_of(stored, "id") == [(number,) for number in range(30) if number not in (3, 12)]
+    assert rows_of(table.read()) == [(number,) for number in range(30) if number not in (3, 12)]
+    assert table.version().files.only(["a b%/æ+1"]).read(spark).count() == 9
 
 
 def test_compaction_keeps_rows_and_notes_in_fewer_files(spark, warehouse, configure):

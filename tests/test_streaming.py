@@ -10,7 +10,7 @@ import pytest
 from tablewatch.streaming import jobs
 from tablewatch.streaming.base import arrivals
 from tablewatch.streaming.events import EventLog
-from tests.support import rows_of, table
+from tests.support import plan_of, rows_of, table
 
 NIGHT = datetime(2025, 11, 30, 23, 30)
 MINUTE = timedelta(minutes=1)
@@ -122,6 +122,15 @@ def test_copies_and_checks_meet_whichever_comes_first_even_across_midnight(deliv
     ]
 
 
+def test_a_batch_reads_only_the_hours_it_touches(spark, warehouse):
+    job = EventLog(warehouse)
+    history = [event(str(hours), NIGHT - timedelta(hours=hours)) for hours in (0, 1, 2, 2000)]
+    job.apply(job.prepare(table(spark, "activity_events", *history)), 0)
+    searched = job.log.read(job.log.hours_of(table(spark, "activity_events", event("late"))))
+    assert rows_of(searched, "event_id") == [("0",)]
+    assert len(searched.inputFiles()) == 1 and "EqualTo(stored_hour" in plan_of(searched)
+
+
 def test_a_stream_can_be_left_running(spark, tmp_path, warehouse, deliver):
     deliver("activity_events", event("a"))
     job = EventLog(warehouse)
