@@ -38,6 +38,9 @@ def map_slices(compute: Callable[[pa.Array], Sequence | pa.Array], values: Colum
         for batch in batches:
             for part in slices(batch):
                 yield pa.array(compute(batch[part]), arrow_type)
+            # Workers live on from stage to stage, and each allocator would otherwise hold on to its own peak.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
     return in_slices(values)
 

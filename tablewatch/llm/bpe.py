@@ -1,13 +1,14 @@
 """Byte-pair encoding and decoding with a published vocabulary, in one pass and without a shuffle.
 
 The vocabulary file says how text is normalised and cut into words, and the ``tokenizers`` library does just that.
-The words are merged by the segment trees of ``merge_trees``, each distinct one once per task.
+The words are merged by the segment trees of ``merge_trees``, and the common ones only once per task.
 """
 
 import json
 import re
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import chain, filterfalse, groupby
 from pathlib import Path
 
@@ -27,8 +28,8 @@ from tablewatch.llm.merge_trees import GAP, MergeTable, merge_symbols
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No token reaches from a word into the white space after it, so such chunks can be encoded apart and remembered.
 _CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-# A task forgets its chunks when they have grown this long in all, which bounds its memory.
-_REMEMBERED_CHARACTERS = 5_000_000
+# A task keeps its first chunks, up to this length in all. The common ones are among them, since they turn up early.
+_REMEMBERED_CHARACTERS = 2_000_000
 # Longer words are too rare to take their steps together, and are merged one by one.
 _SHORT_WORD = 64
 
@@ -58,12 +59,13 @@ class Vocabulary:
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         names = {number: name for name, number in (ids | self._added).items()}
         self._tokens = pa.array([names.get(number) for number in range(max(names) + 1)], pa.string())
-        self._forget()
+        self._chunks = {token: array("i", [number]).tobytes() for token, number in self._added.items()}
+        self._words, self._remembered = {}, 0
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         chunked = list(map(self._chunks_of, texts))
-        self._learn(chain.from_iterable(chunked))
-        encoded = [b"".join(map(self._chunks.__getitem__, chunks)) for chunks in chunked]
+        with self._knowing(chain.from_iterable(chunked)):
+            encoded = [b"".join(map(self._chunks.__getitem__, chunks)) for chunks in chunked]
         return as_lists(np.frombuffer(b"".join(encoded), np.int32), [len(ids) // 4 for ids in encoded])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -79,20 +81,22 @@ class Vocabulary:
             chunks += [added, *_CHUNK.findall(plain)]
         return chunks
 
-    def _forget(self) -> None:
-        self._chunks = {token: array("i", [number]).tobytes() for token, number in self._added.items()}
-        self._words, self._remembered = {}, 0
-
-    def _learn(self, chunks: Iterable[str]) -> None:
-        """Work out the packed ids of those chunks, and of those words in them, that are not yet known."""
-        if self._remembered > _REMEMBERED_CHARACTERS:
-            self._forget()
+    @contextmanager
+    def _knowing(self, chunks: Iterable[str]) -> Iterator[None]:
+        """Have the packed ids of these chunks at hand. New ones, and their words, are kept only if there is room."""
         new = list(set(filterfalse(self._chunks.__contains__, chunks)))
         normalised = new if self._normalizer is None else map(self._normalizer.normalize_str, new)
         split = [tuple([word for word, _ in words]) for words in map(self._splitter.pre_tokenize_str, normalised)]
-        self._words.update(self._merged(set(filterfalse(self._words.__contains__, chain.from_iterable(split)))))
+        new_words = set(filterfalse(self._words.__contains__, chain.from_iterable(split)))
+        self._words.update(self._merged(new_words))
         self._chunks.update(zip(new, [b"".join(map(self._words.__getitem__, words)) for words in split]))
-        self._remembered += sum(map(len, new))
+        yield
+        if (remembered := self._remembered + sum(map(len, new))) <= _REMEMBERED_CHARACTERS:
+            self._remembered = remembered
+            return
+        for known, added in ((self._chunks, new), (self._words, new_words)):
+            for _ in added:
+                known.popitem()
 
     def _merged(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         for width, group in groupby(sorted(words, key=len), lambda word: 1 << len(word).bit_length()):
