@@ -19,9 +19,18 @@ from tablewatch.llm.toxicity import drop_toxic
 from tablewatch.session import build_session
 from tablewatch.sources.scratch import materialize
 
+# A batch on its way to Python is held several times over outside the heap, and Spark's default is 64 MB.
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Stages return lazy frames, so the setting has to stay in force after they return. It changes no result."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that the classifier accepts. It learns from the folder's labels, and without any it accepts all."""
+    _use_small_batches(spark)
     return drop_toxic(docs, corpus.toxicity_model(spark, sf_dir))
 
 
@@ -32,6 +41,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, one row with the smallest ``doc_id``. A null id loses to any other."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -42,6 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, repeats included: its id, its ``token_ids``, their number, and digests of them and their text."""
+    _use_small_batches(spark)
     return encode_and_decode(docs, corpus.vocabulary()).select("doc_id", *corpus.token_summary(), "token_ids")
 
 
