@@ -51,15 +51,16 @@ def load_in_full(
             rows, keys, watermark = stored.agg(*figures).first()
         except Exception as error:
             log.warning("%s was not loaded: %s", entry.source_table, error_text(error))
-            failure = Attempt(entry, monotonic() - began, error=error_text(error))
+            failure = Attempt(entry, FULL, monotonic() - began, error=error_text(error))
             return {"load_status": FAILED, "error_message": failure.error}, {}, failure
         state = {"load_status": INITIAL_LOAD_COMPLETE, "watermark_value": watermark, "rows_loaded": rows}
-        attempt = Attempt(entry, monotonic() - began, rows, table.version().files.size(warehouse.spark))
+        size = table.version().files.size(warehouse.spark)
+        attempt = Attempt(entry, FULL, monotonic() - began, rows, size, watermark)
         return state | {"error_message": None}, {"target_rows": rows, "target_keys": keys}, attempt
 
     results = dict(zip([entry.table_id for entry in entries], in_parallel(warehouse.spark, load, entries)))
     registry.update({table_id: state | {"last_load_at": as_of} for table_id, (state, _, _) in results.items()}, as_of)
-    log_loads(warehouse, [attempt for _, _, attempt in results.values()], FULL, run_id, as_of)
+    log_loads(warehouse, [attempt for _, _, attempt in results.values()], run_id, as_of)
     sizes = local_frame(
         warehouse.spark,
         [{"table_id": table_id, **size} for table_id, (_, size, _) in results.items()],

@@ -16,7 +16,7 @@ from tablewatch.errors import JobFailed
 from tablewatch.functions.clock import BEGINNING
 from tablewatch.functions.keys import has_key, split_key_list
 from tablewatch.functions.numbers import is_true
-from tablewatch.loads import full, incremental, previews, sequence, versioning, watermarks
+from tablewatch.loads import audit, full, incremental, previews, sequence, versioning, watermarks
 from tablewatch.loads.incremental import changed_since
 from tablewatch.loads.registry import Entry, Registry, load_queue
 from tablewatch.loads.target import RepeatedKeyError, Repeats, Target
@@ -44,11 +44,12 @@ def load_changes(
 ) -> DataFrame:
     """Load the changes of every active registered table, whatever it is called, and log each load.
 
-    With ``rest_minutes``, tables that were loaded more recently are skipped.
+    A newly registered table is loaded in full. With ``rest_minutes``, tables that were loaded or failed more
+    recently are ``not_due``.
     """
     warehouse, source = Warehouse(spark, warehouse_dir), folder_source(spark, data_dir)
-    registry, options = _registry(warehouse, data_dir), {"run_id": run_id, "rest_minutes": rest_minutes}
-    return incremental.load_registered(warehouse, registry, source, source_schema, as_of, **options)
+    registry = _registry(warehouse, data_dir)
+    return incremental.load_due(warehouse, registry, source, source_schema, as_of, run_id, rest_minutes)
 
 
 def master_incremental_load(
@@ -242,6 +243,12 @@ def snapshot_history_merge(
     return history.read()
 
 
+def ledger_change_audit(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the ledger's audit trail: every insert, update and delete of a line, with values before and after."""
+    trail = audit.ledger_trail(read_table(spark, data_dir, "ledger_lines"))
+    return Warehouse(spark, warehouse_dir).table("audit", "ledger_lines").replace(trail)
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str, *, watermark: datetime = LEDGER_WATERMARK) -> DataFrame:
     """Find the record ids that occur more than once in the ledger's next slice and would break its merge."""
     changes = read_table(spark, data_dir, "ledger_export").where(changed_since("modified_at", watermark))

@@ -5,33 +5,46 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from uuid import uuid4
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewatch.functions.clock import moment
 from tablewatch.loads.registry import Entry
 from tablewatch.logs.control import COPY_ACTIVITY, ControlLog
 from tablewatch.logs.copy_metrics import copy_log_rows
 from tablewatch.logs.statuses import FAILED, SUCCESS
+from tablewatch.operators.merge import latest_per_key
+from tablewatch.operators.stacking import stack
 from tablewatch.sources.frames import local_frame
 from tablewatch.sources.warehouse import Warehouse
 
 _MEASUREMENTS = """
     log_id string, run_id string, job_name string, table_schema string, table_name string, status string,
     error_message string, rows_read bigint, rows_copied bigint, data_read bigint, data_written bigint,
-    duration_seconds int, started_at timestamp_ntz, ended_at timestamp_ntz, target_path string"""
+    duration_seconds int, started_at timestamp_ntz, ended_at timestamp_ntz, target_path string,
+    load_type string, watermark_column string, old_mark timestamp_ntz, new_mark timestamp_ntz"""
+
+# What the log holds of a load, and not of a plain copy.
+_LOAD_COLUMNS = ("load_type", "watermark_column", "old_mark", "new_mark")
 
 
 @dataclass(frozen=True)
 class Attempt:
-    """One load of one table: the rows and stored bytes that it took from the source, or why it failed."""
+    """One load of one table: the rows and stored bytes that it took from the source, or why it failed.
+
+    It started from the entry's watermark, and ``new_mark`` is the greatest that it found in the source.
+    """
 
     entry: Entry
+    load_type: str
     seconds: float
     rows: int = 0
     size: int = 0
+    new_mark: datetime | None = None
     error: str | None = None
 
 
-def log_loads(warehouse: Warehouse, attempts: Sequence[Attempt], load_type: str, run_id: str, as_of: datetime) -> None:
+def log_loads(warehouse: Warehouse, attempts: Sequence[Attempt], run_id: str, as_of: datetime) -> None:
     """Append one row per attempt, in one write."""
     if not attempts:
         return
@@ -39,7 +52,7 @@ def log_loads(warehouse: Warehouse, attempts: Sequence[Attempt], load_type: str,
         {
             "log_id": str(uuid4()),
             "run_id": run_id,
-            "job_name": f"{load_type.lower()}_load",
+            "job_name": f"{attempt.load_type.lower()}_load",
             "table_schema": attempt.entry.source_schema,
             "table_name": attempt.entry.source_table,
             "status": FAILED if attempt.error else SUCCESS,
@@ -50,9 +63,23 @@ def log_loads(warehouse: Warehouse, attempts: Sequence[Attempt], load_type: str,
             "started_at": as_of,
             "ended_at": as_of + timedelta(seconds=attempt.seconds),
             "target_path": f"targets/{attempt.entry.target_name}",
+            "load_type": attempt.load_type,
+            "watermark_column": attempt.entry.watermark_column,
+            "old_mark": attempt.entry.watermark,
+            "new_mark": attempt.new_mark,
         }
         for attempt in attempts
     ]
-    logged = copy_log_rows(local_frame(warehouse.spark, rows, _MEASUREMENTS), target_path=F.col("target_path"))
-    typed = logged.withColumn("load_type", F.lit(load_type)).coalesce(1)
-    ControlLog(warehouse, COPY_ACTIVITY).append(typed, add_columns=True)
+    measured = local_frame(warehouse.spark, rows, _MEASUREMENTS)
+    logged = copy_log_rows(measured, target_path=F.col("target_path"), keep=_LOAD_COLUMNS)
+    ControlLog(warehouse, COPY_ACTIVITY).append(logged.coalesce(1), add_columns=True)
+
+
+def logged_loads(warehouse: Warehouse, source_schema: str, run_id: str, as_of: datetime) -> DataFrame:
+    """What the stored log says of the tables that a run attempted. Of a run that was repeated, the last try counts."""
+    stored = stack([local_frame(warehouse.spark, [], _MEASUREMENTS), ControlLog(warehouse, COPY_ACTIVITY).read()])
+    is_load = (F.col("table_schema") == source_schema) & F.col("old_mark").isNotNull()
+    of_run = stored.where(is_load & (F.col("run_id") == run_id) & (F.col("started_at") == moment(as_of)))
+    # A failure can be followed by a success from the same mark, but a success only by a load from a later one.
+    last = latest_per_key(of_run, ["table_name"], F.struct("old_mark", F.col("status") == SUCCESS, "new_mark"))
+    return last.select("table_name", "status", "load_type", "old_mark", "new_mark", "rows_copied")

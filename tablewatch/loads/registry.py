@@ -21,6 +21,9 @@ from tablewatch.sources.warehouse import Warehouse
 LAYOUT = LAYOUTS["table_config"]
 LOAD_ORDER = ("load_priority", "source_table", "table_id")
 
+# How long a table is left alone after a load, or after a failed one.
+REST_MINUTES = 30
+
 Changes = Mapping[int, Mapping[str, object]]
 
 
@@ -138,7 +141,7 @@ def is_due(as_of: datetime, rest_minutes: int) -> Column:
     return F.col("last_load_at").isNull() | rested
 
 
-def load_queue(registry: DataFrame, as_of: datetime, rest_minutes: int = 30) -> DataFrame:
+def load_queue(registry: DataFrame, as_of: datetime, rest_minutes: int = REST_MINUTES) -> DataFrame:
     """The active tables in load order, with where each load starts and whether it has rested long enough."""
     return registry.where(F.col("is_active")).select(
         "table_id",

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewatch.operators.stacking import stack
 from tablewatch.sources import UnknownTableError
 from tablewatch.sources.filesystem import FileSystem
 from tablewatch.sources.frames import local_frame
@@ -227,7 +228,10 @@ class StoredTable:
         if partition_by and touching is not None:
             touched = base.files.only({name for (name,) in touching.select(_label(partition_by)).distinct().collect()})
         rows = touched.read(self.spark) if base.number else self.read()
-        written = self._write(change(rows), partition_by or self._partitioning_for(rows))
+        if not partition_by:
+            # A table that starts empty must be divided by the rows that it is about to get.
+            partition_by = self._partitioning_for(rows if touching is None else stack([rows, touching]))
+        written = self._write(change(rows), partition_by)
         self._publish(base, base.files.minus(touched).plus(written), {**base.notes, **notes})
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
@@ -251,3 +255,9 @@ class StoredTable:
 
     def _publish(self, base: Version, files: FileSet, notes: dict) -> None:
         self._versions.publish(base.number + 1, files.to_json() | {"notes": notes})
+
+
+def read_location(spark: SparkSession, path: str) -> DataFrame:
+    """The rows at a path that holds either a stored table or plain Parquet."""
+    table = StoredTable(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)

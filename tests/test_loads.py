@@ -10,7 +10,7 @@ from tablewatch.errors import JobFailed
 from tablewatch.functions.clock import BEGINNING, moment
 from tablewatch.loads import jobs
 from tablewatch.loads.full import load_in_full
-from tablewatch.loads.incremental import load_and_record, load_registered, load_table, pending_slice
+from tablewatch.loads.incremental import load_and_record, load_due, load_registered, load_table, pending_slice
 from tablewatch.loads.registry import Registry
 from tablewatch.loads.sequence import load_new_ids
 from tablewatch.loads.target import RepeatedKeyError, Repeats, Target
@@ -144,7 +144,7 @@ def test_any_registered_table_loads_in_full_and_then_only_where_it_changed(spark
     changes = frame(spark, "id bigint, name string, modified_at timestamp_ntz", (350, "new", day(3)), (400, "", day(3)))
     changes.write.mode("append").parquet(f"{data}/customers.parquet")
     too_soon = jobs.load_changes(spark, data, as_of=day(2) + timedelta(minutes=30), rest_minutes=30, **stored)
-    assert rows_of(too_soon, "outcome") == [("skipped",)]
+    assert rows_of(too_soon, "outcome") == [("not_due",)]
     # Spoilt on purpose: the merge can only succeed if it does not open these files.
     for file in untouched:
         file.write_bytes(b"spoilt")
@@ -162,6 +162,24 @@ def test_any_registered_table_loads_in_full_and_then_only_where_it_changed(spark
     assert rows_of(savings, "table_name", "full_avg_rows", "incremental_avg_rows") == [("customers", 400, 2)]
 
 
+def test_a_registry_row_alone_gives_a_full_load_and_then_incremental_ones(spark, warehouse, registry, configure):
+    configure({"spark.tablewatch.taskRows": "10"})
+    entry = registry.register(("erp", "orders"), ("dw", "orders"), day(1))
+    rows = [(0, "undated", BEGINNING), *[(number, "first", day(1)) for number in range(1, 41)]]
+
+    def run(as_of, *added):
+        report = load_due(warehouse, registry, lambda _: frame(spark, SCHEMA, *rows, *added), "erp", as_of, "run")
+        return rows_of(report, "outcome", "target_rows", "status", "load_type", "old_mark", "new_mark", "rows_copied")
+
+    assert run(day(2)) == [("loaded", 40, "Success", "Full", BEGINNING, day(1), 40)]
+    assert len(Target(warehouse, entry.target_name, entry.keys).table.version().files.partitions) >= 4
+    new = (41, "new", day(3))
+    assert run(day(4), new, new) == [("failed", 40, "Failed", "Incremental", day(1), day(3), 0)]
+    assert run(day(4) + timedelta(minutes=30), new) == [("not_due", 40, None, None, None, None, None)]
+    assert run(day(4) + timedelta(minutes=31), new) == [("loaded", 41, "Success", "Incremental", day(1), day(3), 1)]
+    assert rows_of(incremental_efficiency(spark, warehouse.root), "full_avg_rows", "incremental_avg_rows") == [(40, 1)]
+
+
 def test_a_column_added_at_the_source_is_added_to_the_target(spark, warehouse, registry, entry):
     load_in_full(warehouse, registry, lambda _: frame(spark, SCHEMA, (1, "a", day(2))), [entry()], AS_OF)
     wider = frame(spark, f"{SCHEMA}, note string", (1, "a", day(2), None), (2, "b", day(3), "added"))
