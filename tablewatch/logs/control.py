@@ -80,9 +80,9 @@ class ControlLog:
         """Append and return the rows whose id the log does not hold yet."""
         return self.append(missing_from(rows, self.read(), self.schema.names[:1]))
 
-    def append_checks(self, results: DataFrame) -> DataFrame:
+    def append_checks(self, results: DataFrame, *, add_columns: bool = False) -> DataFrame:
         """Append and return check results, each under a new ``check_id``."""
-        return self.append(results.withColumn("check_id", F.uuid()))
+        return self.append(results.withColumn("check_id", F.uuid()), add_columns=add_columns)
 
 
 def set_up(warehouse: Warehouse, copy_log: DataFrame, validation_log: DataFrame) -> DataFrame:

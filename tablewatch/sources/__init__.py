@@ -16,6 +16,11 @@ class UnknownColumnError(LookupError):
     """A table has no column of this name."""
 
 
+def with_tables(source: Source, **tables: DataFrame) -> Source:
+    """A source that gives these tables in the place of its own."""
+    return lambda name: tables[name] if name in tables else source(name)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise unless every configured name is, letter for letter, a column of ``rows``."""
     missing = [name for name in names if name not in rows.columns]

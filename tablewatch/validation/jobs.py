@@ -7,13 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewatch.bronze.store import BronzeStore, snapshot_day
+from tablewatch.bronze.store import DAY_FORMAT, BronzeStore, snapshot_day
 from tablewatch.operators.history import VALIDITY, current, live_source
 from tablewatch.settings import AS_OF, LEDGER_WATERMARK, MANUAL_RUN
+from tablewatch.sources.filesystem import child_path
 from tablewatch.sources.folder import folder_source, read_table
 from tablewatch.sources.schemas import AMOUNT_COLUMNS, ERP_TABLES
+from tablewatch.sources.stored import read_location
 from tablewatch.sources.warehouse import Warehouse
-from tablewatch.validation import drift, gates, layers, reconciliation, rules, scores
+from tablewatch.validation import delivery, drift, gates, layers, reconciliation, rules, scores
 
 BUSINESS_TABLES = ("ledger_lines", "journal_entries", "hour_trans")
 
@@ -55,6 +57,48 @@ def checksum_gate(
     return gates.check_sums(warehouse, source, bronze, columns, run_id, as_of, tolerance).conclude(strict)
 
 
+def delivery_gate(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    bronze_dir: str,
+    tables: Sequence[str],
+    as_of: datetime,
+    summed: Mapping[str, str] | None = None,
+    tolerance: Decimal = gates.TOLERANCE,
+    warehouse_dir: str | None = None,
+    run_id: str = MANUAL_RUN,
+    snapshot_date: str = "",
+    strict: bool = True,
+) -> DataFrame:
+    """Accept or refuse the tables that another tool delivered as ``<bronze_dir>/<yyyyMMdd>/<table>.parquet``.
+
+    ``summed`` names, by table, a column whose total must agree as well, such as ``{"hour_trans": "qty"}``.
+    """
+    folder = child_path(bronze_dir, f"{snapshot_day(snapshot_date, as_of):{DAY_FORMAT}}")
+    warehouse, source = Warehouse(spark, warehouse_dir), folder_source(spark, data_dir)
+    verdict = delivery.check_delivery(warehouse, source, folder, tables, summed or {}, run_id, as_of, tolerance)
+    return verdict.conclude(strict)
+
+
+def compare_layers(
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    table: str,
+    bronze: str,
+    silver: str,
+    gold: str,
+    as_of: datetime,
+    summed: str | None = None,
+    run_id: str = MANUAL_RUN,
+) -> DataFrame:
+    """Compare the rows and the ``summed`` column of the layers at any three paths, and log them as ``table``."""
+    stored = [{table: read_location(spark, path)}.get for path in (bronze, silver, gold)]
+    figures = layers.stored_layer_counts(*stored, [table], {table: summed} if summed else None)
+    return layers.log_layer_counts(Warehouse(spark, warehouse_dir), figures, run_id, as_of)
+
+
 def stored_layers_validation(
     spark: SparkSession,
     warehouse_dir: str,

@@ -1,4 +1,4 @@
-"""Compare row counts across the bronze, silver and gold layers."""
+"""Compare row counts and totals across the bronze, silver and gold layers."""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.facts import codes
 from tablewatch.functions.clock import moment
+from tablewatch.functions.numbers import exact_total
 from tablewatch.logs.control import ControlLog
 from tablewatch.logs.statuses import MEDALLION
 from tablewatch.operators.joins import flag_matches
@@ -18,7 +19,10 @@ from tablewatch.sources.warehouse import Warehouse
 
 IN_GOLD = "in_gold"
 
-_COUNTS = ("bronze_rows", "silver_rows", "gold_rows")
+LAYERS = BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
+
+_COUNTS = tuple(f"{layer}_rows" for layer in LAYERS)
+_TOTALS = tuple(f"{layer}_total" for layer in LAYERS)
 
 
 def finance_gold_rules(bronze: Source) -> dict[str, Transform]:
@@ -50,22 +54,31 @@ def derived_layer_counts(bronze: Source, gold_rules: Mapping[str, Transform]) ->
     return stack(counts(table, rule) for table, rule in gold_rules.items())
 
 
-def stored_layer_counts(bronze: Source, silver: Source, gold: Source, tables: Sequence[str]) -> DataFrame:
-    """Counts for layers that are each stored on their own."""
-    counts = stack(
-        layer(table).agg(F.lit(table).alias("table_name"), F.count("*").alias(name))
-        for table in tables
-        for layer, name in zip((bronze, silver, gold), _COUNTS)
-    )
-    return counts.groupBy("table_name").agg(*[F.max(name).alias(name) for name in _COUNTS])
+def stored_layer_counts(
+    bronze: Source, silver: Source, gold: Source, tables: Sequence[str], summed: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Counts for layers that are each stored on their own, and the totals of a table's ``summed`` column.
+
+    Each layer is scanned once, for that column alone.
+    """
+    summed = summed or {}
+
+    def measure(table: str, layer: Source, count: str, total: str) -> DataFrame:
+        totals = [exact_total(summed[table]).alias(total)] if table in summed else []
+        return layer(table).agg(F.lit(table).alias("table_name"), F.count("*").alias(count), *totals)
+
+    parts = list(zip((bronze, silver, gold), _COUNTS, _TOTALS))
+    figures = stack(measure(table, *part) for table in tables for part in parts)
+    names = [name for name in (*_COUNTS, *_TOTALS) if name in figures.columns]
+    return figures.groupBy("table_name").agg(*[F.max(name).alias(name) for name in names])
 
 
 def log_layer_counts(warehouse: Warehouse, counts: DataFrame, run_id: str, as_of: datetime) -> DataFrame:
-    """Log for each table whether neighbouring layers hold equally many rows, and return that."""
+    """Log each table's figures and whether neighbouring layers hold equally many rows, and return that."""
     matches = {
         "bronze_silver_match": F.col("bronze_rows") == F.col("silver_rows"),
         "silver_gold_match": F.col("silver_rows") == F.col("gold_rows"),
     }
     results = counts.withColumns(matches | {"run_id": F.lit(run_id), "checked_at": moment(as_of)})
-    logged = ControlLog(warehouse, MEDALLION).append_checks(results)
-    return logged.select("table_name", *_COUNTS, *matches, "checked_at")
+    logged = ControlLog(warehouse, MEDALLION).append_checks(results, add_columns=True)
+    return logged.select(*counts.columns, *matches, "checked_at")
