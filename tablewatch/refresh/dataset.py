@@ -106,6 +106,16 @@ class Dataset:
     def rows(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         return self.files(table).only(partitions).read(self._spark)
 
+    def all_rows(self, results: Sequence[Result] = ()) -> DataFrame:
+        """Every table's stored rows under its ``fact_name``, ``refreshed`` where one of ``results`` changed them."""
+
+        def marked(table: str) -> DataFrame:
+            changed = [name for result in results for name in result.refreshed.get(table, ())]
+            marks = {"fact_name": F.lit(table), "refreshed": F.col(PARTITION).isin(changed)}
+            return self.rows(table).withColumns(marks)
+
+        return stack(map(marked, self._facts))
+
     def totals(self, table: str) -> DataFrame:
         return self._stored(self._versions.latest()[1], table)[1].read(self._spark).drop(_FINGERPRINT)
 
@@ -116,7 +126,10 @@ class Dataset:
     def refresh_if_idle(self, request: Request, activity_events: DataFrame) -> Result:
         """Refresh, unless the feed shows that this dataset is being refreshed or has refreshes disabled."""
         decision = status.decide(activity_events, self.name)
-        return self.refresh(request) if decision == status.GO else Result(errors=[f"{self.name}: {decision}"])
+        if decision == status.GO:
+            return self.refresh(request)
+        log.warning("%s: %s was not started: %s", self.name, request, decision)
+        return Result(errors=[f"{self.name}: {decision}"])
 
     def refresh(self, request: Request) -> Result:
         """Apply a request. The files of partitions that it does not change are not touched.

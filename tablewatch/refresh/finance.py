@@ -17,6 +17,7 @@ from tablewatch.sources import Source, UnknownTableError
 
 DATASET, POSTINGS, HOURS = "finance", "postings", "hours"
 FACTS = FACT_POSTING, FACT_HOURS = "fact_posting", "fact_hours"
+TABLES = (POSTINGS, HOURS, *FACTS)
 
 _QUARTER_NAMES = rf"[0-9]+Q[1-4]|{UNDATED}"
 _MONTH_NAMES = rf"[0-9]+Q(10[1-3]|20[4-6]|30[7-9]|41[0-2])|{UNDATED}"
@@ -51,7 +52,7 @@ def fresh_fact(source: Source, table: str) -> PartitionedFact:
         return postings_by_month(posting_fact(source))
     if table == FACT_HOURS:
         return hours_by_quarter(hours_fact(source))
-    raise UnknownTableError(f"the {DATASET} dataset has the tables {[POSTINGS, HOURS, *FACTS]}, not {table!r}")
+    raise UnknownTableError(f"the {DATASET} dataset has the tables {list(TABLES)}, not {table!r}")
 
 
 def side_by_side(*totals: DataFrame) -> DataFrame:

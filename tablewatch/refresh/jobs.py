@@ -35,6 +35,8 @@ def refresh_partitions(
     check_status: bool = True,
 ) -> DataFrame:
     """Refresh the named partitions of a finance table, or all of it, and show its totals before and after."""
+    if table not in finance.TABLES:
+        raise RefreshError(f"{finance.DATASET} has no table {table!r}")
     request = Request({table: partitions}, refresh_type, commit_mode)
     dataset = _finance_dataset(spark, data_dir, warehouse_dir, request)
     before = dataset.totals(table)
@@ -68,7 +70,9 @@ def refresh_tables(
 
 
 def _finance_dataset(spark: SparkSession, data_dir: str, warehouse_dir: str, request: Request) -> Dataset:
-    facts = {table: finance.fresh_fact(partial(read_table, spark, data_dir), table) for table in request.partitions}
+    """The dataset with the tables that a request names. An unknown one is left for the refresh to report."""
+    source = partial(read_table, spark, data_dir)
+    facts = {table: finance.fresh_fact(source, table) for table in request.partitions if table in finance.TABLES}
     return Dataset(Warehouse(spark, warehouse_dir), finance.DATASET, facts)
 
 
