@@ -122,7 +122,7 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
         groups = materialize(_unsettled(groups), "groups")
         if groups.isEmpty():
             break
-        links = materialize(_confirmed(candidates(groups), texts, similarity), "links")
+        links = _confirmed(candidates(groups), texts, similarity)
         if not links.isEmpty():
             roots = connected_components(roots.union(links))
             groups = materialize(_in_components(groups.drop("component"), roots), "groups")
@@ -140,7 +140,11 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of nodes that are similar enough, by their shingles themselves and not by hashes of them."""
+    """The pairs of nodes that are similar enough, by their shingles themselves and not by hashes of them.
+
+    They are stored. A task that went straight on to unite them would start a second Python worker, and the executor
+    would keep both, with all the memory that later stages make them take.
+    """
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = lru_cache(2)(lambda text: shingle_set(text, similarity.width))
@@ -154,7 +158,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
     distinct = pairs.toDF("node", "other").where("node != other").distinct()
     with_texts = distinct.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
-    return with_texts.mapInArrow(confirm, "node long, other long")
+    return materialize(with_texts.mapInArrow(confirm, "node long, other long"), "links")
 
 
 def _rare_shingle_groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
