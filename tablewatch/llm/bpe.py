@@ -29,7 +29,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No token reaches from a word into the white space after it, so such chunks can be encoded apart and remembered.
 _CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 # A task keeps its first chunks, up to this length in all. The common ones are among them, since they turn up early.
-_REMEMBERED_CHARACTERS = 2_000_000
+MEMO_CHARACTERS = 2_000_000
 # Longer words are too rare to take their steps together, and are merged one by one.
 _SHORT_WORD = 64
 
@@ -38,9 +38,10 @@ class Vocabulary:
     """A byte-level BPE vocabulary in the JSON format of ``tokenizers``, read once where the job is submitted.
 
     Its tokens must not span words, and settings that the encoder does not implement are refused.
+    ``memo_characters`` trades a task's memory against its time, and changes no result.
     """
 
-    def __init__(self, path: str | Path):
+    def __init__(self, path: str | Path, memo_characters: int = MEMO_CHARACTERS):
         source = Path(path).read_text(encoding="utf-8")
         saved = json.loads(source)
         _require_supported(saved)
@@ -60,7 +61,7 @@ class Vocabulary:
         names = {number: name for name, number in (ids | self._added).items()}
         self._tokens = pa.array([names.get(number) for number in range(max(names) + 1)], pa.string())
         self._chunks = {token: array("i", [number]).tobytes() for token, number in self._added.items()}
-        self._words, self._remembered = {}, 0
+        self._words, self._remembered, self._memo_characters = {}, 0, memo_characters
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         chunked = list(map(self._chunks_of, texts))
@@ -91,7 +92,7 @@ class Vocabulary:
         self._words.update(self._merged(new_words))
         self._chunks.update(zip(new, [b"".join(map(self._words.__getitem__, words)) for words in split]))
         yield
-        if (remembered := self._remembered + sum(map(len, new))) <= _REMEMBERED_CHARACTERS:
+        if (remembered := self._remembered + sum(map(len, new))) <= self._memo_characters:
             self._remembered = remembered
             return
         for known, added in ((self._chunks, new), (self._words, new_words)):

@@ -7,7 +7,7 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm.bpe import Vocabulary
+from tablewatch.llm.bpe import MEMO_CHARACTERS, Vocabulary
 from tablewatch.llm.columns import in_fold
 from tablewatch.llm.toxicity import ToxicityModel, fit_toxicity
 from tablewatch.sources.folder import table_path
@@ -38,9 +38,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(documents(spark, data_dir), table(spark, data_dir, "labels").where(~held_out_from_toxicity()))
 
 
-def vocabulary(path: str | None = None) -> Vocabulary:
+def vocabulary(path: str | None = None, memo_characters: int = MEMO_CHARACTERS) -> Vocabulary:
     """The vocabulary in this file, or else the usual one in the folder that ``TOKENIZER_DIR`` names."""
-    return Vocabulary(path or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return Vocabulary(path or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), memo_characters)
 
 
 def token_summary() -> list[Column]:
