@@ -20,7 +20,9 @@ from tablewatch.session import build_session
 from tablewatch.sources.scratch import materialize
 
 # A batch on its way to Python is held several times over outside the heap, and Spark's default is 64 MB.
-ARROW_BATCH_BYTES = 4 << 20
+ARROW_BATCH_BYTES = 256 << 10
+# Encoding comes last, when the shuffles before it have filled the executors' heaps and left little room beside them.
+MEMO_CHARACTERS = 1_000_000
 
 
 def _use_small_batches(spark: SparkSession) -> None:
@@ -53,7 +55,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, repeats included: its id, its ``token_ids``, their number, and digests of them and their text."""
     _use_small_batches(spark)
-    return encode_and_decode(docs, corpus.vocabulary()).select("doc_id", *corpus.token_summary(), "token_ids")
+    vocabulary = corpus.vocabulary(memo_characters=MEMO_CHARACTERS)
+    return encode_and_decode(docs, vocabulary).select("doc_id", *corpus.token_summary(), "token_ids")
 
 
 STAGES = [
