@@ -22,7 +22,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tablewatch.llm.batches import as_lists, map_slices, map_texts
 from tablewatch.llm.columns import ROW, packed, unpacked
-from tablewatch.llm.merge_trees import GAP, MergeTable, merge_symbols
+from tablewatch.llm.merge_trees import GAP, MergeTable
 
 # The characters that Unicode calls white space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -53,8 +53,7 @@ class Vocabulary:
             self._inner_ids[ord(symbol)] = ids[symbol]
             self._final_ids[ord(symbol)] = ids[symbol + (model.get("end_of_word_suffix") or "")]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self._table = MergeTable(self._merges)
+        self._table = MergeTable({(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)})
         self._added = {token["content"]: token["id"] for token in saved["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -106,7 +105,7 @@ class Vocabulary:
             symbols, last = self._inner_ids[points], (np.arange(len(alike)), np.count_nonzero(points, axis=1) - 1)
             symbols[last] = self._final_ids[points[last]]
             if width > _SHORT_WORD:
-                merged = (merge_symbols(row[row != GAP].tolist(), self._merges) for row in symbols)
+                merged = (self._table.merge_word(row[row != GAP].tolist()) for row in symbols)
                 yield from zip(alike, (array("i", ids).tobytes() for ids in merged))
             else:
                 merged = self._table.merge_rows(symbols).astype(np.int32)

@@ -4,7 +4,8 @@ The root of the tree is the leftmost pair of the lowest rank, and a merge change
 symbols costs n log n however long it is.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import lru_cache
 
 import numpy as np
 
@@ -15,17 +16,19 @@ GAP = -1
 
 _NO_MERGE = (1 << 30, GAP)
 _NEVER = np.iinfo(np.int64).max
+# So many of the pairs that one long word has looked up are remembered while it is merged.
+_RECENT_PAIRS = 1 << 14
 
 
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
+def _merge_symbols(symbols: list[int], merge_of: Callable[[int, int], tuple[int, int]]) -> list[int]:
     """Merge one word, lowest rank first and leftmost on a tie, until no pair is left that merges."""
     count = len(symbols)
     if count < 2:
         return symbols
     # Leaf i holds rank * count + i for the pair that begins at symbol i, and a node the least of its two children.
     never = _NO_MERGE[0] * count
-    symbols = [*symbols, None]
-    tree = [never] * count + [merges.get((symbols[i], symbols[i + 1]), _NO_MERGE)[0] * count + i for i in range(count)]
+    symbols = [*symbols, GAP]
+    tree = [never] * count + [merge_of(symbols[i], symbols[i + 1])[0] * count + i for i in range(count)]
     for node in range(count - 1, 0, -1):
         tree[node] = min(tree[2 * node], tree[2 * node + 1])
     following, preceding = list(range(1, count + 2)), list(range(-1, count))
@@ -33,29 +36,39 @@ def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     while tree[1] < never:
         left = tree[1] % count
         right = following[left]
-        symbols[left], symbols[right] = merges[symbols[left], symbols[right]][1], None
+        symbols[left], symbols[right] = merge_of(symbols[left], symbols[right])[1], GAP
         following[left] = following[right]
         preceding[following[left]] = left
         for changed in (right, left, preceding[left]) if left else (right, left):
             node = count + changed
-            least = merges.get((symbols[changed], symbols[following[changed]]), _NO_MERGE)[0] * count + changed
+            least = merge_of(symbols[changed], symbols[following[changed]])[0] * count + changed
             while node and tree[node] != least:
                 tree[node] = least
                 if tree[node ^ 1] < least:
                     least = tree[node ^ 1]
                 node >>= 1
-    return [symbol for symbol in symbols if symbol is not None]
+    return [symbol for symbol in symbols if symbol != GAP]
 
 
 class MergeTable:
-    """Merges as arrays, with which the trees of many short words take each step together."""
+    """Merges as arrays, which are light to send to tasks and let the trees of many words take each step together."""
 
     def __init__(self, merges: Merges):
         rows = sorted(((a << 32) | b, rank, result) for (a, b), (rank, result) in merges.items())
         self._pairs, self._ranks, self._results = np.array([*rows, (_NEVER, 0, GAP)]).T.copy()
 
+    def merge_of(self, left: int, right: int) -> tuple[int, int]:
+        """The rank and the result of a pair. One that does not merge ranks after all that do."""
+        pair = (left << 32) | right
+        entry = self._pairs.searchsorted(pair)
+        return (self._ranks.item(entry), self._results.item(entry)) if self._pairs.item(entry) == pair else _NO_MERGE
+
+    def merge_word(self, symbols: list[int]) -> list[int]:
+        """What is left of one word of any length after all its merges."""
+        return _merge_symbols(symbols, lru_cache(_RECENT_PAIRS)(self.merge_of))
+
     def merge_rows(self, words: np.ndarray) -> np.ndarray:
-        """``merge_symbols`` for each row, leaving a ``GAP`` where a symbol was merged into the one before it.
+        """``merge_word`` for each row, leaving a ``GAP`` where a symbol was merged into the one before it.
 
         The width must be a power of two, and every row must end in at least one gap.
         """

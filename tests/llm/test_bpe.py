@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tablewatch.llm.bpe import Vocabulary, decode_documents, encode_and_decode, encode_documents
-from tablewatch.llm.merge_trees import GAP, MergeTable, merge_symbols
+from tablewatch.llm.merge_trees import GAP, MergeTable
 from tests.llm.support import odd_rows
 
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -42,8 +42,9 @@ SYMBOL = st.integers(0, 3)
 def test_the_tree_merges_in_the_order_of_a_plain_scan(symbols, merges):
     words = [symbols, symbols[::-1], symbols[:3]]
     expected = [merged_by_scanning(word, merges) for word in words]
-    assert [merge_symbols(word, merges) for word in words] == expected
-    rows = MergeTable(merges).merge_rows(np.array([word + [GAP] * (64 - len(word)) for word in words]))
+    table = MergeTable(merges)
+    assert [table.merge_word(word) for word in words] == expected
+    rows = table.merge_rows(np.array([word + [GAP] * (64 - len(word)) for word in words]))
     assert [row[row != GAP].tolist() for row in rows] == expected
 
 
