@@ -19,42 +19,51 @@ from tablewatch.llm.toxicity import drop_toxic
 from tablewatch.session import build_session
 from tablewatch.sources.scratch import materialize
 
-# A batch on its way to Python is held several times over outside the heap, and Spark's default is 64 MB.
-ARROW_BATCH_BYTES = 256 << 10
+# These bound what an executor holds outside its heap, which Spark neither counts nor spills. They change no result.
+LEAN_SETTINGS = {
+    # A batch on its way to Python is held several times over, and Spark's default is 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(256 << 10),
+    # A vectored read leaves each of its threads with a buffer as large as all the texts of a row group.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 # Encoding comes last, when the shuffles before it have filled the executors' heaps and left little room beside them.
 MEMO_CHARACTERS = 1_000_000
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """Stages return lazy frames, so the setting has to stay in force after they return. It changes no result."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+def _use_lean_settings(spark: SparkSession) -> None:
+    """Set those that the session leaves open. Stages return lazy frames, so the settings have to stay in force."""
+    for key, value in LEAN_SETTINGS.items():
+        if not any(spark.conf.get(name, None) for name in (key, f"spark.hadoop.{key}")):
+            spark.conf.set(key, value)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that the classifier accepts. It learns from the folder's labels, and without any it accepts all."""
-    _use_small_batches(spark)
+    _use_lean_settings(spark)
     return drop_toxic(docs, corpus.toxicity_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, one row with the largest ``doc_id``. A null id loses to any other."""
+    _use_lean_settings(spark)
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, one row with the smallest ``doc_id``. A null id loses to any other."""
-    _use_small_batches(spark)
+    _use_lean_settings(spark)
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row as often as the mix takes it: not at all, once or twice. Null is a source like any other."""
+    _use_lean_settings(spark)
     return take_mix(docs, **corpus.MIX)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, repeats included: its id, its ``token_ids``, their number, and digests of them and their text."""
-    _use_small_batches(spark)
+    _use_lean_settings(spark)
     vocabulary = corpus.vocabulary(memo_characters=MEMO_CHARACTERS)
     return encode_and_decode(docs, vocabulary).select("doc_id", *corpus.token_summary(), "token_ids")
 
