@@ -88,3 +88,17 @@ def test_the_stages_take_odd_rows_and_no_rows(spark, sample_dir, odd_docs, no_do
         assert result.columns == odd_docs.columns and set() < set(bag(result)) <= set(bag(odd_docs))
     assert bag(corpus_pipeline.encode(spark, odd_docs, sample_dir), "doc_id") == bag(odd_docs, "doc_id")
     assert all(stage(spark, no_docs, sample_dir).collect() == [] for _, stage in corpus_pipeline.STAGES)
+
+
+def test_the_stages_fill_in_only_the_settings_that_the_session_leaves_open(spark, configure):
+    def settings_after_a_stage():
+        corpus_pipeline.encode(spark, spark.sql("SELECT 1 AS doc_id, 'a text' AS text"), "")
+        return {key: spark.conf.get(key, None) for key in corpus_pipeline.LEAN_SETTINGS}
+
+    batch_size, vectored = corpus_pipeline.LEAN_SETTINGS
+    spark.conf.unset(batch_size)
+    spark.conf.unset(vectored)
+    assert settings_after_a_stage() == corpus_pipeline.LEAN_SETTINGS
+    spark.conf.unset(vectored)
+    configure({batch_size: "4096", f"spark.hadoop.{vectored}": "true"})
+    assert settings_after_a_stage() == {batch_size: "4096", vectored: None}
