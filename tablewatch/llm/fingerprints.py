@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewatch.functions import ColumnOrName
 from tablewatch.llm.columns import text_hash, whole_text
 from tablewatch.llm.stages import lookup_table
+from tablewatch.sources.scratch import materialize
 
 # Terms that between one in 2,000 and one in 5 documents hold.
 IDF_BAND = (math.log(5), math.log(2000))
@@ -22,17 +23,34 @@ IDF_BAND = (math.log(5), math.log(2000))
 SUBSETS = ((8, 4), (32, 12), (128, 24), (512, 24))
 
 _SEPARATOR = "-"
+# A text's copies are recognised by so many of its passages, of so many words each.
+_PASSAGES = 8
+_PASSAGE_WORDS = 4
+# The lexicon describes a text only if it has so many of the text's distinct words, and such a share of them.
+_LEAST_TERMS = 5
+_LEAST_TERM_SHARE = 0.1
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
     """The hashed ``term`` of every word whose ln(documents / documents that hold it) lies in the band.
 
+    A row with n exact or near copies, itself included, counts as 1/n of a document. A group of copies thus counts
+    about once, and cannot make its own words look too common.
+
     With an upper end of ln(k), there are at most k times as many as an average document has distinct words,
     however large the corpus is.
     """
-    terms = docs.select(F.explode(_distinct_words()).alias("word")).select(F.xxhash64("word").alias("term"))
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    return lookup_table(terms.groupBy("term").count().where(idf.between(*idf_band)).select("term"), "lexicon")
+    rows = docs.select(text_hash().alias("text_hash"), _words().alias("words"))
+    texts = _count_copies(rows)
+    # Rounding keeps the order of a sum from deciding about a term at the very edge of the band.
+    (documents,) = texts.agg(F.round(F.sum(F.col("rows") / F.col("copies")), 6)).first()
+    copied = lookup_table(texts.where(F.col("copies") > 1).drop("rows"), "copied")
+    held = rows.join(copied, "text_hash", "left").select("copies", F.explode(F.array_distinct("words")).alias("word"))
+    terms = held.groupBy(F.xxhash64("word").alias("term")).agg(
+        F.round(F.sum(1 / F.coalesce("copies", F.lit(1))), 6).alias("holders")
+    )
+    idf = F.log(F.try_divide(F.lit(documents or 0.0), "holders"))
+    return lookup_table(terms.where(idf.between(*idf_band)).select("term"), "lexicon")
 
 
 def fingerprint_documents(
@@ -46,8 +64,9 @@ def fingerprint_documents(
     """The ``carry`` columns and the ``fingerprint`` of every row, repeated ones included.
 
     A fingerprint is the signature for the whole lexicon and then one for each subset, joined by dashes. That of
-    a subset in which the text has no term is blank. A text with no term at all, such as a null or empty one,
-    is signed by its characters instead, and so is like its exact copies only.
+    a subset in which the text has no term is blank. If the lexicon has too few of a text's words to describe it,
+    all its words serve as terms. A text with no word at all, such as a null or empty one, is signed by its
+    characters instead, and so is like its exact copies only.
 
     If ``docs`` is hash-partitioned by a column, naming it keeps it in the result and saves the only shuffle.
     """
@@ -59,14 +78,14 @@ def fingerprint_documents(
         F.xxhash64(*identity).alias("key"),
         F.hash(*identity).alias("check"),
         F.struct(kept.alias("kept"), text_hash().alias("text_hash")).alias("head"),
-        _distinct_words().alias("words"),
+        F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word))).alias("words"),
     )
     # What belongs to the document as a whole rides on its first word, which keeps the other rows narrow.
-    terms = rows.select(*keys, "head", F.posexplode_outer("words").alias("position", "word")).select(
-        *keys,
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("head")).alias("head"),
-        F.xxhash64("word").alias("word"),
+    is_first = F.coalesce("position", F.lit(0)) == 0
+    terms = rows.select("*", F.posexplode_outer("words").alias("position", "word")).select(
+        *keys, *(F.when(is_first, F.col(name)).alias(name) for name in ("head", "words")), "word"
     )
+    is_described = F.size("terms") >= F.greatest(F.lit(_LEAST_TERMS), F.size("words") * _LEAST_TERM_SHARE)
     known = terms.join(lexicon, F.col("word") == F.col("term"), "left")
     documents = (
         known.where(F.col("term").isNotNull() | F.col("head").isNotNull())
@@ -74,8 +93,10 @@ def fingerprint_documents(
         .agg(
             F.first("head", ignorenulls=True).alias("head"),
             F.count("head").alias("rows"),
-            F.sort_array(F.collect_set("term")).alias("terms"),
+            F.collect_set("term").alias("terms"),
+            F.collect_set("words")[0].alias("words"),
         )
+        .withColumn("terms", F.sort_array(F.when(is_described, F.col("terms")).otherwise(F.col("words"))))
     )
     whole = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("head.text_hash"))
     signatures = F.concat(F.array(F.hex(whole)), *(_subset_signatures(*sizes) for sizes in subsets))
@@ -96,8 +117,27 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.size(F.filter(equal, lambda same: same)) / F.size(F.array_compact(equal))
 
 
-def _distinct_words() -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    """Each ``text_hash`` with its ``rows``, and as ``copies`` the median number of rows that share a passage with it.
+
+    Texts are compared by their passages of least hash, which near copies mostly have in common (Broder 1997). The
+    median is moved neither by a few edited passages nor by a stock phrase that unrelated texts hold too.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _PASSAGE_WORDS + 1, F.lit(1)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, _PASSAGE_WORDS)))
+    least = F.slice(F.sort_array(F.array_distinct(hashes)), 1, _PASSAGES)
+    sketches = rows.select("text_hash", least.alias("passages"))
+    texts = materialize(sketches.groupBy("text_hash", "passages").agg(F.count("*").alias("rows")), "passages")
+    held = texts.select("text_hash", "rows", F.explode("passages").alias("passage"))
+    passages = held.groupBy("passage").agg(F.sum("rows").alias("holders"))
+    shared = materialize(passages.where(F.col("holders") > 1), "shared")
+    holders = F.sort_array(F.collect_list(F.coalesce("holders", F.lit(1))))
+    median = F.get(holders, F.shiftright(F.size(holders), 1)).alias("copies")
+    return materialize(held.join(shared, "passage", "left").groupBy("text_hash", "rows").agg(median), "copies")
 
 
 def _subset_signatures(parts: int, used: int) -> Column:

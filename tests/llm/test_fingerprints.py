@@ -1,8 +1,10 @@
 import math
+import random
 import re
 from collections import Counter
 from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewatch.llm.fingerprints import SUBSETS, build_lexicon, fingerprint_documents, likeness
@@ -15,6 +17,14 @@ def compare(spark, pairs):
     return [value for (value,) in frame(spark, pairs, "a string, b string", 1).select(likeness("a", "b")).collect()]
 
 
+def near_copy(text, seed, edits):
+    """The text with so many words swapped for others, made up for the test."""
+    words = text.split()
+    for place, other in zip(random.Random(seed).sample(range(len(words)), edits), prose(5000 + seed, edits).split()):
+        words[place] = other
+    return " ".join(words)
+
+
 def test_the_lexicon_is_the_words_within_the_band(spark):
     holders = Counter(word for text in TEXTS for word in set(text.split()))
     expected = [(word,) for word, count in holders.items() if 2.5 <= math.log(len(TEXTS) / count) <= 4.0]
@@ -55,6 +65,33 @@ def test_order_case_filler_and_typos_change_nothing_and_edits_change_part(spark)
     assert mean(compare(spark, [(prints[i], prints[i + 1]) for i in range(count - 1)])) < 0.03
 
 
+def test_exact_copies_leave_the_lexicon_as_it_is(spark):
+    copied = build_lexicon(numbered_texts(spark, TEXTS + TEXTS[:1] * 60))
+    assert bag(copied) == bag(build_lexicon(numbered_texts(spark, TEXTS)))
+
+
+@pytest.mark.parametrize("edits", [0, 3, 15])
+def test_a_group_of_copies_that_holds_a_third_of_the_rows_stays_alike(spark, edits):
+    group = [near_copy(prose(1000, 300), seed, edits) for seed in range(60)]
+    rewritten = [f"{text[: len(text) * 2 // 3]} {prose(2000 + i, 100)}" for i, text in enumerate(group)]
+    lexicon = build_lexicon(numbered_texts(spark, [*group, *TEXTS]))
+    prints = dict(fingerprint_documents(numbered_texts(spark, [*group, *rewritten, *TEXTS]), lexicon).collect())
+    to_copy, to_rewritten, to_other = (
+        compare(spark, [(prints[i], prints[i + step]) for i in range(59)]) for step in (1, 60, 120)
+    )
+    assert min(to_copy) > 0.3
+    assert min(to_rewritten) > 0.05
+    assert mean(to_other) < 0.03
+
+
+def test_texts_with_too_few_terms_are_signed_by_all_their_words(spark):
+    lexicon = frame(spark, [("listed",)], "word string").select(F.xxhash64("word").alias("term"))
+    texts = [TEXTS[0], near_copy(TEXTS[0], 0, 2), f"{TEXTS[0]} listed", f"{TEXTS[1]} listed"]
+    prints = dict(fingerprint_documents(numbered_texts(spark, texts), lexicon).collect())
+    no_term, one_term, unrelated = compare(spark, [(prints[a], prints[b]) for a, b in [(0, 1), (0, 2), (2, 3)]])
+    assert no_term > 0.7 and one_term > 0.7 and unrelated < 0.1
+
+
 def test_odd_rows(spark, odd_docs):
     rows = fingerprint_documents(odd_docs, build_lexicon(odd_docs), carry=["doc_id", "key", "head"]).collect()
     assert Counter(row.doc_id for row in rows) == Counter(row[0] for row in odd_rows())
