@@ -9,6 +9,7 @@ stops the drift towards unrelated values.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ _CONTEXT_CHARACTERS = 60
 _DOUBT = 3
 # A value that mostly stands in other company, as a date or a version does, is not made known by a stray mention.
 _LEAST_TRUSTED_SHARE = 0.1
-# The bootstrap ends early when an iteration adds less than this to the confidence of all values together.
+# The bootstrap ends when an iteration adds less than this to the confidence of all values together.
 _SETTLED = 1e-3
 
 
@@ -87,15 +88,18 @@ def find_personal_data(
     seeds: DataFrame | None = None,
     carry: Sequence[str] = ("doc_id",),
     min_confidence: float = 0.6,
-    iterations: int = 3,
+    iterations: int | None = None,
 ) -> Findings:
     """For every row, the ``carry`` columns, the ``rule_spans``, and as ``spans`` those with the discovered ones.
 
     Matches of one rule are leftmost and do not overlap, and those that fail its test are dropped. ``seeds``
     (``kind``, ``value``) are further known values, which may be of kinds that no rule covers. Null and empty
     texts have no spans. A value counts once per pattern, so repeated rows and copies teach nothing more.
+
+    The bootstrap runs until it has settled, unless ``iterations`` limits its steps. It always ends, because every
+    step but the last adds to the confidence of the values, and none of them can have more than 1.
     """
-    if iterations < 1:
+    if iterations is not None and iterations < 1:
         raise ValueError("the bootstrap needs at least one iteration")
     scanned = materialize(_scan(docs, carry), "mentions")
     mentions = scanned.select("serial", F.inline("mentions"))
@@ -106,7 +110,7 @@ def find_personal_data(
     sure = materialize(sure.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence")), "seeds")
 
     values, knowledge = sure, sure.count()
-    for _ in range(iterations):
+    for _ in repeat(None) if iterations is None else range(iterations):
         patterns = materialize(_trusted_patterns(links, values, min_confidence), "patterns")
         values = materialize(_likeliest(sure.union(_vouched_values(links, patterns)), "value"), "values")
         before, knowledge = knowledge, values.agg(F.sum("confidence")).first()[0] or 0

@@ -61,6 +61,16 @@ def test_seeds_teach_patterns_and_what_those_find_teaches_more(spark):
     assert confidence["me at _"] > confidence["hotline: _"] >= 0.6
 
 
+def test_a_chain_of_patterns_is_followed_to_its_end(spark):
+    # Each pattern holds seven seeds, and is trusted only once the value found by the one before it is known.
+    cues = ["alpha", "bravo", "charlie", "delta", "echo"]
+    sure = [f"+1 202 555 01{n:02}" for n in range(8)]
+    chain = [sure.pop(), *(f"555-01{n:02}" for n in range(len(cues)))]
+    texts = [f"{cue} {number}" for step, cue in enumerate(cues) for number in [*sure, *chain[step : step + 2]]]
+    found = quoted(find_personal_data(numbered_texts(spark, texts)), texts)
+    assert found == {("phone", number) for number in [*sure, *chain]}
+
+
 def test_given_seeds_bring_in_a_new_kind(spark):
     texts = [f"{prose(n, 2)} staff badge EMP-{1000 + n}. {prose(-n, 2)}" for n in range(14)] + ["part EMP-9999"]
     badges = [("badge", f"EMP-{1000 + n}") for n in range(12)]
