@@ -48,10 +48,10 @@ def flag_label(flag: str, yes: str = "Ja", no: str = "Nej") -> Column:
     return F.when(F.col(flag) == 1, yes).otherwise(no)
 
 
-def hierarchy_key() -> Column:
+def hierarchy_key(department_key: Column) -> Column:
     """A row's ``department_key`` within the reporting hierarchy, to which other companies are unknown."""
     outside = F.when(F.col("company") != HIERARCHY_COMPANY, unknown_member_key())
-    return outside.otherwise(F.col("department_key")).alias("hierarchy_key")
+    return outside.otherwise(department_key).alias("hierarchy_key")
 
 
 def is_project_work() -> Column:

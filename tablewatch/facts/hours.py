@@ -92,7 +92,12 @@ def with_ledger_account(
 
 
 def hours_fact(source: Source) -> DataFrame:
-    """Project hours with prices, amounts, share, rate, worker, account, invoice status and hashed keys.
+    """Project hours with prices, amounts, share, rate, worker, account, invoice status and hashed keys."""
+    return hour_values(source).select(*hour_columns())
+
+
+def hour_values(source: Source) -> DataFrame:
+    """The rows of the hours fact, with the joined values that ``hour_columns`` are computed from.
 
     The joins that shuffle come first, while rows are narrow; master data is added by broadcast afterwards.
     Details join the hours and never each other, so a crowd of them under an unbooked id is not multiplied.
@@ -111,8 +116,7 @@ def hours_fact(source: Source) -> DataFrame:
         hours = fan_out(hours, detail, TRANSACTION, origins=origins)
     hours = with_worker(with_share_and_rate(hours, master), master)
     hours = lookup(hours, _dimensions(master, "department"), ["dimension_id"])
-    hours = lookup(hours, current(master, "origin").select("origin_code", "origin_label"), ["origin_code"])
-    return hours.select("*", *keys_of("project_id", "department", "worker_department")).select(*_fact_columns())
+    return lookup(hours, current(master, "origin").select("origin_code", "origin_label"), ["origin_code"])
 
 
 def _workers(master_data: DataFrame) -> DataFrame:
@@ -134,19 +138,21 @@ def _with_dated_member(hours: DataFrame, members: DataFrame, on: Sequence[str],
     return joined.withColumn(name, F.coalesce(name, _undated_member([F.lit(None)] * len(on))))
 
 
-def _fact_columns() -> list[ColumnOrName]:
+def hour_columns() -> list[ColumnOrName]:
+    """The fact's columns over ``hour_values``. The hashed keys make them wide, so select them after any shuffle."""
+    project, department, worker_department = map(surrogate_key, ("project_id", "department", "worker_department"))
     status = F.col("invoice_status")
     shown_status = F.when(codes.is_chargeable() | (status == codes.ADJUSTED), status)
     sales_amount = F.when(codes.is_chargeable(), F.col("sales_price") * F.col("qty"))
     return [
-        "project_id_key",
-        F.when(F.col("in_portfolio"), F.col("project_id_key")).otherwise(unknown_member_key()).alias("portfolio_key"),
+        project.alias("project_id_key"),
+        F.when(F.col("in_portfolio"), project).otherwise(unknown_member_key()).alias("portfolio_key"),
         surrogate_key("category", "company").alias("category_key"),
         *keys_of("activity"),
-        codes.hierarchy_key(),
-        "department_key",
-        F.col("worker_department_key").alias("worker_hierarchy_key"),
-        "worker_department_key",
+        codes.hierarchy_key(department),
+        department.alias("department_key"),
+        worker_department.alias("worker_hierarchy_key"),
+        worker_department.alias("worker_department_key"),
         *keys_of("tax_group", "item_group"),
         unknown_member_key().alias("tax_direction_key"),
         unknown_member_key().alias("tax_code_key"),

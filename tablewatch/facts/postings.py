@@ -2,12 +2,13 @@
 
 Posting lines are by far the largest table, so vendors are settled on the entries and tax on the tax records
 first, and the lines are shuffled only to meet those two. For the same reason, keys that depend only on an
-entry or a dimension are hashed there, once, and not for each of its lines.
+entry or a dimension are hashed there, once, and not for each of its lines. Where the fact is shuffled once more, the
+hashes would outweigh the rest of a row: shuffle ``posting_values`` instead, and select ``posting_columns`` afterwards.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.facts import codes
@@ -75,50 +76,66 @@ def with_entry_and_dimension(
 
 def posting_fact(source: Source) -> DataFrame:
     """Current lines with entry, dimension, original vendor voucher, tax totals and hashed dimension keys."""
+    # Lines that matched no entry or dimension still need the keys of its missing values.
+    keys = {name: F.coalesce(name, key) for name, key in (_entry_keys() | _dimension_keys()).items()}
+    return posting_values(source).select(*_fact_columns(keys))
+
+
+def posting_values(source: Source) -> DataFrame:
+    """The rows of the posting fact, with the joined values that its columns are computed from."""
     master = source("master_data")
     bases = current(source("ledger_lines")), entry_versions(source("journal_entries")), dimension_versions(master)
     lines, entries, dimensions = bases
     entries = with_vendor_voucher(entries, source("vendor_vouchers"))
-    entry_keys = {
+    dimensions = flag_matches(dimensions, current(master, "project"), ["project_id"], "is_project")
+    base_tax = (
+        tax_per_line(source("tax_records"))
+        .where(F.col("relationship") == codes.TAX_BASE_RELATIONSHIP)
+        .select(F.col("line_id").alias("rec_id"), *_TAX_CODES, *_TAX_VALUES)
+    )
+
+    entries, dimensions = entries.withColumns(_entry_keys()), dimensions.withColumns(_dimension_keys())
+    return with_entry_and_dimension(lookup(lines, base_tax, ["rec_id"]), entries, dimensions, bases)
+
+
+def posting_columns() -> list[ColumnOrName]:
+    """The fact's columns over ``posting_values``. They hash every key themselves, so none is carried to them."""
+    return _fact_columns(_entry_keys() | _dimension_keys())
+
+
+def _entry_keys() -> dict[str, Column]:
+    return {
         "journal_category_key": surrogate_key("journal_category"),
         "period_type_key": surrogate_key("period_type"),
         "company_key": surrogate_key("company"),
         "vendor_key": surrogate_key(or_unknown("vendor_voucher"), "vendor_company"),
     }
-    dimensions = flag_matches(dimensions, current(master, "project"), ["project_id"], "is_project")
-    dimension_keys = {
+
+
+def _dimension_keys() -> dict[str, Column]:
+    return {
         "department_key": surrogate_key(or_unknown("department")),
         "cost_center_key": surrogate_key(or_unknown("cost_center")),
         "project_key": surrogate_key(F.when(F.col("is_project"), F.col("project_id"))),
     }
-    base_tax = (
-        tax_per_line(source("tax_records"))
-        .where(F.col("relationship") == codes.TAX_BASE_RELATIONSHIP)
-        .select(F.col("line_id").alias("rec_id"), *_TAX_CODES, *_TAX_VALUES)
-    )
-
-    entries, dimensions = entries.withColumns(entry_keys), dimensions.withColumns(dimension_keys)
-    lines = with_entry_and_dimension(lookup(lines, base_tax, ["rec_id"]), entries, dimensions, bases)
-    # Lines that matched no entry or dimension still need the keys of its missing values.
-    lines = lines.withColumns({name: F.coalesce(name, key) for name, key in (entry_keys | dimension_keys).items()})
-    return lines.select(*_fact_columns())
 
 
-def _fact_columns() -> list[ColumnOrName]:
+def _fact_columns(keys: Mapping[str, Column]) -> list[ColumnOrName]:
+    named = {name: key.alias(name) for name, key in keys.items()}
     untagged = F.when(F.col("fin_tag") == _NO_TAG, surrogate_key(F.lit(_NO_TAG), F.lit(None)))
     return [
         untagged.otherwise(surrogate_key("fin_tag", "company")).alias("fin_tag_key"),
         *keys_of("main_account", "currency", "posting_type"),
-        "journal_category_key",
-        "period_type_key",
-        "department_key",
-        "cost_center_key",
-        "project_key",
-        "company_key",
+        named["journal_category_key"],
+        named["period_type_key"],
+        named["department_key"],
+        named["cost_center_key"],
+        named["project_key"],
+        named["company_key"],
         *keys_of(*_TAX_CODES),
-        codes.hierarchy_key(),
+        codes.hierarchy_key(keys["department_key"]),
         surrogate_key("main_account").alias("sum_account_key"),
-        "vendor_key",
+        named["vendor_key"],
         "accounting_date",
         "rec_id",
         "ledger_account",

@@ -238,7 +238,7 @@ def snapshot_history_merge(
     """Fold the full ledger export into the versioned ledger: close changed and deleted lines, open new ones."""
     lines, export = (read_table(spark, data_dir, name) for name in ("ledger_lines", "ledger_export"))
     history = versioning.ledger_history(Warehouse(spark, warehouse_dir), lines)
-    records = surviving_records(export, ["rec_id"], "row_version", "is_deleted")
+    records = surviving_records(export, ["rec_id"], "row_version", "is_deleted", wide=True)
     versioning.fold_snapshot(history, records, as_of)
     return history.read()
 

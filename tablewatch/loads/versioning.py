@@ -41,10 +41,11 @@ def fold_snapshot(history: StoredTable, records: DataFrame, taken_at: datetime)
     changes = materialize(differences(history.read(), records), "history-changes")
     closing = changes.where(~F.col("is_new"))
     opening = changes.where(F.col("is_new")).withColumns({"valid_from": moment(taken_at), "valid_to": moment(None)})
+    values = changes.drop("is_new").columns
 
     def apply(rows: DataFrame) -> DataFrame:
-        marked = lookup(rows, closing, changes.drop("is_new").columns, nulls_match=True)
+        marked = lookup(rows, closing, values, nulls_match=True)
         end = F.coalesce("valid_to", F.when(F.col("is_new").isNotNull(), moment(taken_at)))
         return marked.withColumn("valid_to", end).unionByName(opening).drop("is_new")
 
-    history.rewrite(apply, changes)
+    history.rewrite(apply, changes, on=values)

@@ -114,7 +114,7 @@ class NightlyRun:
         return self._ledger.read() if name == "ledger_lines" else self._source(name)
 
     def _history(self) -> list[dict]:
-        records = surviving_records(self._source("ledger_export"), ["rec_id"], "row_version", "is_deleted")
+        records = surviving_records(self._source("ledger_export"), ["rec_id"], "row_version", "is_deleted", wide=True)
         fold_snapshot(self._ledger, records, self._as_of)
         return [_item("ledger_lines", SUCCESS, self._ledger.read().count())]
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.concurrency import in_parallel
 from tablewatch.errors import error_text
+from tablewatch.functions import ColumnOrName
 from tablewatch.operators.stacking import stack
 from tablewatch.refresh import status
 from tablewatch.sources.stored import FileSet, VersionFiles
@@ -41,21 +42,31 @@ _FINGERPRINT = "fingerprint"
 
 @dataclass(frozen=True)
 class PartitionedFact:
-    """A dataset table: its fresh ``rows`` with a ``partition_name``, the totals to keep, and the valid names.
+    """A dataset table: its fresh ``values`` with a ``partition_name``, the totals to keep, and the valid names.
 
     ``around`` gives a filter on stored columns that holds for all rows of a named partition. Unlike one on the
-    computed name, it reaches the scan.
+    computed name, it reaches the scan. With ``columns``, the table's rows are these columns of the values. They are
+    computed as the files are written, so that wide ones, such as hashed keys, are never shuffled.
     """
 
-    rows: DataFrame
+    values: DataFrame
     totals: Sequence[Column]
     name_pattern: str
     around: Callable[[str], Column]
+    columns: Sequence[ColumnOrName] = ()
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.rows_of(None)
 
     def rows_of(self, names: Collection[str] | None) -> DataFrame:
+        values = self.values_of(names)
+        return values.select(*self.columns) if self.columns else values
+
+    def values_of(self, names: Collection[str] | None) -> DataFrame:
         if names is None:
-            return self.rows
-        return self.rows.where(reduce(or_, map(self.around, sorted(names))) & F.col(PARTITION).isin(*names))
+            return self.values
+        return self.values.where(reduce(or_, map(self.around, sorted(names))) & F.col(PARTITION).isin(*names))
 
     def totals_of(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(PARTITION).agg(*self.totals, _fingerprint(rows.columns))
@@ -199,7 +210,7 @@ class Dataset:
             kept = rows.minus(rows.only(names))
             rows = kept if kept.paths else FileSet(rows.root, fact.rows.schema)
         if refresh_type not in (CALCULATE, CLEAR_VALUES):
-            rows = rows.plus(FileSet.write(fact.rows_of(names), rows.root, PARTITION))
+            rows = rows.plus(FileSet.write(fact.values_of(names), rows.root, PARTITION, columns=fact.columns))
         if refresh_type != DATA_ONLY:
             recomputed = fact.totals_of(rows.only(names).read(self._spark))
             totals = FileSet.write(stack([recomputed, totals.read(self._spark).where(~chosen)]), totals.root)

@@ -1,13 +1,14 @@
 """The finance dataset: postings by month and hours by quarter."""
 
+from dataclasses import replace
 from datetime import MAXYEAR, MINYEAR, date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.facts.hours import hours_fact
-from tablewatch.facts.postings import booked_lines, posting_fact
+from tablewatch.facts.hours import hour_columns, hour_values
+from tablewatch.facts.postings import booked_lines, posting_columns, posting_values
 from tablewatch.functions.clock import UNDATED, month_label, quarter_label
 from tablewatch.functions.numbers import exact_total
 from tablewatch.operators.history import current
@@ -49,9 +50,10 @@ def fresh_fact(source: Source, table: str) -> PartitionedFact:
     if table == HOURS:
         return hours_by_quarter(current(source("hour_trans")))
     if table == FACT_POSTING:
-        return postings_by_month(posting_fact(source))
+        columns = [PARTITION, "quarter_name", *posting_columns()]
+        return replace(postings_by_month(posting_values(source)), columns=columns)
     if table == FACT_HOURS:
-        return hours_by_quarter(hours_fact(source))
+        return replace(hours_by_quarter(hour_values(source)), columns=[PARTITION, *hour_columns()])
     raise UnknownTableError(f"the {DATASET} dataset has the tables {list(TABLES)}, not {table!r}")
 
 
